@@ -73,12 +73,13 @@ def split_fields(line: Column) -> Column:
 
 
 def valid_date_text(f: Column) -> Column:
-    return f.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(f, "yyyy-MM-dd").isNotNull()
+    # \A and \z: a trailing line break must not pass (Java's "$" matches before it).
+    return f.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(f, "yyyy-MM-dd").isNotNull()
 
 
 def valid_int_text(f: Column) -> Column:
     as_long = f.try_cast("bigint")
-    return f.rlike(r"^-?[0-9]+$") & as_long.isNotNull() & as_long.between(INT_MIN, INT_MAX)
+    return f.rlike(r"\A-?[0-9]+\z") & as_long.isNotNull() & as_long.between(INT_MIN, INT_MAX)
 
 
 def field_problem(f: Column, kind: Column, max_len: Column) -> Column:

@@ -283,7 +283,7 @@ TIER_OVERLAP_DAYS_SQL = " UNION ALL ".join([
 ])
 
 OVERLAP_RESTATEMENTS_SQL = """
-SELECT * FROM (
+SELECT udate, countrycode, platform, episodeid, gender, age, batch_uv, upload_uv, batch_pv, upload_pv FROM (
   SELECT udate, countrycode, platform, episodeid, gender, age,
     CAST(SUM(uniquevisitors) FILTER (WHERE tier = 'batch') AS BIGINT) AS batch_uv,
     CAST(SUM(uniquevisitors) FILTER (WHERE tier = 'auto_upload') AS BIGINT) AS upload_uv,

@@ -106,3 +106,7 @@ SELECT udate, countrycode, platform, episodeid, gender, age, uniquevisitors, pag
   FROM viewing_daily)
 WHERE rn = 1
 """
+
+REPLACE_TABLE_SQL = """
+SELECT udate, countrycode, platform, episodeid, gender, age, uniquevisitors, pageviews FROM viewing_daily
+"""
