@@ -72,53 +72,81 @@ def split_fields(line: Column) -> Column:
     return F.split(line, DELIMITER_REGEX, -1)
 
 
+# \A and \z anchor the whole value: a trailing line break must not pass
+# (Java's "$" also matches just before a final line terminator).
+DATE_SHAPE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+INT_SHAPE = r"\A-?[0-9]+\z"
+
+
+def parse_date_text(f: Column) -> Column:
+    """The date of a ``yyyy-MM-dd`` field, NULL if it is not one.
+
+    The parse only runs on text of the right shape: a failed parse is costly,
+    and most non-dates are rejected by the shape test alone.
+    """
+    return F.when(f.rlike(DATE_SHAPE), F.try_to_date(f, "yyyy-MM-dd"))
+
+
+def parse_int_text(f: Column) -> Column:
+    """The value of a signed 32-bit integer field (digits, optional leading '-'), NULL otherwise.
+
+    ``try_cast`` to int gives NULL outside the 32-bit range; the shape test
+    first rejects signs, blanks and other text that a cast would accept or
+    that would make it fail slowly.
+    """
+    return F.when(f.rlike(INT_SHAPE), f.try_cast("int"))
+
+
 def valid_date_text(f: Column) -> Column:
-    # \A and \z: a trailing line break must not pass (Java's "$" matches before it).
-    return f.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.try_to_date(f, "yyyy-MM-dd").isNotNull()
+    return parse_date_text(f).isNotNull()
 
 
 def valid_int_text(f: Column) -> Column:
-    as_long = f.try_cast("bigint")
-    return f.rlike(r"\A-?[0-9]+\z") & as_long.isNotNull() & as_long.between(INT_MIN, INT_MAX)
+    return parse_int_text(f).isNotNull()
 
 
 def field_problem(f: Column, kind: Column, max_len: Column) -> Column:
-    """``bad_date``, ``bad_int``, ``too_long`` or NULL for a valid field."""
+    """``bad_date``, ``bad_int``, ``too_long`` or NULL for a valid field (or a missing one).
+
+    Kept small on purpose: it is repeated for every column position of the
+    widest schema inside one generated method.
+    """
+    date_ok = (f == "") | (f.rlike(DATE_SHAPE) & F.try_to_date(f, "yyyy-MM-dd").isNotNull())
+    int_ok = (f == "") | (f.rlike(INT_SHAPE) & f.try_cast("int").isNotNull())
     return (
-        F.when(f == "", F.lit(None).cast("string"))
-        .when((kind == "date") & ~F.coalesce(valid_date_text(f), F.lit(False)), F.lit("bad_date"))
-        .when((kind == "int") & ~F.coalesce(valid_int_text(f), F.lit(False)), F.lit("bad_int"))
-        .when((kind == "varchar") & (F.octet_length(f) > max_len), F.lit("too_long"))
+        F.when(kind == "varchar", F.when(F.octet_length(f) > max_len, F.lit("too_long")))
+        .when(kind == "date", F.when(~date_ok, F.lit("bad_date")))
+        .when(kind == "int", F.when(~int_ok, F.lit("bad_int")))
     )
 
 
-def line_problem(fields: Column, names: Column, kinds: Column, max_lens: Column) -> Column:
+def line_problem(fields: Column, names: Column, kinds: Column, max_lens: Column, max_columns: int) -> Column:
     """First problem of a split line as ``struct(reason, column_name)``; NULL when the line is good.
 
     ``field_count`` (with a NULL column name) when the field count differs from
-    the schema; otherwise the first failing column in schema order.
+    the schema; otherwise the first failing column in schema order.  The check
+    is unrolled over positions ``0 .. max_columns - 1`` (the widest schema) into
+    plain expressions that Spark compiles; positions past a line's own schema
+    read NULL and never fail.  Each position's check is evaluated once: its
+    result is tagged with the position (``reason:i``) and the first tagged
+    result wins.
     """
-    per_field = F.transform(
-        fields,
-        lambda f, i: F.when(
-            field_problem(f, F.get(kinds, i), F.get(max_lens, i)).isNotNull(),
-            F.struct(
-                field_problem(f, F.get(kinds, i), F.get(max_lens, i)).alias("reason"),
-                F.get(names, i).alias("column_name"),
-            ),
-        ),
-    )
-    first_bad = F.get(F.filter(per_field, lambda x: x.isNotNull()), 0)
+    tagged = [F.concat(field_problem(F.get(fields, i), F.get(kinds, i), F.get(max_lens, i)), F.lit(f":{i}"))
+              for i in range(max_columns)]
+    first = F.coalesce(*tagged, F.lit(None).cast("string"))
+    position = F.substring_index(first, ":", -1).cast("int")
+    found = F.struct(F.substring_index(first, ":", 1).alias("reason"), F.get(names, position).alias("column_name"))
     count_bad = F.struct(F.lit("field_count").alias("reason"), F.lit(None).cast("string").alias("column_name"))
-    return F.when(F.size(fields) != F.size(names), count_bad).otherwise(first_bad)
+    return (F.when(F.size(fields) != F.size(names), count_bad)
+            .when(first.isNotNull(), found))
 
 
 def typed_field(f: Column, kind: str) -> Column:
-    """Value of a valid field under its column kind."""
+    """Value of a field already known to be valid under its column kind."""
     if kind == "date":
-        return F.when(f == "", F.lit(None).cast("date")).otherwise(F.try_to_date(f, "yyyy-MM-dd"))
+        return F.when(f != "", F.try_to_date(f, "yyyy-MM-dd"))
     if kind == "int":
-        return F.when(f == "", F.lit(None).cast("int")).otherwise(f.try_cast("int"))
+        return F.when(f != "", f.try_cast("int"))
     if kind == "varchar":
         return f
     raise ValueError(kind)

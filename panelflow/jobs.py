@@ -398,9 +398,8 @@ def create_table(spark, d):
 def type_enforcement(spark, d):
     run = _refresh(spark, d)
     run.prepare()
-    checked = I.checked_lines(run.src.lines, run.staging.catalog())
     run.staging.load(run.src.lines, run.cfg.max_bad_lines)
-    return run.staging.quarantine().select(*I.QUARANTINE_COLUMNS)
+    return run.staging.quarantine()
 
 
 def bad_line_summary(spark, d):

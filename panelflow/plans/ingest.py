@@ -24,7 +24,6 @@ reader restores the table's own names, order and types from the catalog.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,13 +61,30 @@ def table_lines(lines: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
         tier.alias("tier"), K.table_id(key).alias("table_id"), "object_key", "line_no", "line")
 
 
-def checked_lines(lines: DataFrame, catalog: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
-    """Lines of every cataloged table with their split fields and first problem (NULL if good)."""
+def checked_lines(lines: DataFrame, catalog: DataFrame, tiers: Sequence[str] = K.TIERS,
+                  max_columns: int | None = None) -> DataFrame:
+    """Lines of every cataloged table with their split fields and first problem (NULL if good).
+
+    The per-table schema map (one row per table) is broadcast after a size
+    check, so the line table is never shuffled.  ``max_columns`` is the widest
+    schema (read from the catalog when not given).
+    """
+    if max_columns is None:
+        max_columns = widest_schema(catalog)
     schemas = broadcast_if_small(schema_map(catalog))
     j = table_lines(lines, tiers).join(schemas, ["tier", "table_id"], "inner")
     fields = split_fields(F.col("line"))
-    return j.select("tier", "table_id", "object_key", "line_no", "line", "names", fields.alias("fields"),
-                    line_problem(fields, F.col("names"), F.col("kinds"), F.col("max_lens")).alias("problem"))
+    with_fields = j.select("tier", "table_id", "object_key", "line_no", "line", "names", "kinds", "max_lens",
+                           fields.alias("fields"))
+    problem = line_problem(F.col("fields"), F.col("names"), F.col("kinds"), F.col("max_lens"), max_columns)
+    return with_fields.select("tier", "table_id", "object_key", "line_no", "line", "names", "fields",
+                              problem.alias("problem"))
+
+
+def widest_schema(catalog: DataFrame) -> int:
+    """Largest column count of any cataloged table (one small aggregate)."""
+    n = catalog.agg(F.max("ordinal")).first()[0]
+    return int(n or 0)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
@@ -84,20 +100,18 @@ def bad_line_summary(quarantine: DataFrame) -> DataFrame:
         F.min("object_key").alias("first_key"))
 
 
-def line_counts(lines: DataFrame, catalog: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
-    """Lines and bad lines per cataloged table."""
-    return checked_lines(lines, catalog, tiers).groupBy("tier", "table_id").agg(
-        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("problem").isNotNull()).alias("bad_lines"))
-
-
-def typed_columns(columns: Sequence[tuple[str, str]], fields: str = "fields", names: str = "names"):
-    """Typed value of each named column, looked up by name in each line's own schema."""
+def typed_columns(columns: Sequence[tuple[str, str]], fields: str = "fields", names: str = "names",
+                  good: Column | None = None):
+    """Typed value of each named column, looked up by name in each line's own schema
+    (NULL where the line's schema lacks the column, or where ``good`` is false)."""
     out = []
     for name, sql_type in columns:
+        ct = ColumnType(sql_type)
         pos = F.array_position(F.col(names), F.lit(name)).cast("int") - 1
-        raw = F.get(F.col(fields), pos)
-        out.append(typed_field(raw, ColumnType(sql_type).kind).cast(ColumnType(sql_type).spark_type)
-                   .alias(storage_column(name)))
+        value = typed_field(F.get(F.col(fields), pos), ct.kind).cast(ct.spark_type)
+        if good is not None:
+            value = F.when(good, value)
+        out.append(value.alias(storage_column(name)))
     return out
 
 
@@ -112,7 +126,7 @@ def load_typed(lines: DataFrame, columns: Sequence[tuple[str, str]], max_bad_lin
     lens = F.array(*[F.lit(ColumnType(t).max_len).cast("int") for _, t in columns])
     fields = split_fields(F.col("line"))
     checked = lines.select("object_key", "line_no", fields.alias("fields"),
-                           line_problem(fields, names, kinds, lens).alias("problem"))
+                           line_problem(fields, names, kinds, lens, len(columns)).alias("problem"))
     n_bad = checked.filter(F.col("problem").isNotNull()).count()
     good = checked.filter(F.col("problem").isNull())
     if n_bad > max_bad_lines:
@@ -124,22 +138,24 @@ def load_typed(lines: DataFrame, columns: Sequence[tuple[str, str]], max_bad_lin
     return good.select("object_key", "line_no", *vals)
 
 
-@dataclass
-class IngestResult:
-    statuses: DataFrame          # tier, table_id, status, rows_loaded, bad_lines, error
-    quarantine_path: str
-
-
 class Staging:
-    """The staging namespaces of one run: a schema catalog and one partitioned dataset."""
+    """The staging namespaces of one run: a schema catalog and one partitioned dataset.
+
+    Loading writes every checked line once, partitioned by
+    ``tier=/table=/ok=``: good lines carry their typed values, bad lines their
+    reason and raw text.  A staging table is the ``ok=true`` part of its
+    partition, the quarantine is every ``ok=false`` part.  No filter on the
+    check result is needed before the write, so each line is split and
+    checked exactly once.
+    """
 
     def __init__(self, spark: SparkSession, run_dir: str):
         self.spark = spark
         self.run_dir = run_dir.rstrip("/")
         self.catalog_path = f"{self.run_dir}/staging_catalog"
         self.data_path = f"{self.run_dir}/staging"
-        self.quarantine_path = f"{self.run_dir}/quarantine"
         self._fs = FileSystem(spark)
+        self._failed: set[tuple[str, str]] = set()
 
     # -- create ---------------------------------------------------------
     def create(self, catalog: DataFrame) -> None:
@@ -161,33 +177,39 @@ class Staging:
             out.setdefault((r[0], r[1]), []).append((r[3], r[4], r[2]))
         return {k: [(n, t) for n, t, _ in sorted(v, key=lambda x: x[2])] for k, v in out.items()}
 
+    def _part(self, tier: str, table_id: str, ok: bool) -> str:
+        return f"{self.data_path}/tier={tier}/table={K.physical_name_py(table_id)}/ok={str(ok).lower()}"
+
     # -- load -----------------------------------------------------------
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
-        """Validate and load every cataloged table; returns per-table counts and decisions."""
+        """Validate and load every cataloged table in one pass; returns per-table counts and decisions."""
         catalog = self.catalog()
-        checked = checked_lines(lines, catalog)
-        bad_lines(checked).write.mode("errorifexists").parquet(self.quarantine_path)
-        # Totals need only the keys (a narrow column scan); bad counts come from
-        # the quarantine just written.  One small row per table reaches the driver.
-        tables = broadcast_if_small(schema_map(catalog).select("tier", "table_id"))
-        totals = (table_lines(lines).select("tier", "table_id").join(tables, ["tier", "table_id"], "inner")
-                  .groupBy("tier", "table_id").agg(F.count(F.lit(1)).alias("lines")))
-        bad = self.quarantine().groupBy("tier", "table_id").agg(F.count(F.lit(1)).alias("bad_lines"))
-        counts = (tables.join(totals, ["tier", "table_id"], "left").join(bad, ["tier", "table_id"], "left")
-                  .select("tier", "table_id", F.coalesce("lines", F.lit(0)).alias("lines"),
-                          F.coalesce("bad_lines", F.lit(0)).alias("bad_lines")).collect())
-        decided = [(r["tier"], r["table_id"], r["lines"] - r["bad_lines"], r["bad_lines"],
-                    r["bad_lines"] <= max_bad_lines) for r in counts]
-        loading = [(t, i) for t, i, _, _, ok in decided if ok]
-        if loading:
-            superset = sorted({(n, ty) for cols in self.all_columns().values() for n, ty in cols})
-            keep = self.spark.createDataFrame(loading, "tier string, table_id string")
-            good = (checked.filter(F.col("problem").isNull())
-                    .join(broadcast_if_small(keep), ["tier", "table_id"], "left_semi"))
-            out = good.select(F.col("tier"), K.physical_name(F.col("table_id")).alias("table"),
-                              "object_key", "line_no", *typed_columns(superset))
-            (out.hint("rebalance", "tier", "table").write.mode("errorifexists")
-             .partitionBy("tier", "table").parquet(self.data_path))
+        columns = self.all_columns()
+        superset = sorted({(n, ty) for cols in columns.values() for n, ty in cols})
+        widest = max((len(c) for c in columns.values()), default=0)
+        checked = checked_lines(lines, catalog, max_columns=widest)
+        ok = F.col("problem").isNull()
+        out = checked.select(
+            "tier", K.physical_name(F.col("table_id")).alias("table"), "table_id", "object_key", "line_no",
+            *typed_columns(superset, good=ok), F.col("problem.reason").alias("reason"),
+            F.col("problem.column_name").alias("column_name"), F.when(~ok, F.col("line")).alias("line"),
+            ok.alias("ok"))
+        (out.hint("rebalance", "tier", "table").write.mode("errorifexists")
+         .partitionBy("tier", "table", "ok").parquet(self.data_path))
+        counts: dict[tuple[str, str], list[int]] = {k: [0, 0] for k in columns}
+        if self._fs.exists(self.data_path):
+            # Counting by partition columns reads only file footers.
+            for r in (self.spark.read.parquet(self.data_path).groupBy("tier", "table_id", "ok")
+                      .agg(F.count(F.lit(1)).alias("n")).collect()):
+                counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["ok"] else 1] += r["n"]
+        decided = []
+        for (tier, table_id), (good, bad) in sorted(counts.items()):
+            loaded = bad <= max_bad_lines
+            if not loaded:
+                # A failed table keeps no rows: remove the good part this load wrote.
+                self._failed.add((tier, table_id))
+                self._fs.delete_own(self._part(tier, table_id, True))
+            decided.append((tier, table_id, good, bad, loaded))
         return self.spark.createDataFrame(
             decided, "tier string, table_id string, good_lines bigint, bad_lines bigint, loaded boolean")
 
@@ -196,9 +218,8 @@ class Staging:
              with_source: bool = False) -> DataFrame:
         """A staging table under its own column names, order and types."""
         columns = columns if columns is not None else self.columns(tier, table_id)
-        path = f"{self.data_path}/tier={tier}/table={K.physical_name_py(table_id)}"
-        select = [F.col(storage_column(n)).cast(ColumnType(t).spark_type).alias(n) for n, t in columns]
-        if self._fs.exists(path):
+        path = self._part(tier, table_id, True)
+        if (tier, table_id) not in self._failed and self._fs.exists(path):
             df = self.spark.read.parquet(path)
             present = set(df.columns)
             select = [F.col(storage_column(n)).alias(n) if storage_column(n) in present
@@ -211,7 +232,10 @@ class Staging:
         return self.spark.createDataFrame([], schema)
 
     def quarantine(self) -> DataFrame:
-        return self.spark.read.parquet(self.quarantine_path)
+        if not self._fs.exists(self.data_path):
+            return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)).select(
+                "tier", "table_id", "object_key", F.col("line_no").cast("int"), "reason", "column_name", "line")
+        return self.spark.read.parquet(self.data_path).filter(~F.col("ok")).select(*QUARANTINE_COLUMNS)
 
     def drop(self) -> None:
         """Remove this run's staging data (created by this run)."""

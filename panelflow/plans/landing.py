@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 
 from ..functions import keys as K
 from ..functions.dates import timestamp_lit, utc_date
-from ..operators.joins import broadcast_if_small
 
 # Columns of a table delivered without a schema sidecar: (name, declared type).
 DEFAULT_COLUMNS = (
@@ -74,7 +73,7 @@ def object_text(keys: DataFrame, lines: DataFrame) -> DataFrame:
     size check.
     """
     sidecar_lines = lines.filter(K.is_sidecar(F.col("object_key"))).select("object_key", "line_no", "line")
-    joined = broadcast_if_small(keys.select("object_key").distinct()).join(sidecar_lines, "object_key", "left")
+    joined = keys.select("object_key").distinct().join(sidecar_lines, "object_key", "left")
     text = F.array_join(
         F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
     return joined.groupBy("object_key").agg(text.alias("text"))
@@ -104,8 +103,11 @@ def parsed_headers(headers: DataFrame) -> DataFrame:
 
 
 def dictionary_types(dictionary: DataFrame) -> DataFrame:
-    """The column dictionary as ``(column_name, sql_type)``, marked for broadcast after a size check."""
-    return broadcast_if_small(dictionary.select("column_name", "sql_type"))
+    """The column dictionary as ``(column_name, sql_type)``.
+
+    A small configuration table: the optimizer broadcasts it from its file size.
+    """
+    return dictionary.select("column_name", "sql_type")
 
 
 def schema_from_header(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -127,13 +129,17 @@ def unknown_columns(headers: DataFrame, dictionary: DataFrame) -> DataFrame:
     return names.join(known, "column_name", "left_anti").select("table_id", "column_name").distinct()
 
 
-def schema_resolution(objects: DataFrame, lines: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
+def schema_resolution(objects: DataFrame, lines: DataFrame, tiers: Sequence[str] = K.TIERS,
+                      headers: DataFrame | None = None, found: DataFrame | None = None) -> DataFrame:
     """Where each discovered table's schema comes from: the batch sidecar or the default columns.
 
     ``auto_upload`` inherits the batch tier's winning sidecar and ignores its own.
+    ``headers`` (from :func:`sidecar_match`) and ``found`` (from
+    :func:`table_discovery`) can be passed in when a caller already has them.
     """
-    found = table_discovery(objects, tiers)
-    side = parsed_headers(sidecar_match(objects, lines)).select(
+    found = found if found is not None else table_discovery(objects, tiers)
+    headers = headers if headers is not None else sidecar_match(objects, lines)
+    side = parsed_headers(headers).select(
         "table_id", F.col("object_key").alias("sidecar_key"), "names", "valid")
     j = found.join(side, "table_id", "left")
     has = F.col("sidecar_key").isNotNull()
@@ -148,10 +154,12 @@ def schema_resolution(objects: DataFrame, lines: DataFrame, tiers: Sequence[str]
 
 
 def table_selection(objects: DataFrame, allow_list: DataFrame, only: Sequence[str] = (),
-                    skip_tiers: Sequence[str] = (), tiers: Sequence[str] = K.TIERS) -> DataFrame:
+                    skip_tiers: Sequence[str] = (), tiers: Sequence[str] = K.TIERS,
+                    found: DataFrame | None = None) -> DataFrame:
     """Tables to create and load: every batch table, and increment tables on the allow-list."""
-    found = table_discovery(objects, tiers)
-    allowed = broadcast_if_small(allow_list.select("table_id").distinct().withColumn("_allowed", F.lit(True)))
+    found = found if found is not None else table_discovery(objects, tiers)
+    # The allow-list is a small configuration table: the optimizer broadcasts it by its file size.
+    allowed = allow_list.select("table_id").distinct().withColumn("_allowed", F.lit(True))
     j = found.join(allowed, "table_id", "left")
     keep = (F.col("tier") == "batch") | F.coalesce(F.col("_allowed"), F.lit(False))
     if only:
@@ -167,16 +175,19 @@ def default_schema(spark: SparkSession) -> DataFrame:
 
 
 def schema_catalog(spark: SparkSession, objects: DataFrame, lines: DataFrame, allow_list: DataFrame,
-                   dictionary: DataFrame, only: Sequence[str] = (), skip_tiers: Sequence[str] = ()) -> DataFrame:
+                   dictionary: DataFrame, only: Sequence[str] = (), skip_tiers: Sequence[str] = (),
+                   headers: DataFrame | None = None, found: DataFrame | None = None) -> DataFrame:
     """Resolved schema of every selected table: one row per column of a valid schema.
 
-    Columns: tier, table_id, origin, ordinal, column_name, sql_type.
+    Columns: tier, table_id, origin, ordinal, column_name, sql_type, max_len.
     """
     from ..functions.fields import max_len_of
 
-    selected = table_selection(objects, allow_list, only, skip_tiers)
-    res = schema_resolution(objects, lines).join(selected, ["tier", "table_id"], "left_semi")
-    headers = sidecar_match(objects, lines)
+    found = found if found is not None else table_discovery(objects)
+    headers = headers if headers is not None else sidecar_match(objects, lines)
+    selected = table_selection(objects, allow_list, only, skip_tiers, found=found)
+    res = schema_resolution(objects, lines, headers=headers, found=found).join(selected, ["tier", "table_id"],
+                                                                               "left_semi")
     side_cols = schema_from_header(headers, dictionary).withColumnRenamed("table_id", "_tid")
     from_side = res.filter((F.col("origin") == "sidecar") & (F.col("status") == "ok")).join(
         side_cols, F.col("table_id") == F.col("_tid")).select("tier", "table_id", "origin", "ordinal", "column_name",

@@ -123,11 +123,16 @@ class DailyRefresh:
     # -- prepare --------------------------------------------------------
     def prepare(self) -> DataFrame:
         """Resolve schemas of the selected tables and create this run's staging tables."""
-        s = self.src
-        selected = L.table_selection(s.objects, s.allow_list, self.cfg.only, self.cfg.skip_tiers)
-        resolution = L.schema_resolution(s.objects, s.lines).join(selected, ["tier", "table_id"], "left_semi")
-        catalog = L.schema_catalog(self.spark, s.objects, s.lines, s.allow_list, s.dictionary,
-                                   self.cfg.only, self.cfg.skip_tiers)
+        s, cfg = self.src, self.cfg
+        # Discovery results are one row per table or sidecar: computed once and
+        # kept in memory for the steps of this run.
+        found = L.table_discovery(s.objects).cache()
+        headers = L.sidecar_match(s.objects, s.lines).cache()
+        selected = L.table_selection(s.objects, s.allow_list, cfg.only, cfg.skip_tiers, found=found)
+        resolution = L.schema_resolution(s.objects, s.lines, headers=headers, found=found).join(
+            selected, ["tier", "table_id"], "left_semi")
+        catalog = L.schema_catalog(self.spark, s.objects, s.lines, s.allow_list, s.dictionary, cfg.only,
+                                   cfg.skip_tiers, headers=headers, found=found)
         self.staging.create(catalog)
         self.catalog = self.staging.catalog()
         for r in resolution.select("tier", "table_id", "status", "sidecar_key").collect():  # one row per table
@@ -138,6 +143,8 @@ class DailyRefresh:
                 err = f"invalid schema sidecar {r['sidecar_key']}: empty or repeated column name"
                 self.status_rows.append(("create", r["tier"], r["table_id"], "failed", err))
                 self._log(r["tier"], "create", "failed", r["table_id"])
+        found.unpersist()
+        headers.unpersist()
         self._step_done("prepare")
         return self.catalog
 

@@ -111,7 +111,7 @@ def test_line_problems(spark, line, problem):
     kinds = F.array(F.lit("date"), F.lit("varchar"), F.lit("int"))
     lens = F.array(F.lit(None).cast("int"), F.lit(5), F.lit(None).cast("int"))
     df = spark.createDataFrame([(line,)], "line string")
-    r = df.select(line_problem(split_fields(F.col("line")), names, kinds, lens).alias("p")).first()["p"]
+    r = df.select(line_problem(split_fields(F.col("line")), names, kinds, lens, 3).alias("p")).first()["p"]
     assert (None if r is None else (r["reason"], r["column_name"])) == problem
 
 
