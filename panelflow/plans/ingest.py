@@ -142,9 +142,10 @@ class Staging:
     """The staging namespaces of one run: a schema catalog and one partitioned dataset.
 
     Loading writes every checked line once, partitioned by
-    ``tier=/table=/ok=``: good lines carry their typed values, bad lines their
-    reason and raw text.  A staging table is the ``ok=true`` part of its
-    partition, the quarantine is every ``ok=false`` part.  No filter on the
+    ``tier=/table=/line_status=``: good lines carry their typed values, bad
+    lines their reason and raw text.  A staging table is the
+    ``line_status=good`` part of its partition, the quarantine is every
+    ``line_status=bad`` part.  No filter on the
     check result is needed before the write, so each line is split and
     checked exactly once.
     """
@@ -177,8 +178,9 @@ class Staging:
             out.setdefault((r[0], r[1]), []).append((r[3], r[4], r[2]))
         return {k: [(n, t) for n, t, _ in sorted(v, key=lambda x: x[2])] for k, v in out.items()}
 
-    def _part(self, tier: str, table_id: str, ok: bool) -> str:
-        return f"{self.data_path}/tier={tier}/table={K.physical_name_py(table_id)}/ok={str(ok).lower()}"
+    def _part(self, tier: str, table_id: str, good: bool) -> str:
+        status = "good" if good else "bad"
+        return f"{self.data_path}/tier={tier}/table={K.physical_name_py(table_id)}/line_status={status}"
 
     # -- load -----------------------------------------------------------
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
@@ -193,15 +195,15 @@ class Staging:
             "tier", K.physical_name(F.col("table_id")).alias("table"), "table_id", "object_key", "line_no",
             *typed_columns(superset, good=ok), F.col("problem.reason").alias("reason"),
             F.col("problem.column_name").alias("column_name"), F.when(~ok, F.col("line")).alias("line"),
-            ok.alias("ok"))
+            F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
         (out.hint("rebalance", "tier", "table").write.mode("errorifexists")
-         .partitionBy("tier", "table", "ok").parquet(self.data_path))
+         .partitionBy("tier", "table", "line_status").parquet(self.data_path))
         counts: dict[tuple[str, str], list[int]] = {k: [0, 0] for k in columns}
         if self._fs.exists(self.data_path):
             # Counting by partition columns reads only file footers.
-            for r in (self.spark.read.parquet(self.data_path).groupBy("tier", "table_id", "ok")
+            for r in (self.spark.read.parquet(self.data_path).groupBy("tier", "table_id", "line_status")
                       .agg(F.count(F.lit(1)).alias("n")).collect()):
-                counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["ok"] else 1] += r["n"]
+                counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["line_status"] == "good" else 1] += r["n"]
         decided = []
         for (tier, table_id), (good, bad) in sorted(counts.items()):
             loaded = bad <= max_bad_lines
@@ -235,7 +237,8 @@ class Staging:
         if not self._fs.exists(self.data_path):
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)).select(
                 "tier", "table_id", "object_key", F.col("line_no").cast("int"), "reason", "column_name", "line")
-        return self.spark.read.parquet(self.data_path).filter(~F.col("ok")).select(*QUARANTINE_COLUMNS)
+        return (self.spark.read.parquet(self.data_path).filter(F.col("line_status") == "bad")
+                .select(*QUARANTINE_COLUMNS))
 
     def drop(self) -> None:
         """Remove this run's staging data (created by this run)."""
