@@ -71,17 +71,23 @@ def visitor_quantiles_approx(df: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def hot_key_report(df: DataFrame, columns=("countrycode", "platform", "episodeid", "gender", "age"), k: int = 5) -> DataFrame:
-    """Most frequent values of each key column and their share of all rows."""
+    """Most frequent values of each key column and their share of all rows.
+
+    The columns are unpivoted into ``(column_name, value)`` pairs and counted
+    with a partially aggregated ``groupBy``; the per-column top ``k`` is a
+    ``row_number() <= k`` window, which Spark limits per partition before its
+    shuffle.  The share's denominator is the table's row count (one scalar).
+    """
+    total = df.count()
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
                                 for c in columns])).alias("p")
     counts = (df.select(*columns).select(pairs).select("p.column_name", "p.value")
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_rows")))
-    total = F.sum("n_rows").over(Window.partitionBy("column_name"))
     w = Window.partitionBy("column_name").orderBy(F.col("n_rows").desc(), F.col("value").asc_nulls_last())
-    ranked = counts.withColumn("total", total).withColumn("rank", F.row_number().over(w))
+    ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select(
         "column_name", F.col("rank").cast("int"), "value", "n_rows",
-        (F.col("n_rows") / F.col("total")).alias("share"))
+        (F.col("n_rows") / F.lit(float(total) if total else None)).alias("share"))
 
 
 def loan_approval_rates(df: DataFrame) -> DataFrame:
@@ -109,16 +115,16 @@ def episode_lifetime(df: DataFrame) -> DataFrame:
         F.count_distinct("udate").alias("days_present"), null_safe_sum("pageviews").alias("pageviews_total"))
 
 
-def sigma_clip(spark: SparkSession, df: DataFrame, start: dt.date | str = "2024-01-01", k: float = 3.0,
-               max_rounds: int = 100) -> DataFrame:
+def sigma_clip(spark: SparkSession, df: DataFrame, start: dt.date | str = "2024-01-01", k: float = 3.0) -> DataFrame:
     """Outlier days of the daily visitor totals by iterated k-sigma clipping.
 
     Each round computes the mean and population standard deviation of the days
     still kept (one distributed aggregate), marks every kept day farther than
     ``k`` deviations as removed in that round, and stops when a round removes
-    nothing or the deviation is 0.  The per-day series is checkpointed to the
-    shared checkpoint folder every few rounds so the plan does not grow with
-    the number of rounds.
+    nothing or the deviation is 0.  Every round that continues removes at least
+    one day, so there are at most as many rounds as days.  The per-day series
+    is checkpointed to the shared checkpoint folder after each round so the
+    plan does not grow with the number of rounds.
     """
     ensure_checkpoint_dir(spark)
     series = (daily_total(df.filter(F.col("udate") >= date_lit(start)), "udate", "uniquevisitors")
@@ -126,7 +132,9 @@ def sigma_clip(spark: SparkSession, df: DataFrame, start: dt.date | str = "2024-
               .select("udate", "visitors", F.lit(None).cast("int").alias("round"),
                       F.lit(None).cast("double").alias("mean"), F.lit(None).cast("double").alias("stddev")))
     state = series.checkpoint(eager=True)
-    for rnd in range(1, max_rounds + 1):
+    rnd = 0
+    while True:
+        rnd += 1
         kept = state.filter(F.col("round").isNull())
         stats = kept.agg(F.avg(F.col("visitors").cast("double")).alias("m"),
                          F.stddev_pop(F.col("visitors").cast("double")).alias("s")).first()

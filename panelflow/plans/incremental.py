@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import timestamp_lit
+from ..operators.joins import broadcast_if_small
 from ..operators.sinks import TableStore
 from . import cleanse as C
 from . import restatement as RS
@@ -44,7 +45,7 @@ class DayPartitionedTable:
         return self.spark.read.parquet(self.path).select(*self.columns)
 
     def read_days(self, days: DataFrame) -> DataFrame:
-        return self.read().join(days, self.day_col, "left_semi")
+        return self.read().join(broadcast_if_small(days), self.day_col, "left_semi")
 
 
 def _touched(df: DataFrame, since) -> DataFrame:
@@ -59,7 +60,7 @@ def refresh_touched_days(spark: SparkSession, checkouts: DataFrame, store: Table
     before, _ = RS.split_by_delivery(checkouts, since)
     table.write_all(C.checkout_cleanse(before))
     days = _touched(checkouts, since)
-    table.rewrite_days(C.checkout_cleanse(checkouts.join(days, "udate", "left_semi")))
+    table.rewrite_days(C.checkout_cleanse(checkouts.join(broadcast_if_small(days), "udate", "left_semi")))
     return table.read()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.change import exceeds, percent_change
 from ..functions.dates import HISTORY_START, date_lit, day_midnight_seconds, epoch_seconds, month_start, run_dates
 from ..operators.aggregates import daily_total, duplicate_days, null_safe_sum
-from ..operators.joins import calendar_anti_join, calendar_spine
+from ..operators.joins import broadcast_if_small, calendar_anti_join, calendar_spine
 from ..operators.windows import previous_value
 from ..sources.tables import FactTable, key_columns, time_column
 
@@ -134,7 +134,7 @@ def overlap_restatements(df: DataFrame, keys: Sequence[str], date_col: str = "ud
     days = (df.groupBy(date_col).agg(F.count_if(F.col("tier") == "batch").alias("b"),
                                       F.count_if(F.col("tier") == "auto_upload").alias("u"))
             .filter((F.col("b") > 0) & (F.col("u") > 0)).select(date_col))
-    rows = df.join(days, on=date_col, how="left_semi")
+    rows = df.join(broadcast_if_small(days), on=date_col, how="left_semi")
     b, u = F.col("tier") == "batch", F.col("tier") == "auto_upload"
     cells = rows.groupBy(*keys).agg(
         F.count_if(b).alias("nb"), F.count_if(u).alias("nu"),

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import timestamp_lit
+from ..operators.joins import broadcast_if_small
 
 VIEW_KEYS = ("udate", "countrycode", "platform", "episodeid", "gender", "age")
 VIEW_COLUMNS = VIEW_KEYS + ("uniquevisitors", "pageviews")
@@ -35,14 +36,14 @@ def dedup_union(df: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
 def upsert_by_day(df: DataFrame, date_col: str = "udate", columns=VIEW_COLUMNS) -> DataFrame:
     """All increment rows plus the history rows of days the increment does not carry.
 
-    The set of increment days is one row per day; it is joined back as an
-    anti join, which adaptive execution broadcasts when it is small.
+    The set of increment days is one row per day (bounded by the calendar);
+    it is broadcast after a size check, so the history is never shuffled.
     Rows with a NULL day in history are kept (NULL matches no day).
     """
     inc = df.filter(F.col("tier") == "auto_upload")
     hist = df.filter(F.col("tier") == "batch")
     inc_days = inc.select(date_col).filter(F.col(date_col).isNotNull()).distinct()
-    kept = hist.join(inc_days, on=date_col, how="left_anti")
+    kept = hist.join(broadcast_if_small(inc_days), on=date_col, how="left_anti")
     return inc.select(*columns).unionByName(kept.select(*columns))
 
 

@@ -189,3 +189,34 @@ def test_refresh_publishes_and_reruns(spark):
     assert status[("load", "batch", "bad$header")] == "failed"
     log = R.load_log(spark, wh)
     assert log.filter(F.col("action_source") == "create").count() == 2 * 7  # both runs kept
+
+
+def test_landing_folder_round_trip(spark, scratch):
+    """Landed files written to a folder tree read back as the same listing and lines."""
+    import os
+
+    from panelflow.sources.landing import list_objects, read_lines
+
+    # A key with an empty segment cannot exist in a folder tree; it stays an in-memory case.
+    files = {k: v for k, v in LISTING if "//" not in k}
+    files["batch/shop/traffic/d1/_SUCCESS"] = ""
+    files["batch/video/stream/d1/part-1.txt"] = "2024-01-02|v|US|web|C|F|18|x|/p|q|1|2\r\n"
+    for key, text in files.items():
+        path = os.path.join(scratch, key)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    objects = list_objects(spark, scratch)
+    got = {r.object_key: r.size_bytes for r in objects.collect()}
+    on_disk = {k: len(v.encode()) for k, v in files.items() if k.split("/")[0] in ("batch", "auto_upload")}
+    assert got == on_disk
+    lines = {(r.object_key, r.line_no): r.line for r in read_lines(spark, scratch, objects).collect()}
+    expected = {}
+    for key, text in files.items():
+        parts = text.split("\n")
+        if text.endswith("\n"):
+            parts = parts[:-1]
+        for i, line in enumerate(parts if text else []):
+            expected[(key, i + 1)] = line
+    assert lines == expected
+    assert lines[("batch/video/stream/d1/part-1.txt", 1)].endswith("\r")
