@@ -61,17 +61,18 @@ def table_lines(lines: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
         tier.alias("tier"), K.table_id(key).alias("table_id"), "object_key", "line_no", "line")
 
 
-def checked_lines(lines: DataFrame, catalog: DataFrame, tiers: Sequence[str] = K.TIERS,
-                  max_columns: int | None = None) -> DataFrame:
+def checked_lines(lines: DataFrame, catalog: DataFrame | None, tiers: Sequence[str] = K.TIERS,
+                  max_columns: int | None = None, schemas: DataFrame | None = None) -> DataFrame:
     """Lines of every cataloged table with their split fields and first problem (NULL if good).
 
-    The per-table schema map (one row per table) is broadcast after a size
-    check, so the line table is never shuffled.  ``max_columns`` is the widest
+    The per-table schema map (one row per table) is broadcast - after a size
+    check, or as given in ``schemas`` when the caller built it with a known
+    size - so the line table is never shuffled.  ``max_columns`` is the widest
     schema (read from the catalog when not given).
     """
     if max_columns is None:
         max_columns = widest_schema(catalog)
-    schemas = broadcast_if_small(schema_map(catalog))
+    schemas = F.broadcast(schemas) if schemas is not None else broadcast_if_small(schema_map(catalog))
     j = table_lines(lines, tiers).join(schemas, ["tier", "table_id"], "inner")
     fields = split_fields(F.col("line"))
     with_fields = j.select("tier", "table_id", "object_key", "line_no", "line", "names", "kinds", "max_lens",
@@ -185,11 +186,16 @@ class Staging:
     # -- load -----------------------------------------------------------
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
         """Validate and load every cataloged table in one pass; returns per-table counts and decisions."""
-        catalog = self.catalog()
         columns = self.all_columns()
         superset = sorted({(n, ty) for cols in columns.values() for n, ty in cols})
         widest = max((len(c) for c in columns.values()), default=0)
-        checked = checked_lines(lines, catalog, max_columns=widest)
+        # The schema map comes from the catalog rows already on the driver: its
+        # size (one row per table) is known exactly, so it is broadcast as is.
+        schemas = self.spark.createDataFrame(
+            [(tier, tid, [n for n, _ in cols], [ColumnType(t).kind for _, t in cols],
+              [ColumnType(t).max_len for _, t in cols]) for (tier, tid), cols in sorted(columns.items())],
+            "tier string, table_id string, names array<string>, kinds array<string>, max_lens array<int>")
+        checked = checked_lines(lines, None, max_columns=widest, schemas=schemas)
         ok = F.col("problem").isNull()
         out = checked.select(
             "tier", K.physical_name(F.col("table_id")).alias("table"), "table_id", "object_key", "line_no",
