@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .functions import keys as K
 from .functions.dates import HISTORY_START, run_dates
 from .operators import aggregates as A
 from .operators import filters as FL
@@ -352,6 +351,11 @@ def table_selection(spark, d):
     return L.table_selection(s.objects, s.allow_list)
 
 
+def common_tables(spark, d):
+    s = _landing(spark, d)
+    return L.common_tables(s.objects, s.allow_list)
+
+
 def sidecar_history(spark, d):
     s = _landing(spark, d)
     return L.sidecar_history(s.objects, s.lines)
@@ -387,12 +391,12 @@ def prepare_tables(spark, d):
 
 
 def create_table(spark, d):
+    """Create this run's empty staging tables; report their column and row counts."""
     run = _refresh(spark, d)
     run.prepare()
     cat = run.staging.catalog()
     created = cat.groupBy("tier", "table_id").agg(F.count(F.lit(1)).cast("int").alias("n_columns"))
-    # Nothing is loaded yet: every created staging table reads back empty.
-    return created.withColumn("rows", F.lit(0).cast("bigint"))
+    return created.join(run.staging.row_counts(), ["tier", "table_id"]).select("tier", "table_id", "n_columns", "rows")
 
 
 def type_enforcement(spark, d):

@@ -33,7 +33,3 @@ def tier_union(first: DataFrame, second: DataFrame, strict_types: bool = True) -
 def common_values(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
     """Distinct values of ``col`` present in both inputs (an inner join of distinct lists)."""
     return left.select(col).distinct().join(right.select(col).distinct(), on=col, how="inner")
-
-
-def count_column(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

@@ -239,6 +239,18 @@ class Staging:
             schema = "object_key string, line_no int, " + schema
         return self.spark.createDataFrame([], schema)
 
+    def row_counts(self) -> DataFrame:
+        """Rows per cataloged staging table, from one read of the staging data (0 before loading)."""
+        tables = self.catalog().select("tier", "table_id").distinct()
+        if not self._fs.exists(self.data_path):
+            return tables.withColumn("rows", F.lit(0).cast("bigint"))
+        loaded = (self.spark.read.parquet(self.data_path).filter(F.col("line_status") == "good")
+                  .groupBy("tier", "table_id").agg(F.count(F.lit(1)).alias("n")))
+        failed = [f"{t}\t{i}" for t, i in self._failed]
+        n = F.when(F.concat_ws("\t", "tier", "table_id").isin(*failed), F.lit(0)).otherwise(F.coalesce("n", F.lit(0)))
+        return tables.join(loaded, ["tier", "table_id"], "left").select("tier", "table_id",
+                                                                       n.cast("bigint").alias("rows"))
+
     def quarantine(self) -> DataFrame:
         if not self._fs.exists(self.data_path):
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)).select(

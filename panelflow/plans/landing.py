@@ -169,6 +169,15 @@ def table_selection(objects: DataFrame, allow_list: DataFrame, only: Sequence[st
     return j.filter(keep).select("tier", "table_id")
 
 
+def common_tables(objects: DataFrame, allow_list: DataFrame) -> DataFrame:
+    """Tables selected in both tiers: the ones that can be published."""
+    from ..operators.sets import common_values
+
+    sel = table_selection(objects, allow_list)
+    return common_values(sel.filter(F.col("tier") == "batch"), sel.filter(F.col("tier") == "auto_upload"),
+                         "table_id")
+
+
 def default_schema(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([(i + 1, n, t) for i, (n, t) in enumerate(DEFAULT_COLUMNS)],
                                  "ordinal int, column_name string, sql_type string")
@@ -294,6 +303,14 @@ SELECT DISTINCT tier, table_id FROM {_IDS_SQL}
 WHERE table_id IS NOT NULL AND (tier = 'batch' OR table_id IN (SELECT table_id FROM allow_list))
 """
 
+COMMON_TABLES_SQL = f"""
+SELECT DISTINCT table_id FROM {_IDS_SQL}
+WHERE table_id IS NOT NULL AND tier = 'batch'
+INTERSECT
+SELECT DISTINCT table_id FROM {_IDS_SQL}
+WHERE table_id IS NOT NULL AND tier = 'auto_upload' AND table_id IN (SELECT table_id FROM allow_list)
+"""
+
 DELIVERY_VOLUME_DAILY_SQL = f"""
 SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landing_day, tier, CAST(COUNT(*) AS BIGINT) AS n_objects,
   CAST(COUNT(*) FILTER (WHERE table_id IS NOT NULL AND NOT contains(file_name, '.schema')

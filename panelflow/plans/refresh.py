@@ -40,7 +40,6 @@ from .ingest import Staging
 STATUS_SCHEMA = "stage string, tier string, table_id string, status string, error string"
 PUBLISH_SCHEMA = "table_id string, status string, rows bigint, error string"
 INGEST_SCHEMA = "tier string, table_id string, status string, rows_loaded bigint, bad_lines bigint, error string"
-REPORT_SCHEMA = "check string, table_name string, passed boolean, n_findings bigint, detail string"
 
 
 class RunStopped(RuntimeError):

@@ -47,7 +47,7 @@ def upsert_by_day(df: DataFrame, date_col: str = "udate", columns=VIEW_COLUMNS)
     return inc.select(*columns).unionByName(kept.select(*columns))
 
 
-def _latest_order(include_delivered: bool = True):
+def _latest_order():
     tier_rank = F.when(F.col("tier") == "auto_upload", 1).otherwise(0)
     return F.struct(F.col("delivered_at").alias("d"), tier_rank.alias("t"), F.col("uniquevisitors").alias("uv"),
                     F.col("pageviews").alias("pv"))

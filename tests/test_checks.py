@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from panelflow.operators.aggregates import duplicate_groups
 from panelflow.plans import quality as Q

@@ -56,6 +56,7 @@ CASES = [
     (jobs.table_discovery, L.TABLE_DISCOVERY_SQL),
     (jobs.load_manifest, L.LOAD_MANIFEST_SQL),
     (jobs.table_selection, L.TABLE_SELECTION_SQL),
+    (jobs.common_tables, L.COMMON_TABLES_SQL),
     (jobs.delivery_volume_daily, L.DELIVERY_VOLUME_DAILY_SQL),
     (jobs.sidecar_match, L.SIDECAR_MATCH_SQL),
 ]
