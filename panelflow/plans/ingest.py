@@ -5,16 +5,19 @@ Loading is done for all tables at once, not one table per job:
 
 1. each landed line finds its table from its own key (a pure column
    expression, no join against the listing) and meets its table's schema
-   through a broadcast of the per-table schema map (one row per table, size
-   checked);
+   through a broadcast of the per-table schema map (one row per table, of
+   known size);
 2. one native expression splits the line and checks every field against the
-   schema with higher-order array functions;
-3. bad lines are written to a quarantine table with their reason; per-table
-   line counts decide which tables load (a table with more bad lines than
-   allowed loads nothing);
-4. good lines of loading tables are typed and written in one partitioned
-   write, ``tier=<tier>/table=<name>``; adaptive execution rebalances the
-   write so a hot table is split over many tasks and small tables share files.
+   schema, unrolled over the column positions of the widest schema so that
+   whole-stage code generation compiles it;
+3. every line is written once, typed (good lines) or with its reason and raw
+   text (bad lines), in one partitioned write ``tier=/table=/line_status=``.
+   No shuffle precedes the write: a landed file belongs to one table, so an
+   input split writes into one or two partitions, and a large (hot) table is
+   written by as many tasks as it has splits;
+4. per-table line counts, read back from the written data, decide which
+   tables load: a table with more bad lines than allowed loads nothing, and
+   the good part this run wrote for it is removed.
 
 A staging table's columns are stored under names derived from the column
 name's bytes, so columns that differ only in letter case never collide; the
@@ -202,8 +205,9 @@ class Staging:
             *typed_columns(superset, good=ok), F.col("problem.reason").alias("reason"),
             F.col("problem.column_name").alias("column_name"), F.when(~ok, F.col("line")).alias("line"),
             F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
-        (out.hint("rebalance", "tier", "table").write.mode("errorifexists")
-         .partitionBy("tier", "table", "line_status").parquet(self.data_path))
+        # No shuffle before the write: every landed file belongs to one table,
+        # so each input split writes into one or two table partitions.
+        out.write.mode("errorifexists").partitionBy("tier", "table", "line_status").parquet(self.data_path)
         counts: dict[tuple[str, str], list[int]] = {k: [0, 0] for k in columns}
         if self._fs.exists(self.data_path):
             # Counting by partition columns reads only file footers.

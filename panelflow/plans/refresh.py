@@ -124,9 +124,13 @@ class DailyRefresh:
         """Resolve schemas of the selected tables and create this run's staging tables."""
         s, cfg = self.src, self.cfg
         # Discovery results are one row per table or sidecar: computed once and
-        # kept in memory for the steps of this run.
+        # kept in memory for the steps of this run.  Materialising them gives
+        # the optimizer their measured size, so later joins against them are
+        # planned as broadcasts without a shuffle when they are small.
         found = L.table_discovery(s.objects).cache()
         headers = L.sidecar_match(s.objects, s.lines).cache()
+        found.count()
+        headers.count()
         selected = L.table_selection(s.objects, s.allow_list, cfg.only, cfg.skip_tiers, found=found)
         resolution = L.schema_resolution(s.objects, s.lines, headers=headers, found=found).join(
             selected, ["tier", "table_id"], "left_semi")
