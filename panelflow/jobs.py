@@ -380,6 +380,36 @@ def bulk_load(spark, d, tier="batch", table_id="streamco$stream", columns=None,
     return I.load_typed(lines, columns, max_bad_lines)
 
 
+def calendar_spine_job(spark, d):
+    """Every day from the first to the last day of the viewing table, gaps included."""
+    bounds = T.viewing(spark, d).agg(F.min("udate").alias("lo"), F.max("udate").alias("hi")).first()
+    if bounds["lo"] is None:
+        return calendar_spine(spark, "2000-01-02", "2000-01-01")
+    return calendar_spine(spark, bounds["lo"], bounds["hi"])
+
+
+def run_dates_job(spark, d, lag_days=3, lookback_days=1):
+    """Dates of each daily run the landing history implies: one run per UTC landing day,
+    checking up to ``lag_days`` before it and looking back ``lookback_days`` more."""
+    from .functions.dates import utc_date
+
+    days = T.read_table(spark, d, "landing_objects").select(utc_date(F.col("landed_at")).alias("execution_date"))
+    cutoff = F.date_sub("execution_date", lag_days)
+    return days.distinct().select(
+        "execution_date", cutoff.alias("cutoff"), F.date_sub(cutoff, lookback_days).alias("from_date"),
+        F.date_format(cutoff, "yyyy-MM-dd").alias("cutoff_text"))
+
+
+def staging_reset(spark, d):
+    """Create a run's staging tables, then drop both staging namespaces; lists what remains."""
+    run = _refresh(spark, d)
+    run.prepare()
+    created = run.staging.catalog().select("tier", "table_id").distinct().count()
+    run.staging.drop()
+    rows = [("staging", created)] if run.staging.exists() else []
+    return spark.createDataFrame(rows, "namespace string, tables bigint")
+
+
 def _refresh(spark, d, execution_date=DEFAULT_EXECUTION_DATE, **cfg) -> R.DailyRefresh:
     wh = R.Warehouse(spark, [new_work_dir(spark, "warehouse")])
     return R.DailyRefresh(spark, _landing(spark, d), wh, R.RefreshConfig(execution_date, **cfg))

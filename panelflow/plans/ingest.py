@@ -262,6 +262,10 @@ class Staging:
         return (self.spark.read.parquet(self.data_path).filter(F.col("line_status") == "bad")
                 .select(*QUARANTINE_COLUMNS))
 
+    def exists(self) -> bool:
+        """Whether any of this run's staging data is still present."""
+        return self._fs.exists(self.catalog_path) or self._fs.exists(self.data_path)
+
     def drop(self) -> None:
         """Remove this run's staging data (created by this run)."""
         self._fs.delete_own(self.data_path)

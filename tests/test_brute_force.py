@@ -257,3 +257,21 @@ def test_landing_freshness(spark, data_root):
 def test_published_tables_reconcile(spark, data_root):
     out = jobs.consolidation_reconciliation(spark, f"{data_root}/sf0.01").collect()
     assert out and all(r.balanced for r in out)
+
+
+def test_calendar_spine_and_run_dates(spark, data_root):
+    d = f"{data_root}/sf0.01"
+    lo, hi = rows(d, "SELECT MIN(udate), MAX(udate) FROM '{d}/viewing_daily.parquet'")[0]
+    days = sorted(r.day for r in jobs.calendar_spine_job(spark, d).collect())
+    assert days == [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    landing_days = {ts.astimezone(dt.timezone.utc).date()
+                    for (ts,) in rows(d, "SELECT landed_at FROM '{d}/landing_objects.parquet'")}
+    got = {r.execution_date: (r.cutoff, r.from_date, r.cutoff_text) for r in jobs.run_dates_job(spark, d).collect()}
+    assert set(got) == landing_days
+    for ex, (cutoff, from_date, text) in got.items():
+        assert cutoff == ex - dt.timedelta(days=3) and from_date == ex - dt.timedelta(days=4)
+        assert text == cutoff.isoformat()
+
+
+def test_staging_reset_leaves_nothing(spark, data_root):
+    assert jobs.staging_reset(spark, f"{data_root}/sf0.01").count() == 0
