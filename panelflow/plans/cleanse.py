@@ -11,8 +11,6 @@ rows only, and the filter runs inside the scan stage.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,13 +99,6 @@ def pattern_matches(df: DataFrame, patterns: list[str] | None = None) -> DataFra
     return domains.select("domain", pat).select("domain", "pattern", like_ci(F.col("domain"), F.col("pattern")).alias("matches"))
 
 
-def touched_days(df: DataFrame, since: dt.datetime) -> DataFrame:
-    """Distinct ``udate`` values of rows delivered at or after ``since``."""
-    from ..functions.dates import timestamp_lit
-
-    return df.filter(F.col("delivered_at") >= timestamp_lit(since)).select("udate").distinct()
-
-
 _RULES_SQL = """(
         (path = '/xo/view' AND params = 'success')
         OR (domain ILIKE '%checkout.payments.%ebay.%' AND path ILIKE '/ws/eBayISAPI.dll' AND params = 'success')
@@ -116,7 +107,7 @@ _RULES_SQL = """(
         OR (domain ILIKE '%ebay.vn' AND path ILIKE '/frontend/payment/success')
         OR (domain = 'order2.ebay.in' AND path ILIKE '/_sparkrop/OrderConfirm'))"""
 
-# Reference SQL (DuckDB) for the cleanse over the raw checkout table.
+# Expected-result SQL (DuckDB) for the cleanse over the raw checkout table.
 CHECKOUT_CLEANSE_SQL = f"""
 SELECT udate, 'ebay' AS domain, countrycode, platform, 'CHROME' AS browsertype, gender, age,
        '' AS episodeid, '' AS path, '' AS params, CAST(SUM(uniqueguids) AS BIGINT) AS uniqueguids,

@@ -201,7 +201,7 @@ def fact_checks(spark: SparkSession, named: Sequence[tuple[FactTable, DataFrame]
     return missing, dups
 
 
-# Reference SQL (DuckDB).  The percent change uses exact integer rounding.
+# Expected-result SQL (DuckDB).  The percent change uses exact integer rounding.
 def _pct_sql(v: str, p: str) -> str:
     return (f"CASE WHEN {v} IS NULL OR {p} IS NULL THEN NULL WHEN {p} = {v} THEN 0.0 "
             f"WHEN {p} = 0 THEN 999999.99 ELSE sign({v} - {p}) * sign({p}) * "

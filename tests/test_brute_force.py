@@ -1,4 +1,4 @@
-"""Queries without exact reference SQL, checked against plain-Python computations
+"""Queries without exact expected-result SQL, checked against plain-Python computations
 over the same rows (read with DuckDB), including the odd-row tables."""
 
 import collections

@@ -1,4 +1,4 @@
-"""Jobs against their reference SQL, run by DuckDB over the same Parquet tables."""
+"""Jobs against SQL that states their expected result, run by DuckDB over the same Parquet tables."""
 
 import datetime as dt
 import os
@@ -87,7 +87,7 @@ def _compare(spark, folder, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_expected_sql(spark, sf001, job, sql):
     _compare(spark, sf001, job, sql)
 
 
@@ -96,5 +96,5 @@ ODD = [c for c in CASES if c[0] not in (jobs.checkout_cleanse_incremental, jobs.
 
 
 @pytest.mark.parametrize("job,sql", ODD, ids=[c[0].__name__ for c in ODD])
-def test_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+def test_matches_expected_sql_on_odd_rows(spark, data_root, job, sql):
     _compare(spark, f"{data_root}/odd", job, sql)
