@@ -8,9 +8,13 @@ driver lists only the tier folders (a handful of entries), and every topic
 folder below them is listed recursively in its own task.
 
 ``read_lines`` returns ``(object_key, line_no, line)`` with 1-based line
-numbers.  Each file is read by one task (files are the unit of parallelism),
-streamed line by line, split on line feeds only: a carriage return stays in
-its line, and a final line feed does not add an empty line.
+numbers, split on line feeds only: a carriage return stays in its line, and a
+final line feed does not add an empty line.  Files are cut into byte ranges
+(64 MiB by default) so a very large file is read by many tasks: a line belongs
+to the range that holds its first byte.  A first, cheap pass counts the line
+starts of every range; a window over the ranges of each file (one row per
+range) turns the counts into each range's first line number; the second pass
+reads the ranges and numbers their lines.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.keys import TIERS
@@ -72,38 +76,77 @@ def list_objects(spark: SparkSession, root: str, tiers: Sequence[str] = TIERS) -
     return listed
 
 
-def read_lines(spark: SparkSession, root: str, objects: DataFrame) -> DataFrame:
+CHUNK_BYTES = 64 << 20
+
+
+def _ranges(objects: DataFrame, chunk_bytes: int) -> DataFrame:
+    """``(object_key, size_bytes, start, end)`` byte ranges covering every non-empty object."""
+    size = F.col("size_bytes")
+    starts = F.sequence(F.lit(0).cast("bigint"), ((size - 1) / chunk_bytes).cast("bigint") * chunk_bytes,
+                        F.lit(chunk_bytes).cast("bigint"))
+    return (objects.filter(size > 0).select("object_key", "size_bytes", F.explode(starts).alias("start"))
+            .withColumn("end", F.least(F.col("start") + chunk_bytes, size)))
+
+
+def _line_starts(data: bytes, base: int, start: int, end: int) -> list[int]:
+    """Positions p in [start, end) where a line starts (p == 0 or the byte before is a line feed).
+
+    ``data`` holds the file bytes from position ``base`` (``base <= max(start - 1, 0)``).
+    """
+    out = [0] if start == 0 else []
+    i = data.find(b"\n", max(start - 1, 0) - base)
+    while i != -1 and base + i + 1 < end:
+        out.append(base + i + 1)
+        i = data.find(b"\n", i + 1)
+    return out
+
+
+def read_lines(spark: SparkSession, root: str, objects: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """Lines of the listed objects that hold text (empty objects give no lines)."""
+    ranges = _ranges(objects, chunk_bytes)
 
-    def read_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        filesystem, base = _fs(root)
+        for batch in batches:
+            counts = []
+            for key, size, start, end in batch[["object_key", "size_bytes", "start", "end"]].itertuples(index=False):
+                lo = max(start - 1, 0)
+                with filesystem.open_input_file(f"{base}/{key}") as fh:
+                    fh.seek(lo)
+                    data = fh.read(end - lo)
+                counts.append(len(_line_starts(data, lo, start, end)))
+            yield batch.assign(n_lines=counts)[["object_key", "start", "n_lines"]]
+
+    counted = ranges.repartition("object_key", "start").mapInPandas(
+        count_starts, "object_key string, start bigint, n_lines bigint")
+    # Lines before each range: a running sum over the ranges of its file (one row per range).
+    before = F.coalesce(F.sum("n_lines").over(
+        Window.partitionBy("object_key").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    numbered = ranges.join(counted.select("object_key", "start", before.alias("first_line")), ["object_key", "start"])
+
+    def read_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = _fs(root)
         for batch in batches:
-            for key in batch["object_key"]:
-                keys, numbers, texts = [], [], []
-                with filesystem.open_input_stream(f"{base}/{key}") as stream:
-                    pending = b""
-                    n = 0
-                    while True:
-                        chunk = stream.read(1 << 20)
-                        if not chunk:
+            for key, size, start, end, first in batch[
+                    ["object_key", "size_bytes", "start", "end", "first_line"]].itertuples(index=False):
+                lo = max(start - 1, 0)
+                with filesystem.open_input_file(f"{base}/{key}") as fh:
+                    fh.seek(lo)
+                    data = fh.read(end - lo)
+                    starts = _line_starts(data, lo, start, end)
+                    # The last line may run past the range: read on to its line feed.
+                    while starts and data.find(b"\n", starts[-1] - lo) == -1 and lo + len(data) < size:
+                        more = fh.read(min(chunk_bytes, size - lo - len(data)))
+                        if not more:
                             break
-                        pending += chunk
-                        *complete, pending = pending.split(b"\n")
-                        for raw in complete:
-                            n += 1
-                            keys.append(key)
-                            numbers.append(n)
-                            texts.append(raw.decode("utf-8", errors="replace"))
-                        if len(keys) >= 100_000:
-                            yield pd.DataFrame({"object_key": keys, "line_no": numbers, "line": texts})
-                            keys, numbers, texts = [], [], []
-                    if pending:
-                        n += 1
-                        keys.append(key)
-                        numbers.append(n)
-                        texts.append(pending.decode("utf-8", errors="replace"))
-                if keys:
-                    yield pd.DataFrame({"object_key": keys, "line_no": numbers, "line": texts})
-
-    files = objects.filter(F.col("size_bytes") > 0).select("object_key")
-    return files.repartition("object_key").mapInPandas(read_files, LINES_SCHEMA)
+                        data += more
+                texts = []
+                for p in starts:
+                    stop = data.find(b"\n", p - lo)
+                    raw = data[p - lo:] if stop == -1 else data[p - lo:stop]
+                    texts.append(raw.decode("utf-8", errors="replace"))
+                if texts:
+                    yield pd.DataFrame({"object_key": key, "line_no": range(first + 1, first + 1 + len(texts)),
+                                        "line": texts})
+
+    return numbered.repartition("object_key", "start").mapInPandas(read_ranges, LINES_SCHEMA)

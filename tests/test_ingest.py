@@ -211,6 +211,9 @@ def test_landing_folder_round_trip(spark, scratch):
     on_disk = {k: len(v.encode()) for k, v in files.items() if k.split("/")[0] in ("batch", "auto_upload")}
     assert got == on_disk
     lines = {(r.object_key, r.line_no): r.line for r in read_lines(spark, scratch, objects).collect()}
+    # Tiny byte ranges: lines cross range boundaries and ranges hold no line start at all.
+    split = {(r.object_key, r.line_no): r.line for r in read_lines(spark, scratch, objects, chunk_bytes=3).collect()}
+    assert split == lines
     expected = {}
     for key, text in files.items():
         parts = text.split("\n")
