@@ -3,9 +3,9 @@
 ``list_objects`` returns ``(object_key, size_bytes, landed_at)`` for every
 file under the tier folders, hidden files (``.schema``, ``_SUCCESS``, ``.crc``)
 and empty files included, with keys relative to the store root.  Spark's own
-file sources skip hidden files, so listing is done with ``pyarrow.fs``: the
-driver lists only the tier folders (a handful of entries), and every topic
-folder below them is listed recursively in its own task.
+file sources skip hidden files, so listing is done with ``pyarrow.fs`` inside
+tasks: folders are expanded level by level in parallel, and nothing but the
+tier names passes through the driver.
 
 ``read_lines`` returns ``(object_key, line_no, line)`` with 1-based line
 numbers, split on line feeds only: a carriage return stays in its line, and a
@@ -49,31 +49,46 @@ def _entries(root: str, folder: str, recursive: bool):
         yield info, key
 
 
-def list_objects(spark: SparkSession, root: str, tiers: Sequence[str] = TIERS) -> DataFrame:
-    from pyarrow import fs as pafs
+ENTRY_SCHEMA = "object_key string, size_bytes bigint, landed_at timestamp, is_dir boolean"
 
-    top_files, topic_dirs = [], []
-    for tier in tiers:
-        for info, key in _entries(root, tier, recursive=False):
-            if info.type == pafs.FileType.Directory:
-                topic_dirs.append(key)
-            elif info.type == pafs.FileType.File:
-                top_files.append((key, info.size, info.mtime))
 
-    def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            out = []
-            for folder in batch["folder"]:
-                for info, key in _entries(root, folder, recursive=True):
-                    if info.type == pafs.FileType.File:
-                        out.append((key, info.size, info.mtime))
-            yield pd.DataFrame(out, columns=["object_key", "size_bytes", "landed_at"])
-
-    folders = spark.createDataFrame([(f,) for f in topic_dirs], "folder string")
-    listed = folders.repartition(max(1, len(topic_dirs)), "folder").mapInPandas(list_folders, OBJECTS_SCHEMA)
-    if top_files:
-        listed = listed.unionByName(spark.createDataFrame(top_files, OBJECTS_SCHEMA))
-    return listed
+def list_objects(spark: SparkSession, root: str, tiers: Sequence[str] = TIERS, spread_levels: int = 3) -> DataFrame:
+    """Every file under the tier folders as ``(object_key, size_bytes, landed_at)``.
+
+    Folders are expanded one level at a time for ``spread_levels`` levels
+    (topic, table, delivery or sub-table folder), each level listed by
+    parallel tasks; below that, each folder is listed recursively by one task.
+    A table holding most of the files therefore spreads over as many tasks as
+    it has delivery folders.
+    """
+    from pyarrow import fs as pafs
+
+    def lister(recursive: bool):
+        def list_folders(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                out = []
+                for folder in batch["object_key"]:
+                    for info, key in _entries(root, folder, recursive=recursive):
+                        if info.type == pafs.FileType.File:
+                            out.append((key, info.size, info.mtime, False))
+                        elif info.type == pafs.FileType.Directory and not recursive:
+                            out.append((key, None, None, True))
+                yield pd.DataFrame(out, columns=["object_key", "size_bytes", "landed_at", "is_dir"])
+        return list_folders
+
+    level = spark.createDataFrame([(t, None, None, True) for t in tiers], ENTRY_SCHEMA)
+    files = []
+    for _ in range(spread_levels):
+        dirs = level.filter("is_dir").select("object_key")
+        level = dirs.repartition("object_key").mapInPandas(lister(False), ENTRY_SCHEMA)
+        files.append(level.filter(~F.col("is_dir")))
+    deep = level.filter("is_dir").select("object_key").repartition("object_key").mapInPandas(
+        lister(True), ENTRY_SCHEMA)
+    files.append(deep)
+    out = files[0]
+    for f in files[1:]:
+        out = out.unionByName(f)
+    return out.select("object_key", "size_bytes", "landed_at")
 
 
 CHUNK_BYTES = 64 << 20
