@@ -9,14 +9,15 @@ which copy of a cell survives:
 * :func:`latest_by_key` keeps each key cell's most recent delivery;
 * :func:`merge_deliveries` applies newer deliveries to a latest-per-key table.
 
-Latest-per-key is an aggregate (``max`` over an ordering struct), not a
-window: it combines map-side, so a hot key is reduced inside each task before
-the shuffle.
+Latest-per-key is an aggregate (``max`` over a packed ordering number), not a
+window: it combines map-side in a hash aggregate, so a hot key is reduced
+inside each task before the shuffle and the input is never sorted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,21 +48,52 @@ def upsert_by_day(df: DataFrame, date_col: str = "udate", columns=VIEW_COLUMNS)
     return inc.select(*columns).unionByName(kept.select(*columns))
 
 
-def _latest_order():
-    tier_rank = F.when(F.col("tier") == "auto_upload", 1).otherwise(0)
-    return F.struct(F.col("delivered_at").alias("d"), tier_rank.alias("t"), F.col("uniquevisitors").alias("uv"),
-                    F.col("pageviews").alias("pv"))
+# Packing of the "latest delivery" ordering into one decimal(38,0) number:
+# delivered_at micros (offset to be non-negative, 53 bits), tier rank (1 bit),
+# uniquevisitors and pageviews (33 bits each, 0 for NULL so NULL is lowest).
+_MICROS_OFFSET = 2**52
+_MEASURE_SPAN = 2**33
+_INT_OFFSET = 2**31 + 1
+
+
+def _measure_code(c):
+    return F.coalesce(c.cast("decimal(38,0)") + _INT_OFFSET, F.lit(0).cast("decimal(38,0)"))
+
+
+def _measure_value(code):
+    return F.when(code == 0, F.lit(None)).otherwise(code - _INT_OFFSET).cast("int")
+
+
+def _latest_code():
+    """One number whose order is (delivered_at, increment tier first, uniquevisitors, pageviews)."""
+    d = F.unix_micros("delivered_at").cast("decimal(38,0)") + _MICROS_OFFSET
+    t = F.when(F.col("tier") == "auto_upload", 1).otherwise(0).cast("decimal(38,0)")
+    return ((d * 2 + t) * _MEASURE_SPAN + _measure_code(F.col("uniquevisitors"))) * _MEASURE_SPAN \
+        + _measure_code(F.col("pageviews"))
 
 
 def latest_by_key(df: DataFrame, keys=VIEW_KEYS) -> DataFrame:
     """One row per key with the measures of its latest delivery.
 
     Ties on ``delivered_at`` go to the increment tier, then to the larger
-    ``uniquevisitors``, then the larger ``pageviews`` (NULL lowest).
+    ``uniquevisitors``, then the larger ``pageviews`` (NULL lowest).  The
+    ordering is packed into one decimal so the reduction is a ``max`` that
+    runs as a hash aggregate with a map-side partial step (no sort of the
+    input), and the winning values are unpacked from it.
     """
-    best = df.groupBy(*keys).agg(F.max(_latest_order()).alias("b"))
-    return best.select(*keys, F.col("b.uv").alias("uniquevisitors"), F.col("b.pv").alias("pageviews"),
-                       F.col("b.d").alias("delivered_at"))
+    best = df.groupBy(*keys).agg(F.max(_latest_code()).alias("code"))
+    code = F.col("code")
+    # Unpack with exact decimal remainders and exact integer quotients
+    # (``div`` would return a 64-bit long, too small for the packed number).
+    span2 = F.lit(Decimal(_MEASURE_SPAN) ** 2)
+    span = F.lit(Decimal(_MEASURE_SPAN))
+    measures = F.pmod(code, span2)
+    head = ((code - measures) / span2).cast("bigint")            # delivered_at * 2 + tier rank
+    pv = F.pmod(measures, span)
+    uv = ((measures - pv) / span).cast("decimal(38,0)")
+    micros = F.shiftright(head, 1) - F.lit(_MICROS_OFFSET)
+    return best.select(*keys, _measure_value(uv).alias("uniquevisitors"), _measure_value(pv).alias("pageviews"),
+                       F.timestamp_micros(micros.cast("bigint")).alias("delivered_at"))
 
 
 def merge_deliveries(target: DataFrame, updates: DataFrame, keys=VIEW_KEYS) -> DataFrame:
