@@ -183,20 +183,31 @@ def default_schema(spark: SparkSession) -> DataFrame:
                                  "ordinal int, column_name string, sql_type string")
 
 
+def selected_resolution(objects: DataFrame, lines: DataFrame, allow_list: DataFrame, only: Sequence[str] = (),
+                        skip_tiers: Sequence[str] = (), headers: DataFrame | None = None,
+                        found: DataFrame | None = None) -> DataFrame:
+    """:func:`schema_resolution` restricted to the tables :func:`table_selection` keeps."""
+    found = found if found is not None else table_discovery(objects)
+    selected = table_selection(objects, allow_list, only, skip_tiers, found=found)
+    return schema_resolution(objects, lines, headers=headers, found=found).join(selected, ["tier", "table_id"],
+                                                                                "left_semi")
+
+
 def schema_catalog(spark: SparkSession, objects: DataFrame, lines: DataFrame, allow_list: DataFrame,
                    dictionary: DataFrame, only: Sequence[str] = (), skip_tiers: Sequence[str] = (),
-                   headers: DataFrame | None = None, found: DataFrame | None = None) -> DataFrame:
+                   headers: DataFrame | None = None, found: DataFrame | None = None,
+                   resolution: DataFrame | None = None) -> DataFrame:
     """Resolved schema of every selected table: one row per column of a valid schema.
 
     Columns: tier, table_id, origin, ordinal, column_name, sql_type, max_len.
+    ``resolution`` (from :func:`selected_resolution`) can be passed in when a
+    caller already has it.
     """
     from ..functions.fields import max_len_of
 
-    found = found if found is not None else table_discovery(objects)
     headers = headers if headers is not None else sidecar_match(objects, lines)
-    selected = table_selection(objects, allow_list, only, skip_tiers, found=found)
-    res = schema_resolution(objects, lines, headers=headers, found=found).join(selected, ["tier", "table_id"],
-                                                                               "left_semi")
+    res = resolution if resolution is not None else selected_resolution(
+        objects, lines, allow_list, only, skip_tiers, headers=headers, found=found)
     side_cols = schema_from_header(headers, dictionary).withColumnRenamed("table_id", "_tid")
     from_side = res.filter((F.col("origin") == "sidecar") & (F.col("status") == "ok")).join(
         side_cols, F.col("table_id") == F.col("_tid")).select("tier", "table_id", "origin", "ordinal", "column_name",

@@ -131,14 +131,14 @@ class DailyRefresh:
         headers = L.sidecar_match(s.objects, s.lines).cache()
         found.count()
         headers.count()
-        selected = L.table_selection(s.objects, s.allow_list, cfg.only, cfg.skip_tiers, found=found)
-        resolution = L.schema_resolution(s.objects, s.lines, headers=headers, found=found).join(
-            selected, ["tier", "table_id"], "left_semi")
+        resolution = L.selected_resolution(s.objects, s.lines, s.allow_list, cfg.only, cfg.skip_tiers,
+                                           headers=headers, found=found).cache()
+        decisions = resolution.select("tier", "table_id", "status", "sidecar_key").collect()  # one row per table
         catalog = L.schema_catalog(self.spark, s.objects, s.lines, s.allow_list, s.dictionary, cfg.only,
-                                   cfg.skip_tiers, headers=headers, found=found)
+                                   cfg.skip_tiers, headers=headers, found=found, resolution=resolution)
         self.staging.create(catalog)
         self.catalog = self.staging.catalog()
-        for r in resolution.select("tier", "table_id", "status", "sidecar_key").collect():  # one row per table
+        for r in decisions:
             if r["status"] == "ok":
                 self.status_rows.append(("create", r["tier"], r["table_id"], "created", None))
                 self._log(r["tier"], "create", "created", r["table_id"])
@@ -146,8 +146,8 @@ class DailyRefresh:
                 err = f"invalid schema sidecar {r['sidecar_key']}: empty or repeated column name"
                 self.status_rows.append(("create", r["tier"], r["table_id"], "failed", err))
                 self._log(r["tier"], "create", "failed", r["table_id"])
-        found.unpersist()
-        headers.unpersist()
+        for cached in (found, headers, resolution):
+            cached.unpersist()
         self._step_done("prepare")
         return self.catalog
 
