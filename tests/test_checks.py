@@ -80,3 +80,14 @@ def test_variation_by_segment_keeps_series_apart(spark):
     df = spark.createDataFrame(rows, VIEW)
     out = [(r["countrycode"], r["udate"].day, r["pct_diff"]) for r in Q.variation_by_segment(df, "2024-01-01").collect()]
     assert out == [("US", 3, 100.0)]
+
+
+def test_previous_value_across_years_and_nulls(spark):
+    from panelflow.operators.windows import previous_value
+
+    rows = [(D(2022, 12, 30), 5), (D(2022, 12, 31), None), (D(2024, 1, 2), 7), (D(2024, 1, 3), 8),
+            (D(2025, 6, 1), 9)]
+    df = spark.createDataFrame(rows, "udate date, visitors bigint")
+    got = [(r.udate, r.prev_visitors) for r in previous_value(df, "udate", "visitors").orderBy("udate").collect()]
+    assert got == [(D(2022, 12, 30), None), (D(2022, 12, 31), 5), (D(2024, 1, 2), None), (D(2024, 1, 3), 7),
+                   (D(2025, 6, 1), 8)]
