@@ -46,3 +46,40 @@ def test_closing_totals_drop_late_rows(spark, scratch):
         SW.start_closing_totals(_stream(spark, land), out, ck, lag_days=3).awaitTermination()
     got = {(r.udate.day, r.visitors, r.dropped_rows) for r in SW.closing_totals(spark, out).collect()}
     assert got == {(1, 10, 1), (2, 6, 0), (3, None, 0), (9, 4, 0)}
+
+
+CHECKOUT = ("udate date, domain string, countrycode string, platform string, browsertype string, gender string, "
+            "age string, episodeid string, path string, params string, uniqueguids int, pageviews int, "
+            "tier string, delivered_at timestamp")
+
+
+def test_checkout_stream_cleanse_equals_batch(spark, scratch):
+    from panelflow.plans.cleanse import checkout_cleanse
+
+    d, t = dt.date, dt.datetime
+    # Made-up checkout page views: confirmed and unconfirmed, NULL keys and measures, a repeat.
+    first = [
+        (d(2024, 1, 1), "www.ebay.com", "US", "web", "C", "F", "18", "", "/xo/view", "success", 3, 1, "batch",
+         t(2024, 1, 2)),
+        (d(2024, 1, 1), "www.ebay.com", "US", "web", "C", "F", "18", "", "/xo/view", "success", 3, 1, "batch",
+         t(2024, 1, 2)),
+        (d(2024, 1, 1), "mbuy.x", None, "web", "C", None, "18", "", "/a", "success", None, 1, "batch", t(2024, 1, 2)),
+        (d(2024, 1, 2), "www.ebay.com", "GB", "app", "C", "M", "35", "", "/home", "success", 8, 1, "batch",
+         t(2024, 1, 3)),
+    ]
+    second = [
+        (d(2024, 1, 1), "PAY.EBAY.de", "US", "web", "C", "F", "18", "", "/b", "success", 4, 1, "auto_upload",
+         t(2024, 2, 1)),                                                         # late row for an existing cell
+        (d(2024, 1, 3), "order2.ebay.in", "IN", "web", "C", "F", "18", "", "/xsparkrop/orderconfirm", "", 2, 1,
+         "auto_upload", t(2024, 2, 1)),
+    ]
+    land, out, ck = f"{scratch}/land", f"{scratch}/out", f"{scratch}/ck"
+    for i, rows in enumerate((first, second)):
+        spark.createDataFrame(rows, CHECKOUT).write.parquet(f"{land}/c{i}")
+        stream = spark.readStream.schema(CHECKOUT).option("recursiveFileLookup", "true").parquet(land)
+        ST.start_checkout_cleanse(stream, out, ck).awaitTermination()
+    got = sorted((tuple(r) for r in ST.cleansed_checkouts(spark, out).collect()), key=repr)
+    exp = sorted((tuple(r) for r in checkout_cleanse(spark.createDataFrame(first + second, CHECKOUT)).collect()),
+                 key=repr)
+    assert got == exp
+    assert len(got) == 3
