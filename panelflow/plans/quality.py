@@ -91,12 +91,27 @@ def viewing_findings(spark: SparkSession, df: DataFrame, execution_date, lag_day
 
 def ordered_findings(findings: DataFrame) -> DataFrame:
     """Number findings in reporting order: missing days ascending, duplicate days
-    ascending, variation days descending.  Findings are at most one row per
-    day and check, so the global numbering window stays small."""
+    ascending, variation days descending.
+
+    Rows are numbered within each (check, year); the count of every earlier
+    (check, year) group - a table with one row per check and year, bounded by
+    the calendar - is added to give the global position, so no single task
+    numbers all findings.
+    """
     order = F.when(F.col("check") == MISSING, 0).when(F.col("check") == DUPLICATE, 1).otherwise(2)
-    signed_day = F.when(F.col("check") == VARIATION, -F.unix_date("day")).otherwise(F.unix_date("day"))
-    w = Window.orderBy(order, signed_day.asc_nulls_last())
-    return findings.select("check", "day", F.row_number().over(w).cast("int").alias("seq"))
+    descending = F.col("check") == VARIATION
+    signed_day = F.when(descending, -F.unix_date("day")).otherwise(F.unix_date("day"))
+    signed_year = F.when(descending, -F.year("day")).otherwise(F.year("day"))
+    keyed = findings.select("check", "day", order.alias("_o"), signed_year.alias("_y"), signed_day.alias("_d"))
+    local = keyed.withColumn(
+        "_n", F.row_number().over(Window.partitionBy("_o", "_y").orderBy(F.col("_d").asc_nulls_last())))
+    groups = keyed.groupBy("_o", "_y").agg(F.count(F.lit(1)).alias("_c"))
+    before = F.coalesce(F.sum("_c").over(Window.orderBy("_o", F.col("_y").asc_nulls_last())
+                                         .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    offsets = groups.select("_o", "_y", before.alias("_before"))
+    # One row per (check, year): a date has at most 9,999 years, so the size is bounded.
+    out = local.join(F.broadcast(offsets), ["_o", "_y"])
+    return out.select("check", "day", (F.col("_before") + F.col("_n")).cast("int").alias("seq"))
 
 
 def report(findings: DataFrame, checks: DataFrame) -> DataFrame:
