@@ -280,6 +280,25 @@ SELECT CAST(d AS DATE) AS day FROM range(DATE '2014-01-02', DATE '2024-12-31' +
 WHERE CAST(d AS DATE) NOT IN (SELECT date FROM loan_applications WHERE date IS NOT NULL)
 """
 
+# Missing days from the start of history to the default cutoff (execution 2025-01-03, lag 3).
+_DAYS_SQL = """SELECT CAST(d AS DATE) AS day
+  FROM range(DATE '2014-01-02', DATE '2024-12-31' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
+
+QA_MISSING_DATES_SQL = f"""
+SELECT day FROM ({_DAYS_SQL}) WHERE day NOT IN (SELECT udate FROM viewing_daily WHERE udate IS NOT NULL)
+"""
+
+QA_MISSING_DATES_ALL_SQL = f"""
+SELECT 'viewing_daily' AS table_name, day FROM ({_DAYS_SQL})
+  WHERE day NOT IN (SELECT udate FROM viewing_daily WHERE udate IS NOT NULL)
+UNION ALL
+SELECT 'checkout_visits', day FROM ({_DAYS_SQL})
+  WHERE day NOT IN (SELECT udate FROM checkout_visits WHERE udate IS NOT NULL)
+UNION ALL
+SELECT 'loan_applications', day FROM ({_DAYS_SQL})
+  WHERE day NOT IN (SELECT date FROM loan_applications WHERE date IS NOT NULL)
+"""
+
 DATE_RANGE_FILTER_SQL = "SELECT * FROM loan_applications WHERE date BETWEEN DATE '2024-10-01' AND DATE '2024-11-30'"
 
 _OVERLAP_ONE = """

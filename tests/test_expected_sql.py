@@ -29,6 +29,8 @@ CASES = [
     (jobs.qa_variation_by_segment, Q.QA_VARIATION_BY_SEGMENT_SQL),
     (jobs.duplicate_groups, Q.DUPLICATE_GROUPS_SQL),
     (jobs.qa_duplicate_dates, Q.QA_DUPLICATE_DATES_SQL),
+    (jobs.qa_missing_dates, Q.QA_MISSING_DATES_SQL),
+    (jobs.qa_missing_dates_all, Q.QA_MISSING_DATES_ALL_SQL),
     (jobs.qa_duplicates_all, Q.QA_DUPLICATES_ALL_SQL),
     (jobs.distinct_values, Q.DISTINCT_VALUES_SQL),
     (jobs.tier_union_job, Q.TIER_UNION_SQL),
