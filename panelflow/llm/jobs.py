@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, fingerprints, mixing, quality, tokens
+from . import boilerplate, fingerprints, mixing, near_duplicates, quality, sharding, tokens, topk
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -61,3 +61,29 @@ def fingerprint_trial(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy of it, and their likeness."""
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return fingerprints.edit_trial(_read(spark, folder, "documents"), parts)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products with other vectors, for every twentieth vector."""
+    return topk.top_k(_read(spark, folder, "embeddings"), "id % 20 = 0", k=20, scale=64.0)
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard and place in it: eight shards of even bytes, equal texts together."""
+    data = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    docs = _read(spark, folder, "documents").select(
+        "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
+        F.md5(data).alias("digest"))
+    sharding.ensure_checkpoint_dir(spark)
+    docs = docs.checkpoint()  # a few numbers for each text, read many times
+    placed = sharding.assign(docs, sharding.equal_text_links(docs), shards=8)
+    return (placed.join(docs.select("doc_id", "text_crc32"), "doc_id")
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                    F.lit(None).cast("int").alias("grown_shard")))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near duplicates, named by its smallest id, which is kept."""
+    found = near_duplicates.near_duplicates(_read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
+                        (F.col("id") == F.col("component")).alias("kept"))
