@@ -32,7 +32,7 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     up, down = (np.full(n, b, np.uint64) for b in (BASE, INVERSE))
     up[0] = down[0] = 1
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
@@ -42,7 +42,7 @@ def run_hashes(data: np.ndarray, starts: np.ndarray, values: np.ndarray = BYTE)
     """Hash of each run of `data` from one of `starts` to the next (the last to the end)."""
     if not len(starts):
         return np.zeros(0, np.uint64)
-    up, down = _powers(max(CHUNK, 1 << int(len(data)).bit_length()))
+    up, down = powers(max(CHUNK, 1 << int(len(data)).bit_length()))
     return mix(np.add.reduceat(values[data] * up[: len(data)], starts) * down[starts])
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, fingerprints, mixing, near_duplicates, quality, sharding, tokens, topk
+from . import boilerplate, fingerprints, language_model, mixing, near_duplicates, quality, repeats, sharding, tokens, topk
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -87,3 +87,20 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     found = near_duplicates.near_duplicates(_read(spark, folder, "documents"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"),
                         (F.col("id") == F.col("component")).alias("kept"))
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes of strings of 400 bytes that occur elsewhere too."""
+    found = repeats.without_repeats(_read(spark, folder, "documents"), length=400)
+    kept = F.coalesce(F.octet_length("kept").cast("long"), F.col("n_bytes"))
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"), "n_spans",
+                        F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document; a tenth of the documents isn't learned from."""
+    held_out = _id_remainder(10) == 0
+    docs = _read(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learned"))
+    scores, n = language_model.score_texts(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return scores.withColumnRenamed("id", "doc_id").select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
