@@ -19,8 +19,8 @@ Neither the model nor the corpus fits one machine, so they meet in shards:
    and returns their codes.
 4. Each block adds up its texts' scores.
 
-A block sends a word or pair once, however often it holds it, and a context's successors are spread
-over 16 slices, so no shard depends on one frequent word.  Words are known by 64-bit hashes.
+A block sends a word or pair once, however often it holds it, and the successors of a frequent context
+are spread over 64 slices, so no shard depends on one frequent word.  Words are known by 64-bit hashes.
 
 Null and empty texts consist of the end alone.  Ids must be distinct, non-null longs.
 """
@@ -42,6 +42,7 @@ from .hashing import mix, text_bytes, word_hashes
 from .trie import Trie, restore
 
 BLOCK_TOKENS = 2_000_000
+FREQUENT = 10_000
 END = np.uint64(0x452821E638D01377)
 WEIGHTS = np.array([1, 0.999, 0.99, 0.97, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05, 0.02])
 CLASSES = 48  # contexts are classed by the length of their count in bits
@@ -78,9 +79,13 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             b = max(a + 1, int(np.searchsorted(at, at[a] + BLOCK_TOKENS, "right")) - 1)
             ends = at[a + 1: b + 1] - at[a] + np.arange(b - a)  # where each text's end stands
             tokens = np.insert(hashes[at[a]: at[b]], at[a + 1: b + 1] - at[a], END)
-            words, numbers = np.unique(tokens, return_inverse=True)
+            words, numbers, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+            order = np.argsort(-counts, kind="stable")  # small numbers for frequent words compress best
+            place = np.empty(len(order), np.uint32)
+            place[order] = np.arange(len(order), dtype=np.uint32)
+            words, numbers = words[order], place[numbers]
             yield _batch(BLOCK, [(f"{ids[a]}-{b - a}", _squeeze(ids[a:b].astype(np.int64)), _squeeze(learned[a:b].astype(np.uint8)),
-                                  _squeeze(ends.astype(np.int64)), _squeeze(words), _squeeze(numbers.astype(np.uint32)))])
+                                  _squeeze(ends.astype(np.int64)), _squeeze(words), _squeeze(numbers))])
             a = b
 
 
@@ -93,9 +98,9 @@ class _Block:
         self.learned = np.repeat(_expand(row["learned"], np.uint8), np.diff(self.ends, prepend=-1))
 
     def pairs(self):
-        """Numbers of the context and the word of each distinct pair, in order of their hashes, and each token's pair."""
-        end = np.searchsorted(self.words, END)
-        keys = np.concatenate([[end], self.tokens[:-1]]) * len(self.words) + self.tokens
+        """Numbers of the context and the word of each distinct pair, and each token's pair."""
+        end = np.flatnonzero(self.words == END)
+        keys = np.concatenate([end, self.tokens[:-1]]) * len(self.words) + self.tokens
         keys, at = np.unique(keys, return_inverse=True)
         return *np.divmod(keys, len(self.words)), at
 
@@ -110,8 +115,9 @@ def _word_owner(words: np.ndarray, shards: int) -> np.ndarray:
     return (words % np.uint64(shards)).astype(np.int64)
 
 
-def _pair_owner(contexts: np.ndarray, words: np.ndarray, shards: int) -> np.ndarray:
-    return (mix(contexts + (words >> np.uint64(60))) % np.uint64(shards)).astype(np.int64)
+def _pair_owner(contexts: np.ndarray, words: np.ndarray, totals: np.ndarray, shards: int) -> np.ndarray:
+    """A context's successors share a shard; those of a frequent one are spread by their hash."""
+    return (mix(contexts + (words >> np.uint64(58)) * (totals > FREQUENT)) % np.uint64(shards)).astype(np.int64)
 
 
 def _send_words(shards: int):
@@ -173,11 +179,11 @@ def _send_pairs(shards: int, n: float, v: float):
         for row, replies in _groups(batches):
             block = _Block(row)
             totals = _gather(replies, "word_counts", _word_owner(block.words, shards), shards, np.int64)
-            base = np.minimum(-16 * np.log10(_base(totals, n, v)), 255).astype(np.uint8)
+            base = np.minimum(-8 * np.log10(_base(totals, n, v)), 255).astype(np.uint8)
             context, word, at = block.pairs()
             counts = np.bincount(at, block.learned, len(word)).astype(np.uint32)
             messages = []
-            for i, own in _parts(_pair_owner(block.words[context], block.words[word], shards), shards):
+            for i, own in _parts(_pair_owner(block.words[context], block.words[word], totals[context], shards), shards):
                 contexts, sizes = np.unique(context[own], return_counts=True)
                 messages.append((i, row["block"], i, _squeeze(block.words[word[own]] >> np.uint64(24)), _squeeze(counts[own]),
                                  _squeeze(block.words[contexts]), _squeeze(totals[contexts]), _squeeze(sizes.astype(np.uint32)), _squeeze(base[word[own]])))
@@ -208,7 +214,7 @@ def _answer_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             trie = Trie(Trie.build(c[first], w[first], count / total))
 
             # How well each weight would have foretold the training pairs, each left out in turn.
-            rate, chance = (count - 1) / np.maximum(total - 1, 1), 10.0 ** (base[order][first] / -16)
+            rate, chance = (count - 1) / np.maximum(total - 1, 1), 10.0 ** (base[order][first] / -8)
             sums = [np.bincount(_class(total), count * np.log(np.maximum((1 - g) * rate + g * chance, 1e-300)), CLASSES) for g in WEIGHTS]
             yield _batch(REPLY, [(block, part, _squeeze(trie.lookup(x, y)), None) for block, part, x, y in zip(
                 group.column("block").to_pylist(), group.column("part").to_pylist(), np.split(contexts, ends), np.split(words, ends))]
@@ -221,7 +227,7 @@ def _score(shards: int, n: float, v: float, weights: np.ndarray):
             block = _Block(row)
             totals = _gather(replies, "word_counts", _word_owner(block.words, shards), shards, np.int64)
             context, word, at = block.pairs()
-            codes = _gather(replies, "codes", _pair_owner(block.words[context], block.words[word], shards), shards, np.uint16)
+            codes = _gather(replies, "codes", _pair_owner(block.words[context], block.words[word], totals[context], shards), shards, np.uint16)
             base, weight = _base(totals, n, v), weights[_class(totals)]
             chance = np.log10((1 - weight[context]) * restore(codes) + weight[context] * base[word])
             starts = np.concatenate([[0], block.ends[:-1] + 1])
