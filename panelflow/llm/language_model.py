@@ -7,11 +7,12 @@ often it follows the token before it and how often it occurs at all:
     base(word) = (count(word) + 0.1) / (N + 0.1 * (V + 1))
 
 The weight g depends on how frequent the context is.  It is learned from all training pairs by
-leaving each one out in turn, so it is near 1 where contexts tell nothing.
+leaving each one out in turn, so it is near 1 where contexts tell nothing.  It is 1 for contexts seen
+once or never, whose pairs therefore needn't be looked up.
 
 Neither the model nor the corpus fits one machine, so they meet in shards:
 
-1. Texts become blocks of about two million tokens, written once as word numbers.
+1. Texts become blocks of about three million tokens, written once as word numbers.
 2. Each block sends its distinct words, with their counts, to shards by hash; each shard
    adds them up and returns the totals to every block that asked.
 3. Each block sends its distinct pairs in the same way.  A shard builds a trie (see `trie`) of the
@@ -39,9 +40,9 @@ from panelflow.workspace import ensure_checkpoint_dir
 
 from .graph import whole_runs
 from .hashing import mix, text_bytes, word_hashes
-from .trie import Trie, restore
+from .trie import UNSEEN, Trie, restore
 
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 3_000_000
 FREQUENT = 10_000
 END = np.uint64(0x452821E638D01377)
 WEIGHTS = np.array([1, 0.999, 0.99, 0.97, 0.95, 0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.3, 0.2, 0.1, 0.05, 0.02])
@@ -179,13 +180,14 @@ def _send_pairs(shards: int, n: float, v: float):
         for row, replies in _groups(batches):
             block = _Block(row)
             totals = _gather(replies, "word_counts", _word_owner(block.words, shards), shards, np.int64)
-            base = np.minimum(-8 * np.log10(_base(totals, n, v)), 255).astype(np.uint8)
+            base = np.minimum(-4 * np.log10(_base(totals, n, v)), 255).astype(np.uint8)
             context, word, at = block.pairs()
             counts = np.bincount(at, block.learned, len(word)).astype(np.uint32)
-            messages = []
+            told = totals[context] > 1
+            context, word, counts, messages = context[told], word[told], counts[told], []
             for i, own in _parts(_pair_owner(block.words[context], block.words[word], totals[context], shards), shards):
                 contexts, sizes = np.unique(context[own], return_counts=True)
-                messages.append((i, row["block"], i, _squeeze(block.words[word[own]] >> np.uint64(24)), _squeeze(counts[own]),
+                messages.append((i, row["block"], i, _squeeze((block.words[word[own]] >> np.uint64(32)).astype(np.uint32)), _squeeze(counts[own]),
                                  _squeeze(block.words[contexts]), _squeeze(totals[contexts]), _squeeze(sizes.astype(np.uint32)), _squeeze(base[word[own]])))
             yield _batch(MESSAGE, messages)
     return run
@@ -199,11 +201,11 @@ def _answer_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for table, at in whole_runs(batches):
         for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
             group = table.slice(a, b - a)
-            columns = [("names", np.uint64), ("counts", np.uint32), ("contexts", np.uint64), ("totals", np.int64), ("sizes", np.uint32), ("base", np.uint8)]
+            columns = [("names", np.uint32), ("counts", np.uint32), ("contexts", np.uint64), ("totals", np.int64), ("sizes", np.uint32), ("base", np.uint8)]
             parts = {name: [_expand(x.as_py(), kind) for x in group.column(name)] for name, kind in columns}
             ends = np.cumsum([len(x) for x in parts["names"]])[:-1]
             names, counts, contexts, totals, sizes, base = (np.concatenate(parts[name]) for name, _ in columns)
-            contexts, totals, words = np.repeat(contexts, sizes), np.repeat(totals, sizes), names << np.uint64(24)
+            contexts, totals, words = np.repeat(contexts, sizes), np.repeat(totals, sizes), names.astype(np.uint64) << np.uint64(32)
 
             order = np.lexsort((words, contexts))
             c, w = contexts[order], words[order]
@@ -214,7 +216,7 @@ def _answer_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             trie = Trie(Trie.build(c[first], w[first], count / total))
 
             # How well each weight would have foretold the training pairs, each left out in turn.
-            rate, chance = (count - 1) / np.maximum(total - 1, 1), 10.0 ** (base[order][first] / -8)
+            rate, chance = (count - 1) / np.maximum(total - 1, 1), 10.0 ** (base[order][first] / -4)
             sums = [np.bincount(_class(total), count * np.log(np.maximum((1 - g) * rate + g * chance, 1e-300)), CLASSES) for g in WEIGHTS]
             yield _batch(REPLY, [(block, part, _squeeze(trie.lookup(x, y)), None) for block, part, x, y in zip(
                 group.column("block").to_pylist(), group.column("part").to_pylist(), np.split(contexts, ends), np.split(words, ends))]
@@ -227,7 +229,8 @@ def _score(shards: int, n: float, v: float, weights: np.ndarray):
             block = _Block(row)
             totals = _gather(replies, "word_counts", _word_owner(block.words, shards), shards, np.int64)
             context, word, at = block.pairs()
-            codes = _gather(replies, "codes", _pair_owner(block.words[context], block.words[word], totals[context], shards), shards, np.uint16)
+            told, codes = totals[context] > 1, np.full(len(word), UNSEEN, np.uint16)
+            codes[told] = _gather(replies, "codes", _pair_owner(block.words[context[told]], block.words[word[told]], totals[context[told]], shards), shards, np.uint16)
             base, weight = _base(totals, n, v), weights[_class(totals)]
             chance = np.log10((1 - weight[context]) * restore(codes) + weight[context] * base[word])
             starts = np.concatenate([[0], block.ends[:-1] + 1])
@@ -259,5 +262,5 @@ def score_texts(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "
     pairs = grouped(_with_replies(blocks, words).mapInArrow(_send_pairs(shards, n, v), MESSAGE)).mapInArrow(_answer_pairs, REPLY).checkpoint()
     fit = _sums(pairs)
     weights = WEIGHTS[fit.reshape(len(WEIGHTS), CLASSES).argmax(axis=0)] if len(fit) else np.ones(CLASSES)
-    weights[0] = 1.0  # contexts never seen in training
+    weights[:2] = 1.0  # contexts seen once or never
     return _with_replies(blocks, words, pairs).mapInArrow(_score(shards, n, v, weights), SCORES), int(n)

@@ -1,9 +1,10 @@
 """An n-gram trie in compact levels: Elias-Fano sequences and quantised probabilities.
 
 The first level holds the contexts, the second the words that follow them.  Both are rising
-sequences of numbers.  A successor is written relative to its context: the context's rank
-followed by bits of the word's hash, so that all successors of all contexts together rise as well
-and the pointers from one level to the next are contained in the numbers.
+sequences of numbers.  A successor is written relative to its context: the context's rank, then
+32 bits of the word's hash.  So all successors of all contexts together rise as well, and the
+upper parts of the numbers are the pointers from one level to the next.  A word that doesn't
+follow a context is taken for one of its n successors with a probability of n / 2^32.
 
 An Elias-Fano sequence keeps the lower 32 bits of each number as they are and the upper ones
 as gaps in a bit vector, about 34 bits a number in all.  A lookup goes to the numbers with
@@ -76,37 +77,32 @@ class EliasFano:
         return np.where(found & (self.low[np.where(found, start, 0)] == low) if len(self.low) else False, start, -1)
 
 
-def _bits(n: int) -> int:
-    return max(1, int(n).bit_length())
-
-
 class Trie:
     """Contexts, their successors and the successors' probabilities."""
 
     def __init__(self, buffer):
-        sizes = np.frombuffer(buffer, np.int64, 9)
-        at, arrays = 72, []
+        sizes = np.frombuffer(buffer, np.int64, 8)
+        at, arrays = 64, []
         for size, kind in zip(sizes[:7], (np.uint32, np.uint64, np.int64) * 2 + (np.uint16,)):
             arrays.append(np.frombuffer(buffer, kind, size, at))
             at += -(-arrays[-1].nbytes // 8) * 8
         self.contexts, self.successors, self.codes = EliasFano(*arrays[:3]), EliasFano(*arrays[3:6]), arrays[6]
-        self.context_shift, self.word_bits = int(sizes[7]), int(sizes[8])
+        self.shift = np.uint64(sizes[7])
 
     @staticmethod
     def build(contexts: np.ndarray, words: np.ndarray, probability: np.ndarray) -> bytes:
         """From distinct (context hash, word hash) pairs, sorted, and their probabilities."""
         first = np.concatenate([[True], contexts[1:] != contexts[:-1]])[: len(contexts)]
-        shift = 32 - _bits(first.sum())
+        shift = 32 - max(1, int(first.sum()).bit_length())
         rank = (np.cumsum(first) - 1).astype(np.uint64)
-        bits = 32 + _bits(len(words) // max(1, int(first.sum())))
-        relative = (rank << np.uint64(bits)) | (words >> np.uint64(64 - bits))
+        relative = (rank << np.uint64(32)) | (words >> np.uint64(32))
         parts = [*EliasFano.encode(contexts[first] >> np.uint64(shift)), *EliasFano.encode(relative), quantise(probability)]
-        header = np.array([*map(len, parts), shift, bits], np.int64)
+        header = np.array([*map(len, parts), shift], np.int64)
         return b"".join([header.tobytes(), *(p.tobytes() + b"\0" * (-p.nbytes % 8) for p in parts)])
 
     def lookup(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The code of each successor in its context; UNSEEN if the trie doesn't hold it."""
-        rank = self.contexts.find(contexts >> np.uint64(self.context_shift))
-        relative = (np.maximum(rank, 0).astype(np.uint64) << np.uint64(self.word_bits)) | (words >> np.uint64(64 - self.word_bits))
+        rank = self.contexts.find(contexts >> self.shift)
+        relative = (np.maximum(rank, 0).astype(np.uint64) << np.uint64(32)) | (words >> np.uint64(32))
         place = np.where(rank >= 0, self.successors.find(relative), -1)
         return np.where(place >= 0, self.codes[np.maximum(place, 0)] if len(self.codes) else UNSEEN, UNSEEN).astype(np.uint16)
