@@ -6,6 +6,9 @@ grows by partial aggregation, so a line found on a third of all pages reaches ea
 reduce task as one small sketch per map task.  The estimate settles clear cases; lines whose
 estimate is within `margin` of the threshold get an exact distinct count.
 
+The document with the smallest id keeps such a line.  So a text that was copied to many sites stays
+whole once, and only its copies lose their lines.
+
 A line here is the text between line feeds without the blanks around it.  Lines shorter than
 `min_chars` never count as boilerplate (blank lines, brackets, single words).  A null site is
 a site of its own.  Null texts stay null; a text of which no line is left becomes empty.
@@ -35,25 +38,28 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(BLANKS)))
 
 
-def site_lines(docs: DataFrame, rule: SpreadRule, text: str = "text", site: str = "source") -> DataFrame:
-    """(line_hash, site) of every line that may be boilerplate."""
-    lines = docs.select(F.coalesce(F.concat(F.lit("s"), F.col(site).cast("string")), F.lit("-")).alias("site"),
+def site_lines(docs: DataFrame, rule: SpreadRule, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
+    """(line_hash, key, site) of every line that may be boilerplate."""
+    lines = docs.select(F.col(key).alias("key"), F.coalesce(F.concat(F.lit("s"), F.col(site).cast("string")), F.lit("-")).alias("site"),
                         F.explode(F.split(F.col(text), "\n")).alias("line"))
-    return lines.where(F.length(F.trim("line", F.lit(BLANKS))) >= rule.min_chars).select(_line_hash(F.col("line")).alias("line_hash"), "site")
+    return lines.where(F.length(F.trim("line", F.lit(BLANKS))) >= rule.min_chars).select(_line_hash(F.col("line")).alias("line_hash"), "key", "site")
 
 
-def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), text: str = "text", site: str = "source") -> DataFrame:
-    """(line_hash, sites) of the lines found on `min_sites` sites or more.
+def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), key: str = "doc_id", text: str = "text",
+                 site: str = "source") -> DataFrame:
+    """(line_hash, first, sites) of the lines found on `min_sites` sites or more.
 
-    `sites` is exact for lines near the threshold and an estimate for the others.
+    `first` is the smallest id of a document with the line.  `sites` is exact for lines near the
+    threshold and an estimate for the others.
     """
-    lines = site_lines(docs, rule, text, site)
-    sketches = lines.groupBy("line_hash").agg(F.hll_sketch_agg("site", F.lit(rule.log_registers)).alias("sketch"))
-    estimates = sketches.select("line_hash", F.hll_sketch_estimate("sketch").alias("sites"))
+    lines = site_lines(docs, rule, key, text, site)
+    sketches = lines.groupBy("line_hash").agg(F.hll_sketch_agg("site", F.lit(rule.log_registers)).alias("sketch"), F.min("key").alias("first"))
+    estimates = sketches.select("line_hash", "first", F.hll_sketch_estimate("sketch").alias("sites"))
     low, high = rule.min_sites * (1 - rule.margin), rule.min_sites * (1 + rule.margin)
-    near = estimates.where(F.col("sites").between(low, high)).select("line_hash")
-    exact = (lines.join(near, "line_hash", "left_semi").distinct().groupBy("line_hash").agg(F.count("*").alias("sites"))
-             .where(F.col("sites") >= rule.min_sites))
+    near = estimates.where(F.col("sites").between(low, high))
+    exact = (lines.select("line_hash", "site").join(near.select("line_hash"), "line_hash", "left_semi").distinct()
+             .groupBy("line_hash").agg(F.count("*").alias("sites")).where(F.col("sites") >= rule.min_sites))
+    exact = near.select("line_hash", "first").join(exact, "line_hash")
     return estimates.where(F.col("sites") > high).unionByName(exact)
 
 
@@ -64,9 +70,9 @@ def remove_spread_lines(docs: DataFrame, key: str = "doc_id", rule: SpreadRule =
     Only the places of removed lines travel between tasks; documents are cut where they
     lie.  `key` names a document; documents with equal keys lose the lines of all of them.
     """
-    spread = spread_lines(docs, rule, text, site).select("line_hash")
+    spread = spread_lines(docs, rule, key, text, site).select("line_hash", "first")
     lines = docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_hash))).alias("line_hash"))
-    found = lines.join(spread, "line_hash", "left_semi").groupBy("_key").agg(F.collect_set("line_hash").alias("_spread"))
+    found = lines.join(spread, "line_hash").where("_key <> first").groupBy("_key").agg(F.collect_set("line_hash").alias("_spread"))
     kept = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_spread", _line_hash(x)))
     affected = F.col("_spread").isNotNull() & F.col(text).isNotNull()
     n = lambda lines: F.size(lines).cast("long")
