@@ -14,8 +14,9 @@ a repeat.  The search uses a suffix array cut down to the suffixes that can matt
    these differ the repeat ends to the left; an occurrence that shares l bytes there with
    another has a maximal repeat of l + r bytes.  All with at least `length` are reported.
 
-Equal texts count as one in these steps: they repeat as a whole.  Occurrences with equal bytes on
-both sides are settled where they lie and only one of them travels.  An anchor with very many
+Equal texts count as one in these steps: they repeat as a whole.  So do occurrences of an anchor with
+equal bytes on both sides as far as a window reaches: the repeat is known, and only one of them
+is compared with the others.  An anchor with very many
 occurrences is compared block by block (`graph.spread_groups`).
 
 Null counts as the empty text.  Matches never cross texts.  Ids must be distinct, non-null longs.
@@ -37,7 +38,8 @@ from .hashing import BYTE, CHUNK, mix, powers
 
 GRAM = 32
 RUN_ROWS = 20_000
-RUN = "run long, id long, place long, before binary, after binary, settled boolean"
+RUN = "run long, id long, place long, before binary, after binary"
+ANCHORS = "id long, places array<long>, hashes array<long>, around array<long>, starts array<long>, ends array<long>"
 
 
 def _sliding(best, x: np.ndarray, width: int) -> np.ndarray:
@@ -50,36 +52,40 @@ def _sliding(best, x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
-def anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's anchors; none if it is shorter than `length`."""
-    places, hashes = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
-    if len(data) >= length:
-        for start in range(0, len(data), CHUNK):  # with margins, so that all windows around a place are seen
-            low = max(0, start - length)
-            part = data[low: start + CHUNK + length]
-            if len(part) < length:
-                continue
-            up, down = powers(2 * CHUNK)
-            total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[part] * up[: len(part)], dtype=np.uint64)])
-            grams = mix((total[GRAM:] - total[:-GRAM]) * down[: len(part) - GRAM + 1])
-            width = length - GRAM + 1
-            least = _sliding(np.minimum, grams, width)
-            edge = np.zeros(width - 1, np.uint64)
-            chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), width) == grams)
-            chosen = chosen[(chosen + low >= start) & (chosen + low < start + CHUNK)]
-            places.append(chosen + low)
-            hashes.append(grams[chosen])
-    return np.concatenate(places), np.concatenate(hashes)
+def anchors(data: np.ndarray, length: int) -> np.ndarray:
+    """A text's anchors, none if it is shorter than `length`, as five rows of numbers.
+
+    They are the place, the hash of the anchor, the hash of all bytes around it that a window with
+    it can reach, and where these start and end.
+    """
+    found = [np.zeros((5, 0), np.int64)]
+    for start in range(0, len(data) if len(data) >= length else 0, CHUNK):
+        low = max(0, start - length)  # margins, so that all windows around a place are seen
+        part = data[low: start + CHUNK + length]
+        if len(part) < length:
+            continue
+        up, down = powers(2 * CHUNK)
+        total = np.concatenate([[np.uint64(0)], np.cumsum(BYTE[part] * up[: len(part)], dtype=np.uint64)])
+        grams = mix((total[GRAM:] - total[:-GRAM]) * down[: len(part) - GRAM + 1])
+        width = length - GRAM + 1
+        least = _sliding(np.minimum, grams, width)
+        edge = np.zeros(width - 1, np.uint64)
+        chosen = np.flatnonzero(_sliding(np.maximum, np.concatenate([edge, least, edge]), width) == grams)
+        chosen = chosen[(chosen + low >= start) & (chosen + low < start + CHUNK)]
+        a, b = np.maximum(chosen - length + GRAM, 0), np.minimum(chosen + length, len(part))
+        around = mix((total[b] - total[a]) * down[a] + ((chosen - a) * length + b - chosen).astype(np.uint64))
+        found.append(np.stack([chosen + low, grams[chosen].view(np.int64), around.view(np.int64), a + low, b + low]))
+    return np.concatenate(found, axis=1)
 
 
 def _find_anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [anchors(np.frombuffer(x.as_py(), np.uint8), length) for x in batch.column("data")]
-            rows = [np.concatenate([[0], np.cumsum([len(p) for p, _ in found])]).astype(np.int32)]
-            lists = [pa.ListArray.from_arrays(pa.array(rows[0]), pa.array(np.concatenate([f[i].view(np.int64) for f in found] or [np.zeros(0, np.int64)])))
-                     for i in (0, 1)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], ["id", "places", "hashes"])
+            ends = pa.array(np.concatenate([[0], np.cumsum([x.shape[1] for x in found])]).astype(np.int32))
+            rows = np.concatenate([np.zeros((5, 0), np.int64), *found], axis=1)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(row)) for row in rows]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *lists], [x.split()[0] for x in ANCHORS.split(", ")])
     return run
 
 
@@ -87,26 +93,14 @@ def _surroundings(length: int):
     """For each anchor, the bytes before it (nearest first) and from it on, as far as a window reaches."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            seen: dict[tuple, list] = {}
-            settled = []
+            rows = []
             for i, data, spots in zip(batch.column("id").to_pylist(), batch.column("data"), batch.column("spots").to_pylist()):
                 data = data.as_py()
-                for spot in spots:
-                    at = spot["place"]
-                    before, after = data[max(0, at - length + GRAM): at][::-1], data[at: at + length]
-                    row = (spot["run"], i, at, before, after, False)
-                    other = seen.setdefault((spot["run"], before, after), row)
-                    if other is not row:
-                        # Equal on both sides: the repeat is known, and only the first one travels on.
-                        span = (len(before) + len(after) >= length) and (at - len(before), at + len(after))
-                        if span:
-                            settled.append((i, *span))
-                            settled.append((other[1], other[2] - len(before), other[2] + len(after)))
-            rows = list(seen.values())
-            rows += [(hash((i, a)), i, a, b"", b"%d" % b, True) for i, a, b in set(settled)]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.bool_())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 6, kinds)],
-                                             ["run", "id", "place", "before", "after", "settled"])
+                rows += [(x["run"], i, x["place"], data[max(0, x["place"] - length + GRAM): x["place"]][::-1],
+                          data[x["place"]: x["place"] + length]) for x in spots]
+            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
+                                             ["run", "id", "place", "before", "after"])
     return run
 
 
@@ -160,24 +154,18 @@ def _compare(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_runs(batches):
             ids, places = table.column("id").to_numpy(), table.column("place").to_numpy()
-            settled = table.column("settled").to_numpy()
-            out = [(int(ids[i]), int(places[i]), int(table.column("after")[i].as_py())) for i in np.flatnonzero(settled)]
-            sizes = np.diff(at)
-            pairs = at[:-1][(sizes == 2)]
+            out, sizes = [], np.diff(at)
+            pairs = at[:-1][sizes == 2]
             for a in range(0, len(pairs), 4096):  # most anchors occur twice: all those at once
                 one = pairs[a: a + 4096]
-                one = one[~settled[one] & ~settled[one + 1]]
-                if len(one):
-                    b, c = ([_matrix(table.column(name).take(pa.array(one + k)).to_pylist(), width) for k in (0, 1)]
-                            for name, width in (("before", length - GRAM), ("after", length)))
-                    left, right = _common(*b), _common(*c)
-                    for i, l, r in zip(one.tolist(), left.tolist(), right.tolist()):
-                        if l + r >= length:
-                            out += [(int(ids[j]), int(places[j]) - l, int(places[j]) + r) for j in (i, i + 1)]
+                b, c = ([_matrix(table.column(name).take(pa.array(one + k)).to_pylist(), width) for k in (0, 1)]
+                        for name, width in (("before", length - GRAM), ("after", length)))
+                left, right = _common(*b), _common(*c)
+                for i, l, r in zip(one.tolist(), left.tolist(), right.tolist()):
+                    if l + r >= length:
+                        out += [(int(ids[j]), int(places[j]) - l, int(places[j]) + r) for j in (i, i + 1)]
             for a, n in zip(at[:-1][sizes > 2].tolist(), sizes[sizes > 2].tolist()):
-                rows = a + np.flatnonzero(~settled[a: a + n])
-                if len(rows) < 2:
-                    continue
+                rows = np.arange(a, a + n)
                 before, after = (_matrix(table.column(name).take(pa.array(rows)).to_pylist(), width)
                                  for name, width in (("before", length - GRAM), ("after", length)))
                 for members, left, r in maximal_repeats(before, after, length):
@@ -204,18 +192,18 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["id", "kept", "n_spans"])
 
 
-def repeated_spans(texts: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
-    """Maximal repeats (id, start, end) among distinct texts (id, data), and the texts concerned."""
-    found = texts.mapInArrow(_find_anchors(length), "id long, places array<long>, hashes array<long>")
-    spots = found.select("id", F.explode(F.arrays_zip("places", "hashes")).alias("x")).select(
-        "id", F.col("x.places").alias("place"), F.col("x.hashes").alias("anchor"), F.lit(1).alias("one"))
-    spots = spots.withColumn("name", F.xxhash64("id", "place"))
-    runs = spread_groups(spots, "anchor", "name", "one", RUN_ROWS)
-    runs = runs.groupBy("id").agg(F.collect_list(F.struct("place", "run")).alias("spots"))
-    concerned = texts.join(runs, "id").checkpoint()
-    around = concerned.mapInArrow(_surroundings(length), RUN)
+def repeated_spans(texts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
+    """Maximal repeats (id, start, end) among those texts (id, data) that `firsts` (id) names."""
+    found = texts.mapInArrow(_find_anchors(length), ANCHORS).join(firsts, "id", "left_semi").checkpoint()
+    spots = found.select("id", F.inline(F.arrays_zip("places", "hashes", "around", "starts", "ends")))
+    classes = spots.groupBy("around").agg(F.min(F.struct("id", "places", "hashes")).alias("x"), F.count("*").alias("n"))
+    known = spots.join(classes.where("n > 1").select("around"), "around", "left_semi").select("id", F.col("starts").alias("start"), F.col("ends").alias("end"))
+    firsts = classes.select("x.id", F.col("x.places").alias("place"), F.col("x.hashes").alias("anchor"), F.lit(1).alias("one"))
+    runs = spread_groups(firsts.withColumn("name", F.xxhash64("id", "place")), "anchor", "name", "one", RUN_ROWS)
+    around = (texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("place", "run")).alias("spots")), "id")
+              .mapInArrow(_surroundings(length), RUN))
     spans = around.repartition("run").sortWithinPartitions("run", "after").mapInArrow(_compare(length), "id long, start long, end long")
-    return spans, concerned.drop("spots")
+    return spans.unionByName(known)
 
 
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -228,10 +216,8 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     names = docs.select("id", F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("digest"))
     firsts = names.where(F.col("n_bytes") >= length).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
     firsts = firsts.checkpoint()
-    distinct = docs.join(firsts.select(F.col("first").alias("id")), "id", "left_semi")
-    spans, concerned = repeated_spans(distinct, length)
-    spans = spans.groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = concerned.join(spans, "id").mapInArrow(_cut, "id long, kept binary, n_spans long")
+    spans = repeated_spans(docs, firsts.select(F.col("first").alias("id")), length).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    cut = docs.join(spans, "id").mapInArrow(_cut, "id long, kept binary, n_spans long")
     copied = F.coalesce(F.col("copies") > 1, F.lit(False))
     return (names.join(firsts, "digest", "left").join(cut, "id", "left")
             .select("id", "n_bytes", "digest", F.when(copied, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
