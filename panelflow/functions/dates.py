@@ -22,7 +22,7 @@ def as_date(value: dt.date | str) -> dt.date:
         return value.date()
     if isinstance(value, dt.date):
         return value
-    return dt.date.fromisoformat(str(value)[:10])
+    return dt.date.fromisoformat(str(value))
 
 
 def as_utc_timestamp(value: dt.datetime | str) -> dt.datetime:

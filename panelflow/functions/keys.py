@@ -75,10 +75,15 @@ def is_data_file(key: Column) -> Column:
     return table_id(key).isNotNull() & ~is_sidecar(key) & ~is_hidden(key)
 
 
-def physical_name(table_id_col: Column) -> Column:
-    """Storage-safe table name: ``$`` becomes ``__`` (``$`` is not allowed in table names)."""
-    return F.replace(table_id_col, F.lit("$"), F.lit("__"))
+def physical_name(table_id_value: str) -> str:
+    """Storage name of a table: letters, digits and ``_`` only, different for every table id.
 
+    ``$`` becomes ``__``, ``_`` becomes ``_u`` and any other character ``_x``, the hex of its
+    UTF-8 bytes and ``_``.
+    """
+    def safe(c: str) -> str:
+        if c.isascii() and c.isalnum():
+            return c
+        return {"$": "__", "_": "_u"}.get(c) or f"_x{c.encode().hex()}_"
 
-def physical_name_py(table_id_value: str) -> str:
-    return table_id_value.replace("$", "__")
+    return "".join(map(safe, table_id_value))

@@ -5,7 +5,7 @@ runs one plan and returns its result lazily where it can.  Jobs that write
 (publishing, staging, reports) work below a fresh folder inside the shared
 folder named by ``spark.checkpoint.dir``.
 
-Run-date parameters that a scheduler would pass default to the day after the
+Run-date parameters that a scheduler would pass default to three days after the
 last delivered day, so a job run by hand checks the whole delivered history.
 """
 
@@ -169,8 +169,7 @@ def threshold_filter(spark, d, threshold=10.0):
 
 
 def duplicate_groups(spark, d):
-    return A.duplicate_groups(T.viewing(spark, d), T.VIEWING.key_columns, ("uniquevisitors", "pageviews"),
-                              narrow=("udate",))
+    return A.duplicate_groups(T.viewing(spark, d), T.VIEWING.key_columns, ("uniquevisitors", "pageviews"))
 
 
 def distinct_values(spark, d):

@@ -38,58 +38,22 @@ def daily_total(df: DataFrame, date_col: str, measure: str, out_col: str = "visi
     return df.groupBy(date_col).agg(null_safe_sum(measure).alias(out_col))
 
 
-def key_hash(keys: Sequence[str]) -> list[Column]:
-    """Two independent hashes of a key, 96 bits together, as columns ``_h1``, ``_h2``."""
-    cols = [F.col(k) for k in keys]
-    return [F.xxhash64(*cols).alias("_h1"), F.hash(*cols).alias("_h2")]
-
-
-def duplicate_candidates(df: DataFrame, keys: Sequence[str], narrow: Sequence[str] = (),
-                         carry: Sequence[str] = ()) -> DataFrame:
-    """Rows whose key hash occurs more than once, with ``keys`` and ``carry`` columns.
-
-    A cheap first pass: the shuffle carries the ``narrow`` key columns (such as
-    the date) and two hash numbers per distinct key instead of the key strings,
-    which can be thousands of bytes long.  Hash collisions can only add
-    candidates; callers confirm on the real columns.
-    """
-    extra = [c for c in carry if c not in keys]
-    hashed = df.select(*keys, *extra, *key_hash(keys))
-    on = list(narrow) + ["_h1", "_h2"]
-    groups = (
-        hashed.groupBy(*on)
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .filter(F.col("_n") > 1)
-        .drop("_n")
-    )
-    # Semi join: adaptive execution broadcasts the candidate groups when they
-    # turn out small at run time, else it falls back to a shuffle join.
-    return hashed.join(groups, on=on, how="left_semi").drop("_h1", "_h2")
-
-
-def duplicate_groups(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = (),
-                     narrow: Sequence[str] = ()) -> DataFrame:
+def duplicate_groups(df: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
     """Every exact key combination held by more than one row, with its multiplicity ``n``.
 
     NULL equals NULL within a column.  With ``measures``, also counts the
     distinct measure tuples among the group's rows (NULLs counted as values).
     """
-    cand = duplicate_candidates(df, keys, narrow=narrow, carry=measures)
-    aggs = [F.count(F.lit(1)).alias("n")]
-    if measures:
-        aggs.append(F.count_distinct(F.struct(*[F.col(m) for m in measures])).alias("n_distinct_measures"))
-    return cand.groupBy(*keys).agg(*aggs).filter(F.col("n") > 1)
+    if not measures:
+        return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    tuples = df.groupBy(*keys, *measures).agg(F.count(F.lit(1)).alias("_n"))
+    return (tuples.groupBy(*keys).agg(F.sum("_n").alias("n"), F.count(F.lit(1)).alias("n_distinct_measures"))
+            .filter(F.col("n") > 1))
 
 
 def duplicate_days(df: DataFrame, keys: Sequence[str], date_col: str) -> DataFrame:
-    """Distinct days of the key groups that hold more than one row."""
-    cand = duplicate_candidates(df, keys, narrow=[date_col])
-    return (
-        cand.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-        .filter(F.col("n") > 1)
-        .select(date_col)
-        .distinct()
-    )
+    """Distinct days of the key groups that hold more than one row, the NULL day included."""
+    return duplicate_groups(df, keys).select(date_col).distinct()
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -125,7 +125,7 @@ def multi_target_write(spark: SparkSession, df: DataFrame, name: str, targets: S
             TableStore(spark, target).replace(snapshot, name)
             rows.append((target, "written", n_rows, None))
         except Exception as exc:  # reported per target, the others go on
-            rows.append((target, "failed", None, f"{type(exc).__name__}: {exc}"[:2000]))
+            rows.append((target, "failed", None, f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(rows, "target string, status string, rows bigint, error string")
 
 

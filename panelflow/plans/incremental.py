@@ -34,6 +34,7 @@ class DayPartitionedTable:
         return df.select(*self.columns).hint("rebalance", self.day_col)
 
     def write_all(self, df: DataFrame) -> None:
+        self.schema = df.select(*self.columns).schema
         self._by_day(df).write.mode("overwrite").partitionBy(self.day_col).parquet(self.path)
 
     def rewrite_days(self, df: DataFrame) -> None:
@@ -42,7 +43,7 @@ class DayPartitionedTable:
          .partitionBy(self.day_col).parquet(self.path))
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.columns)
 
     def read_days(self, days: DataFrame) -> DataFrame:
         return self.read().join(broadcast_if_small(days), self.day_col, "left_semi")

@@ -78,10 +78,11 @@ def checked_lines(lines: DataFrame, catalog: DataFrame | None, tiers: Sequence[s
     schemas = F.broadcast(schemas) if schemas is not None else broadcast_if_small(schema_map(catalog))
     j = table_lines(lines, tiers).join(schemas, ["tier", "table_id"], "inner")
     fields = split_fields(F.col("line"))
-    with_fields = j.select("tier", "table_id", "object_key", "line_no", "line", "names", "kinds", "max_lens",
+    stored = [c for c in ("table",) if c in schemas.columns]
+    with_fields = j.select("tier", "table_id", *stored, "object_key", "line_no", "line", "names", "kinds", "max_lens",
                            fields.alias("fields"))
     problem = line_problem(F.col("fields"), F.col("names"), F.col("kinds"), F.col("max_lens"), max_columns)
-    return with_fields.select("tier", "table_id", "object_key", "line_no", "line", "names", "fields",
+    return with_fields.select("tier", "table_id", *stored, "object_key", "line_no", "line", "names", "fields",
                               problem.alias("problem"))
 
 
@@ -104,17 +105,14 @@ def bad_line_summary(quarantine: DataFrame) -> DataFrame:
         F.min("object_key").alias("first_key"))
 
 
-def typed_columns(columns: Sequence[tuple[str, str]], fields: str = "fields", names: str = "names",
-                  good: Column | None = None):
-    """Typed value of each named column, looked up by name in each line's own schema
-    (NULL where the line's schema lacks the column, or where ``good`` is false)."""
+def typed_columns(columns: Sequence[tuple[str, str]], fields: str = "fields", names: str = "names"):
+    """Typed value of each named column, looked up by name in each line's own schema (NULL where
+    the schema lacks the column or the field doesn't parse; readers take good lines only)."""
     out = []
     for name, sql_type in columns:
         ct = ColumnType(sql_type)
         pos = F.array_position(F.col(names), F.lit(name)).cast("int") - 1
         value = typed_field(F.get(F.col(fields), pos), ct.kind).cast(ct.spark_type)
-        if good is not None:
-            value = F.when(good, value)
         out.append(value.alias(storage_column(name)))
     return out
 
@@ -184,7 +182,7 @@ class Staging:
 
     def _part(self, tier: str, table_id: str, good: bool) -> str:
         status = "good" if good else "bad"
-        return f"{self.data_path}/tier={tier}/table={K.physical_name_py(table_id)}/line_status={status}"
+        return f"{self.data_path}/tier={tier}/table={K.physical_name(table_id)}/line_status={status}"
 
     # -- load -----------------------------------------------------------
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
@@ -195,14 +193,14 @@ class Staging:
         # The schema map comes from the catalog rows already on the driver: its
         # size (one row per table) is known exactly, so it is broadcast as is.
         schemas = self.spark.createDataFrame(
-            [(tier, tid, [n for n, _ in cols], [ColumnType(t).kind for _, t in cols],
+            [(tier, tid, K.physical_name(tid), [n for n, _ in cols], [ColumnType(t).kind for _, t in cols],
               [ColumnType(t).max_len for _, t in cols]) for (tier, tid), cols in sorted(columns.items())],
-            "tier string, table_id string, names array<string>, kinds array<string>, max_lens array<int>")
+            "tier string, table_id string, table string, names array<string>, kinds array<string>, max_lens array<int>")
         checked = checked_lines(lines, None, max_columns=widest, schemas=schemas)
         ok = F.col("problem").isNull()
         out = checked.select(
-            "tier", K.physical_name(F.col("table_id")).alias("table"), "table_id", "object_key", "line_no",
-            *typed_columns(superset, good=ok), F.col("problem.reason").alias("reason"),
+            "tier", "table", "table_id", "object_key", "line_no",
+            *typed_columns(superset), F.col("problem.reason").alias("reason"),
             F.col("problem.column_name").alias("column_name"), F.when(~ok, F.col("line")).alias("line"),
             F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
         # No shuffle before the write: every landed file belongs to one table,
@@ -266,6 +264,11 @@ class Staging:
         """Whether any of this run's staging data is still present."""
         return self._fs.exists(self.catalog_path) or self._fs.exists(self.data_path)
 
+    def drop_tables(self) -> None:
+        """Remove the staged tables of this run and keep its quarantine and catalog for inquiries."""
+        for tier, table_id in self.all_columns():
+            self._fs.delete_own(self._part(tier, table_id, True))
+
     def drop(self) -> None:
         """Remove this run's staging data (created by this run)."""
         self._fs.delete_own(self.data_path)

@@ -39,6 +39,8 @@ from .ingest import Staging
 
 STATUS_SCHEMA = "stage string, tier string, table_id string, status string, error string"
 PUBLISH_SCHEMA = "table_id string, status string, rows bigint, error string"
+TARGET_SCHEMA = "table_id string, target string, status string, rows bigint, error string"
+PROBLEM_SCHEMA = "step string, table_id string, error string"
 INGEST_SCHEMA = "tier string, table_id string, status string, rows_loaded bigint, bad_lines bigint, error string"
 
 
@@ -108,6 +110,8 @@ class DailyRefresh:
         self.catalog: DataFrame | None = None
         self.ingest_rows: list[tuple] = []
         self.publish_rows: list[tuple] = []
+        self.target_rows: list[tuple] = []
+        self.problem_rows: list[tuple] = []
         self.report: DataFrame | None = None
         self.log_rows: dict[str, list[tuple]] = {}
 
@@ -183,17 +187,27 @@ class DailyRefresh:
             union = tier_union(batch, upload)
         except SchemaMismatch as exc:
             return (table_id, "failed", None, f"SchemaMismatch: {exc}")
-        name = K.physical_name_py(table_id)
-        try:
-            first = self.wh.published(self.wh.roots[0])
-            path = first.replace(union, name)
-            written = self.spark.read.parquet(path)
-            for root in self.wh.roots[1:]:
-                self.wh.published(root).replace(written, name)
-            n = written.count()
-            return (table_id, "published", n, None)
-        except Exception as exc:  # the previous complete version stays visible
-            return (table_id, "failed", None, f"{type(exc).__name__}: {str(exc)[:1000]}")
+        loaded = sum(n for _, i, status, n, *_ in self.ingest_rows if i == table_id and status == "loaded")
+        staged = union.count()
+        if staged != loaded:
+            return (table_id, "failed", None, f"{staged} rows are staged, {loaded} were loaded")
+        errors = self._write_targets(union, table_id, K.physical_name(table_id), staged)
+        return (table_id, "failed", None, "; ".join(errors)) if errors else (table_id, "published", staged, None)
+
+    def _write_targets(self, df: DataFrame, table_id: str, name: str, rows: int | None) -> list[str]:
+        """Replace a table in each target on its own; a failed target keeps its earlier version."""
+        errors = []
+        for root in self.wh.roots:
+            try:
+                self.wh.published(root).replace(df, name)
+                self.target_rows.append((table_id, root, "published", rows, None))
+            except Exception as exc:
+                errors.append(f"{root}: {type(exc).__name__}: {exc}")
+                self.target_rows.append((table_id, root, "failed", None, errors[-1]))
+        return errors
+
+    def _problem(self, step: str, table_id: str, exc: Exception) -> None:
+        self.problem_rows.append((step, table_id, f"{type(exc).__name__}: {exc}"))
 
     def consolidate(self) -> DataFrame:
         loaded = {(t, i) for t, i, st, *_ in self.ingest_rows if st == "loaded"}
@@ -207,20 +221,21 @@ class DailyRefresh:
         self.publish_rows = rows
         for table_id, status, _, err in rows:
             self.status_rows.append(("publish", None, table_id, status, err))
-        self.staging.drop()
+        self.staging.drop_tables()
         self._step_done("consolidate")
         return _rows_df(self.spark, rows, PUBLISH_SCHEMA)
 
     # -- cleanse --------------------------------------------------------
     def cleanse(self) -> None:
-        name = K.physical_name_py(self.cfg.cleanse_table)
+        name = K.physical_name(self.cfg.cleanse_table)
         if not any(r[0] == self.cfg.cleanse_table and r[1] == "published" for r in self.publish_rows):
             self._step_done("cleanse")
             return
-        clean = C.checkout_cleanse(self.wh.published().read(name))
-        path = self.wh.published().replace(clean, name + "_clean")
-        for root in self.wh.roots[1:]:
-            self.wh.published(root).replace(self.spark.read.parquet(path), name + "_clean")
+        try:
+            clean = C.checkout_cleanse(self.wh.published().read(name))
+            self._write_targets(clean, self.cfg.cleanse_table + " (cleansed)", name + "_clean", None)
+        except Exception as exc:  # such as a table without the checkout columns
+            self._problem("cleanse", self.cfg.cleanse_table, exc)
         self._step_done("cleanse")
 
     # -- checks ---------------------------------------------------------
@@ -231,22 +246,23 @@ class DailyRefresh:
         rd = run_dates(cfg.execution_date, cfg.lag_days, cfg.lookback_days)
         findings, checks = None, []
         for i, table_id in enumerate(watched):
-            df = self.wh.published().read(K.physical_name_py(table_id))
-            tcol = time_column(df.columns)
-            parts = [
-                Q.missing_dates(self.spark, df, cfg.start, rd.cutoff, tcol).select(
-                    F.lit(Q.MISSING).alias("check"), "day"),
-                Q.duplicate_dates(df, key_columns(df.columns), tcol).select(
-                    F.lit(Q.DUPLICATE).alias("check"), F.col(tcol).alias("day")),
-            ]
-            checks += [(Q.MISSING, table_id), (Q.DUPLICATE, table_id)]
+            df = self.wh.published().read(K.physical_name(table_id))
+            planned = {
+                Q.MISSING: lambda df, t: Q.missing_dates(self.spark, df, cfg.start, rd.cutoff, t).select("day"),
+                Q.DUPLICATE: lambda df, t: Q.duplicate_dates(df, key_columns(df.columns), t).select(F.col(t).alias("day")),
+            }
             if i == 0 and watched[0] == (cfg.watch[0] if cfg.watch else None):
-                parts.append(Q.daily_variation(df, rd.from_date, cfg.threshold, tcol, "uniquevisitors").select(
-                    F.lit(Q.VARIATION).alias("check"), F.col(tcol).alias("day")))
-                checks.append((Q.VARIATION, table_id))
-            for p in parts:
-                p = p.withColumn("table_name", F.lit(table_id))
-                findings = p if findings is None else findings.unionByName(p)
+                planned[Q.VARIATION] = lambda df, t: Q.daily_variation(
+                    df, rd.from_date, cfg.threshold, t, "uniquevisitors").select(F.col(t).alias("day"))
+            for check, plan in planned.items():
+                try:
+                    found = plan(df, time_column(df.columns)).select(
+                        F.lit(check).alias("check"), "day", F.lit(table_id).alias("table_name"))
+                except Exception as exc:  # such as a table without the measure; the other checks go on
+                    self._problem(check, table_id, exc)
+                    continue
+                checks.append((check, table_id))
+                findings = found if findings is None else findings.unionByName(found)
         check_df = _rows_df(self.spark, checks, "check string, table_name string")
         if findings is None:
             findings = _rows_df(self.spark, [], "check string, day date, table_name string")
@@ -279,7 +295,10 @@ class DailyRefresh:
                 for tier, rows in sorted(self.log_rows.items()):
                     append_load_log(self.spark, self.wh.main, tier, _rows_df(self.spark, rows, LOAD_LOG_SCHEMA))
                 self.log_rows = {}
-        self.wh.reports().replace(self.status_table(), "run_status")
+            reports = self.wh.reports()
+            reports.replace(self.status_table(), "run_status")
+            reports.replace(_rows_df(self.spark, self.target_rows, TARGET_SCHEMA), "targets")
+            reports.replace(_rows_df(self.spark, self.problem_rows, PROBLEM_SCHEMA), "problems")
         return report
 
 

@@ -31,10 +31,16 @@ OBJECTS_SCHEMA = "object_key string, size_bytes bigint, landed_at timestamp"
 LINES_SCHEMA = "object_key string, line_no int, line string"
 
 
+def store_uri(root: str) -> str:
+    """The address that ``pyarrow`` knows a store by: ``s3a`` and ``s3n`` are Hadoop's names for ``s3``."""
+    scheme, mark, rest = root.partition("://")
+    return f"{'s3' if scheme in ('s3a', 's3n') else scheme}://{rest}" if mark else f"file://{root}"
+
+
 def _fs(root: str):
     from pyarrow import fs as pafs
 
-    filesystem, base = pafs.FileSystem.from_uri(root if "://" in root else "file://" + root)
+    filesystem, base = pafs.FileSystem.from_uri(store_uri(root))
     return filesystem, base.rstrip("/")
 
 

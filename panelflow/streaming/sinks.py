@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..workspace import FileSystem
@@ -22,16 +22,23 @@ class BatchUpsertSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+    def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
 
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.write(batch, batch_id)
+
+    def read_all(self, spark: SparkSession, schema: str) -> DataFrame:
+        """Every row written so far, with its batch id."""
+        schema += ", batch_id bigint"
+        return spark.read.schema(schema).parquet(self.path) if FileSystem(spark).exists(self.path) else spark.createDataFrame([], schema)
+
     def read_latest(self, spark: SparkSession, keys: Sequence[str], schema: str) -> DataFrame:
         """Current value of every key: its row from the latest batch that updated it."""
-        if not FileSystem(spark).exists(self.path):
-            return spark.createDataFrame([], schema)
-        df = spark.read.parquet(self.path)
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn", "batch_id")
+        rows = self.read_all(spark, schema)
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+        return latest.select(*keys, "_latest.*")
 
 
 class BatchAppendSink:

@@ -1,85 +1,65 @@
 """Per-day visitor totals that close each day after the run lag.
 
-A day closes at midnight UTC of ``udate + lag_days + 1``.  Rows delivered
-before that count towards the day; rows delivered at or after it arrive after
-the day has closed and are dropped, but counted.
-
-The stream carries an event-time watermark on ``delivered_at``.  A stateful
-operator keyed by day (``applyInPandasWithState``) keeps the open day's
-running figures, emits each batch's increments, and uses an event-time timer
-at the closing time to emit a final ``closed`` record and free the day's
-state.  Rows for a day that has already closed only add to ``dropped_rows``.
-The sink sums the increments, so the final totals do not depend on how the
-stream was cut into micro-batches or on restarts.
+A day closes at midnight UTC of ``udate + lag_days + 1``.  Rows delivered before that count
+towards the day; rows delivered at or after it come too late and are only counted.
+
+Whether a row is on time depends on the row alone, so the totals are plain streaming sums and
+rows may arrive in any order.  The state is one small record per day, bounded by the
+calendar.  :class:`ClosingSink` keeps the current figures of every day and writes each
+day's total once more, as its closing record, when a delivery later than its closing
+time has been seen.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import SECONDS_PER_DAY
-from .sinks import BatchAppendSink
-
-OUTPUT_SCHEMA = ("udate date, visitors bigint, valued_rows bigint, on_time_rows bigint, dropped_rows bigint, "
-                 "closed boolean")
-STATE_SCHEMA = "close_ms long, on_time_rows long"
-
-
-def _day_state(key, batches, state: GroupState):
-    (udate,) = key
-    if state.hasTimedOut:
-        (_, rows) = state.get
-        state.remove()
-        yield pd.DataFrame({"udate": [udate], "visitors": [0], "valued_rows": [0], "on_time_rows": [0],
-                            "dropped_rows": [0], "closed": [True]})
-        return
-    visitors = valued = on_rows = dropped = 0
-    close_ms = None
-    for pdf in batches:
-        on = pdf["on_time"].astype(bool)
-        uv = pdf.loc[on, "uniquevisitors"]
-        visitors += int(uv.fillna(0).astype("int64").sum())
-        valued += int(uv.notna().sum())
-        on_rows += int(on.sum())
-        dropped += int((~on).sum())
-        close_ms = int(pdf["close_ms"].iloc[0])
-    prev_rows = state.get[1] if state.exists else 0
-    watermark = state.getCurrentWatermarkMs()
-    if close_ms is not None and close_ms > watermark:
-        state.update((close_ms, prev_rows + on_rows))
-        state.setTimeoutTimestamp(close_ms)
-    elif state.exists:
-        state.remove()
-    yield pd.DataFrame({"udate": [udate], "visitors": [visitors], "valued_rows": [valued],
-                        "on_time_rows": [on_rows], "dropped_rows": [dropped], "closed": [False]})
+from .sinks import BatchUpsertSink
+
+FIGURES_SCHEMA = "udate date, visitors bigint, on_time_rows bigint, dropped_rows bigint, closes bigint, newest bigint"
+CLOSED_SCHEMA = "udate date, visitors bigint"
+
+
+class ClosingSink(BatchUpsertSink):
+    """Current figures below ``figures/``, closing records below ``closed/``; a replayed batch replaces its own."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path.rstrip('/')}/figures")
+        self.closed = BatchUpsertSink(f"{path.rstrip('/')}/closed")
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        super().__call__(batch, batch_id)
+        spark = batch.sparkSession
+        figures = self.read_latest(spark, ["udate"], FIGURES_SCHEMA)
+        newest = figures.agg(F.max("newest")).first()[0]
+        ready = figures.filter((F.col("on_time_rows") > 0) & (F.col("closes") <= F.lit(newest)))
+        earlier = self.closed.read_all(spark, CLOSED_SCHEMA).filter(F.col("batch_id") < batch_id).select("udate")
+        self.closed.write(ready.join(earlier, "udate", "left_anti").select("udate", "visitors"), batch_id)
 
 
 def start_closing_totals(stream: DataFrame, out_path: str, checkpoint: str, lag_days: int = 3,
                          available_now: bool = True) -> StreamingQuery:
-    close_s = (F.unix_date("udate").cast("long") + (lag_days + 1)) * SECONDS_PER_DAY
-    rows = stream.select(
-        "udate", "uniquevisitors", "delivered_at",
-        (close_s * 1000).alias("close_ms"),
-        (F.unix_micros("delivered_at") < close_s * 1_000_000).alias("on_time"),
-    ).withWatermark("delivered_at", "0 seconds")
-    out = rows.groupBy("udate").applyInPandasWithState(
-        _day_state, OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
-    w = out.writeStream.outputMode("append").foreachBatch(BatchAppendSink(out_path)).option(
-        "checkpointLocation", checkpoint)
+    closes = (F.unix_date("udate").cast("long") + (lag_days + 1)) * SECONDS_PER_DAY * 1_000_000
+    delivered = F.unix_micros("delivered_at")
+    on_time = delivered < closes
+    figures = stream.groupBy("udate").agg(
+        F.sum(F.when(on_time, F.col("uniquevisitors").cast("bigint"))).alias("visitors"),
+        F.count_if(on_time).alias("on_time_rows"), F.count_if(~on_time).alias("dropped_rows"),
+        F.max(closes).alias("closes"), F.max(delivered).alias("newest"))
+    w = figures.writeStream.outputMode("update").foreachBatch(ClosingSink(out_path)).option("checkpointLocation", checkpoint)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
 
 def closing_totals(spark: SparkSession, out_path: str) -> DataFrame:
-    """Final figures: one row per day with at least one on-time row."""
-    parts = BatchAppendSink(out_path).read(spark, OUTPUT_SCHEMA)
-    g = parts.groupBy("udate").agg(
-        F.sum("visitors").alias("visitors"), F.sum("valued_rows").alias("valued"),
-        F.sum("on_time_rows").alias("on_rows"), F.sum("dropped_rows").alias("dropped_rows"))
-    return g.filter(F.col("on_rows") > 0).select(
-        "udate", F.when(F.col("valued") > 0, F.col("visitors")).cast("bigint").alias("visitors"),
-        F.col("dropped_rows").cast("bigint").alias("dropped_rows"))
+    """Figures so far: one row per day with at least one on-time row."""
+    figures = ClosingSink(out_path).read_latest(spark, ["udate"], FIGURES_SCHEMA)
+    return figures.filter(F.col("on_time_rows") > 0).select("udate", "visitors", "dropped_rows")
+
+
+def closed_days(spark: SparkSession, out_path: str) -> DataFrame:
+    """The closing record of every closed day, with its total at that moment."""
+    return ClosingSink(out_path).closed.read_all(spark, CLOSED_SCHEMA).select("udate", "visitors")

@@ -34,7 +34,7 @@ def test_duplicates_ignore_measures_and_match_null(spark):
     days = sorted(r[0] for r in Q.duplicate_dates(df, keys, "udate").collect())
     assert days == [D(2024, 1, 1), D(2024, 1, 2)]
     g = {(r["udate"], r["n"], r["n_distinct_measures"]) for r in
-         duplicate_groups(df, keys, ("uniquevisitors", "pageviews"), narrow=("udate",)).collect()}
+         duplicate_groups(df, keys, ("uniquevisitors", "pageviews")).collect()}
     assert g == {(D(2024, 1, 1), 2, 2), (D(2024, 1, 2), 2, 1)}
 
 
