@@ -5,6 +5,10 @@ columns of `docs` for the documents that it keeps, the last one adds the token i
 applies them to the table `documents` in a folder; each result is written to the shared folder
 of the session (`spark.checkpoint.dir`) and read again, so a lost executor costs one stage's
 work at most.
+
+Null and empty texts pass as texts without words: the mix, which counts words, takes none of them.
+Rows with the same id, and those without one, stay or go together.  Further columns of any name
+pass through.
 """
 
 from __future__ import annotations
@@ -18,23 +22,33 @@ from panelflow.workspace import new_work_dir
 LEAST_QUALITY = 0.5
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of `docs` is called so."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name = f"_{name}"
+    return name
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the compression classifier, trained on the table `labels`, finds good."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
-    return quality.with_quality(docs, model, to="_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = _unused(docs, "score")
+    return quality.with_quality(docs, model, to=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_spread_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without boilerplate lines; those that consisted of nothing else go."""
-    cut = boilerplate.remove_spread_lines(docs)
-    return cut.where("lines_removed = 0 or length(trim(text)) > 0").withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    n = _unused(docs, "lines_removed")
+    cut = boilerplate.remove_spread_lines(docs, count=n)
+    return cut.where((F.col(n) == 0) | (F.length(F.trim("text")) > 0)).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id."""
-    kept = near_duplicates.near_duplicates(docs).where("id = component").select(F.col("id").alias("doc_id"))
-    return docs.join(kept, "doc_id", "left_semi")
+    copies = near_duplicates.near_duplicates(docs).where("id <> component").select(F.col("id").alias("doc_id"))
+    return docs.join(copies, "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -42,9 +56,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A source's last copy, which the mix takes in part, stays if half of its words are taken.
     """
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).dropDuplicates(["doc_id"])
     copies = mixing.training_order(mixing.mix(sizes)).where(F.col("words") * 2 >= F.col("size"))
-    return docs.join(copies.select("doc_id", "position", "copy"), "doc_id").orderBy("position", "doc_id", "copy").select(docs.columns)
+    key, position, copy = (_unused(docs, x) for x in ("key", "position", "copy"))
+    copies = copies.select(F.col("doc_id").alias(key), F.col("position").alias(position), F.col("copy").alias(copy))
+    return docs.join(copies, F.col("doc_id").eqNullSafe(F.col(key))).orderBy(position, "doc_id", copy).select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -64,19 +64,19 @@ def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), key: str = "d
 
 
 def remove_spread_lines(docs: DataFrame, key: str = "doc_id", rule: SpreadRule = SpreadRule(), text: str = "text",
-                        site: str = "source") -> DataFrame:
-    """`docs` without its boilerplate lines, and with `lines_removed`, their number.
+                        site: str = "source", count: str = "lines_removed") -> DataFrame:
+    """`docs` without its boilerplate lines, and with column `count`, the number of lines removed.
 
-    Only the places of removed lines travel between tasks; documents are cut where they
-    lie.  `key` names a document; documents with equal keys lose the lines of all of them.
+    Documents are cut by the hashes of their boilerplate lines, which are joined to them.  `key` names a
+    document; rows with equal keys lose the lines of all of them, those without a key none.
     """
     spread = spread_lines(docs, rule, key, text, site).select("line_hash", "first")
-    lines = docs.select(F.col(key).alias("_key"), F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_hash))).alias("line_hash"))
-    found = lines.join(spread, "line_hash").where("_key <> first").groupBy("_key").agg(F.collect_set("line_hash").alias("_spread"))
-    kept = F.filter(F.split(F.col(text), "\n"), lambda x: ~F.array_contains("_spread", _line_hash(x)))
-    affected = F.col("_spread").isNotNull() & F.col(text).isNotNull()
-    n = lambda lines: F.size(lines).cast("long")
-    return (docs.join(found, F.col(key) == F.col("_key"), "left")
-            .withColumn("lines_removed", F.when(affected, n(F.split(F.col(text), "\n")) - n(kept)).otherwise(F.lit(0)))
-            .withColumn(text, F.when(affected, F.array_join(kept, "\n")).otherwise(F.col(text)))
-            .drop("_key", "_spread"))
+    lines = docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_hash))).alias("line_hash"))
+    found = lines.join(spread, "line_hash").where("key <> first").groupBy("key").agg(F.collect_set("line_hash").alias("hashes"))
+    found = found.select(F.struct("key", "hashes").alias("__spread"))  # one column, whatever `docs` has
+    hashes, parts = F.col("__spread.hashes"), F.split(F.col(text), "\n")
+    kept = F.filter(parts, lambda x: ~F.array_contains(hashes, _line_hash(x)))
+    affected = hashes.isNotNull() & F.col(text).isNotNull()
+    removed = F.when(affected, F.size(parts) - F.size(kept)).otherwise(0).cast("long")
+    joined = docs.join(found, F.col(key) == F.col("__spread.key"), "left")
+    return joined.withColumns({count: removed, text: F.when(affected, F.array_join(kept, "\n")).otherwise(F.col(text))}).drop("__spread")

@@ -90,8 +90,8 @@ def mix(docs: DataFrame, max_repeats: int = 3) -> DataFrame:
 
 
 def training_order(mixed: DataFrame) -> DataFrame:
-    """One row (doc_id, copy, position, words) per copy that the mix takes, sorted by position."""
+    """One row (doc_id, size, copy, position, words) per copy that the mix takes, sorted by position."""
     copies = mixed.select("doc_id", "size", "taken", F.posexplode("positions").alias("copy", "position"))
-    return copies.select("doc_id", "copy", "position", F.least("size", F.col("taken") - F.col("copy") * F.col("size")).alias("words")
+    return copies.select("doc_id", "size", "copy", "position", F.least("size", F.col("taken") - F.col("copy") * F.col("size")).alias("words")
                          ).orderBy("position", "doc_id", "copy")
 
