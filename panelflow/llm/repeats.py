@@ -38,6 +38,7 @@ from .hashing import BYTE, CHUNK, mix, powers
 
 GRAM = 32
 RUN_ROWS = 20_000
+ROWS_OUT = 5_000  # surroundings take up to 800 bytes each
 RUN = "run long, id long, place long, before binary, after binary"
 ANCHORS = "id long, places array<long>, hashes array<long>, around array<long>, starts array<long>, ends array<long>"
 
@@ -91,16 +92,24 @@ def _find_anchors(length: int):
 
 def _surroundings(length: int):
     """For each anchor, the bytes before it (nearest first) and from it on, as far as a window reaches."""
+    names, kinds = zip(*(x.split() for x in RUN.split(", ")))
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        types = {"long": pa.int64(), "binary": pa.binary()}
+        return pa.RecordBatch.from_arrays([pa.array(c, types[k]) for c, k in zip(zip(*rows) if rows else [[]] * len(kinds), kinds)], list(names))
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
         for batch in batches:
-            rows = []
-            for i, data, spots in zip(batch.column("id").to_pylist(), batch.column("data"), batch.column("spots").to_pylist()):
-                data = data.as_py()
-                rows += [(x["run"], i, x["place"], data[max(0, x["place"] - length + GRAM): x["place"]][::-1],
-                          data[x["place"]: x["place"] + length]) for x in spots]
-            kinds = (pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)],
-                                             ["run", "id", "place", "before", "after"])
+            for i, data, spots in zip(batch.column("id"), batch.column("data"), batch.column("spots")):
+                i, data = i.as_py(), data.as_py()
+                for spot in spots.as_py():
+                    at = spot["place"]
+                    rows.append((spot["run"], i, at, data[max(0, at - length + GRAM): at][::-1], data[at: at + length]))
+                    if len(rows) == ROWS_OUT:
+                        yield packed(rows)
+                        rows = []
+        yield packed(rows)
     return run
 
 
