@@ -71,10 +71,11 @@ def propagate(docs: DataFrame, links: DataFrame, shards: int, rounds: int = 5) -
 
 def even_out(labels: DataFrame, shards: int, passes: int = 3) -> DataFrame:
     """Move documents from shards above the even share to those below it."""
-    hubs = labels.where("hub is not null").groupBy("hub").agg(F.sum("size").alias("hub_size"))
+    linked = labels.where("hub is not null")
+    hubs = linked.groupBy("hub").agg(F.sum("size").alias("hub_size"))
     share = sum(_sizes(labels, shards)) / shards
-    turn = F.when(F.col("hub").isNull(), 0).when(F.col("hub_size") > share, 1).otherwise(2)
-    labels = labels.join(hubs, "hub", "left").withColumn("turn", turn).drop("hub_size").checkpoint()
+    linked = linked.join(hubs, "hub").withColumn("turn", F.when(F.col("hub_size") > share, 1).otherwise(2)).drop("hub_size")
+    labels = linked.unionByName(labels.where("hub is null").withColumn("turn", F.lit(0))).checkpoint()
     for _ in range(passes):
         sizes = _sizes(labels, shards)
         over, under = [max(0.0, s - share) for s in sizes], [max(0.0, share - s) for s in sizes]
