@@ -37,7 +37,7 @@ from .graph import spread_groups, whole_runs
 from .hashing import BYTE, CHUNK, mix, powers
 
 GRAM = 32
-RUN_ROWS = 20_000
+RUN_ROWS = 8_000
 ROWS_OUT = 5_000  # surroundings take up to 800 bytes each
 RUN = "run long, id long, place long, before binary, after binary"
 ANCHORS = "id long, places array<long>, hashes array<long>, around array<long>, starts array<long>, ends array<long>"
@@ -159,7 +159,7 @@ def maximal_repeats(before: np.ndarray, after: np.ndarray, length: int) -> Itera
 
 
 def _compare(length: int):
-    """Spans (id, start, end) of all maximal repeats among the occurrences of each run."""
+    """The span (id, start, end) that the maximal repeats of each occurrence cover, run by run."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, at in whole_runs(batches):
             ids, places = table.column("id").to_numpy(), table.column("place").to_numpy()
@@ -177,10 +177,13 @@ def _compare(length: int):
                 rows = np.arange(a, a + n)
                 before, after = (_matrix(table.column(name).take(pa.array(rows)).to_pylist(), width)
                                  for name, width in (("before", length - GRAM), ("after", length)))
-                for members, left, r in maximal_repeats(before, after, length):
-                    where = places[rows[members]]
-                    out += zip(ids[rows[members]].tolist(), (where - left).tolist(), (where + r).tolist())
-            out = list(set(out))
+                # All repeats of an occurrence hold its anchor, so together they are one span.
+                left, right = np.full(n, -1), np.zeros(n, np.int64)
+                for members, l, r in maximal_repeats(before, after, length):
+                    left[members], right[members] = np.maximum(left[members], l), np.maximum(right[members], r)
+                hit = np.flatnonzero(left >= 0)
+                where = places[rows[hit]]
+                out += zip(ids[rows[hit]].tolist(), (where - left[hit]).tolist(), (where + right[hit]).tolist())
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*out) if out else [[]] * 3)], ["id", "start", "end"])
     return run
 
