@@ -16,8 +16,8 @@ Loading is done for all tables at once, not one table per job:
    input split writes into one or two partitions, and a large (hot) table is
    written by as many tasks as it has splits;
 4. per-table line counts, read back from the written data, decide which
-   tables load: a table with more bad lines than allowed loads nothing, and
-   the good part this run wrote for it is removed.
+   tables load: a table with more bad lines than allowed loads nothing, so
+   the good part this run wrote for it gives way to an empty table.
 
 A staging table's columns are stored under names derived from the column
 name's bytes, so columns that differ only in letter case never collide; the
@@ -26,7 +26,8 @@ reader restores the table's own names, order and types from the catalog.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -143,6 +144,8 @@ def load_typed(lines: DataFrame, columns: Sequence[tuple[str, str]], max_bad_lin
 class Staging:
     """The staging namespaces of one run: a schema catalog and one partitioned dataset.
 
+    Creating writes an empty, typed table for every cataloged one, so a table
+    without landed lines exists as well.
     Loading writes every checked line once, partitioned by
     ``tier=/table=/line_status=``: good lines carry their typed values, bad
     lines their reason and raw text.  A staging table is the
@@ -158,12 +161,26 @@ class Staging:
         self.catalog_path = f"{self.run_dir}/staging_catalog"
         self.data_path = f"{self.run_dir}/staging"
         self._fs = FileSystem(spark)
-        self._failed: set[tuple[str, str]] = set()
+        self._loaded_schema = None  # of the whole dataset; files of empty tables hold their own columns only
 
     # -- create ---------------------------------------------------------
     def create(self, catalog: DataFrame) -> None:
-        """Register the (empty) staging tables of every cataloged table."""
+        """Write the catalog and an empty staging table for every cataloged table."""
         catalog.write.mode("errorifexists").parquet(self.catalog_path)
+        self._create_empty(self.all_columns().items())
+
+    def _create_empty(self, tables: Iterable[tuple[tuple[str, str], list[tuple[str, str]]]]) -> None:
+        def write(table):
+            (tier, table_id), columns = table
+            schema = ", ".join(["table_id string", *(f"{storage_column(n)} {ColumnType(t).spark_type}" for n, t in columns)])
+            self.spark.createDataFrame([], schema).write.parquet(self._part(tier, table_id, True))
+
+        with ThreadPoolExecutor(max_workers=8) as pool:  # tiny jobs that wait for the file system
+            list(pool.map(write, tables))
+
+    def _rows(self, path: str) -> DataFrame:
+        reader = self.spark.read
+        return (reader.schema(self._loaded_schema) if self._loaded_schema else reader).parquet(path)
 
     def catalog(self) -> DataFrame:
         return self.spark.read.parquet(self.catalog_path)
@@ -205,21 +222,21 @@ class Staging:
             F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
         # No shuffle before the write: every landed file belongs to one table,
         # so each input split writes into one or two table partitions.
-        out.write.mode("errorifexists").partitionBy("tier", "table", "line_status").parquet(self.data_path)
+        out.write.mode("append").partitionBy("tier", "table", "line_status").parquet(self.data_path)
+        self._loaded_schema = out.schema
         counts: dict[tuple[str, str], list[int]] = {k: [0, 0] for k in columns}
-        if self._fs.exists(self.data_path):
-            # Counting by partition columns reads only file footers.
-            for r in (self.spark.read.parquet(self.data_path).groupBy("tier", "table_id", "line_status")
-                      .agg(F.count(F.lit(1)).alias("n")).collect()):
-                counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["line_status"] == "good" else 1] += r["n"]
-        decided = []
+        for r in (self._rows(self.data_path).groupBy("tier", "table_id", "line_status")
+                  .agg(F.count(F.lit(1)).alias("n")).collect()):
+            counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["line_status"] == "good" else 1] += r["n"]
+        decided, failed = [], []
         for (tier, table_id), (good, bad) in sorted(counts.items()):
             loaded = bad <= max_bad_lines
             if not loaded:
                 # A failed table keeps no rows: remove the good part this load wrote.
-                self._failed.add((tier, table_id))
                 self._fs.delete_own(self._part(tier, table_id, True))
+                failed.append(((tier, table_id), columns[tier, table_id]))
             decided.append((tier, table_id, good, bad, loaded))
+        self._create_empty(failed)
         return self.spark.createDataFrame(
             decided, "tier string, table_id string, good_lines bigint, bad_lines bigint, loaded boolean")
 
@@ -229,8 +246,8 @@ class Staging:
         """A staging table under its own column names, order and types."""
         columns = columns if columns is not None else self.columns(tier, table_id)
         path = self._part(tier, table_id, True)
-        if (tier, table_id) not in self._failed and self._fs.exists(path):
-            df = self.spark.read.parquet(path)
+        if self._fs.exists(path) and (self._loaded_schema or not with_source):
+            df = self._rows(path)
             present = set(df.columns)
             select = [F.col(storage_column(n)).alias(n) if storage_column(n) in present
                       else F.lit(None).cast(ColumnType(t).spark_type).alias(n) for n, t in columns]
@@ -242,22 +259,20 @@ class Staging:
         return self.spark.createDataFrame([], schema)
 
     def row_counts(self) -> DataFrame:
-        """Rows per cataloged staging table, from one read of the staging data (0 before loading)."""
+        """Rows per cataloged staging table, from one read of the staging data."""
         tables = self.catalog().select("tier", "table_id").distinct()
         if not self._fs.exists(self.data_path):
             return tables.withColumn("rows", F.lit(0).cast("bigint"))
-        loaded = (self.spark.read.parquet(self.data_path).filter(F.col("line_status") == "good")
+        loaded = (self._rows(self.data_path).filter(F.col("line_status") == "good")
                   .groupBy("tier", "table_id").agg(F.count(F.lit(1)).alias("n")))
-        failed = [f"{t}\t{i}" for t, i in self._failed]
-        n = F.when(F.concat_ws("\t", "tier", "table_id").isin(*failed), F.lit(0)).otherwise(F.coalesce("n", F.lit(0)))
-        return tables.join(loaded, ["tier", "table_id"], "left").select("tier", "table_id",
-                                                                       n.cast("bigint").alias("rows"))
+        return tables.join(loaded, ["tier", "table_id"], "left").select(
+            "tier", "table_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("rows"))
 
     def quarantine(self) -> DataFrame:
-        if not self._fs.exists(self.data_path):
+        if not self._loaded_schema or not self._fs.exists(self.data_path):
             return self.spark.createDataFrame([], ", ".join(f"{c} string" for c in QUARANTINE_COLUMNS)).select(
                 "tier", "table_id", "object_key", F.col("line_no").cast("int"), "reason", "column_name", "line")
-        return (self.spark.read.parquet(self.data_path).filter(F.col("line_status") == "bad")
+        return (self._rows(self.data_path).filter(F.col("line_status") == "bad")
                 .select(*QUARANTINE_COLUMNS))
 
     def exists(self) -> bool:

@@ -55,6 +55,24 @@ def test_a_table_without_the_measure_keeps_its_other_checks(spark):
     assert wh.reports().read("run_status").count() > 0
 
 
+def test_staging_tables_exist_before_loading_and_stay_empty_after_a_failure(spark):
+    source = _source(spark)
+    bad = spark.createDataFrame([("batch/shop/a/d1/part-0.txt", 9, "too|few")], source.lines.schema)
+    source = R.LandingSource(source.objects, source.lines.unionByName(bad), source.allow_list, source.dictionary)
+    run = R.DailyRefresh(spark, source, R.Warehouse(spark, [new_work_dir(spark, "wh")]), R.RefreshConfig("2024-01-08"))
+    run.prepare()
+    tables = {(tier, f"shop${n}") for tier in ("batch", "auto_upload") for n in (*TABLES, "a$b")}
+    for tier, table_id in tables:
+        stored = spark.read.parquet(run.staging._part(tier, table_id, True))
+        assert stored.count() == 0 and len(stored.columns) == 1 + len(run.staging.columns(tier, table_id))
+    assert {tuple(r) for r in run.staging.row_counts().collect()} == {(*t, 0) for t in tables}
+    run.ingest()
+    rows = {(r.tier, r.table_id): r.rows for r in run.staging.row_counts().collect()}
+    assert rows["batch", "shop$a"] == 0 and rows["auto_upload", "shop$a"] == 2 and rows["batch", "shop$a$b"] == 4
+    assert spark.read.parquet(run.staging._part("batch", "shop$a", True)).count() == 0
+    assert [r.line for r in run.staging.quarantine().collect()] == ["too|few"]
+
+
 def test_multi_target_write_goes_on_after_a_failure(spark, scratch):
     with open(f"{scratch}/file", "w") as f:
         f.write("x")
