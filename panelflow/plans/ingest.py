@@ -172,8 +172,9 @@ class Staging:
     def _create_empty(self, tables: Iterable[tuple[tuple[str, str], list[tuple[str, str]]]]) -> None:
         def write(table):
             (tier, table_id), columns = table
-            schema = ", ".join(["table_id string", *(f"{storage_column(n)} {ColumnType(t).spark_type}" for n, t in columns)])
-            self.spark.createDataFrame([], schema).write.parquet(self._part(tier, table_id, True))
+            typed = [F.lit(None).cast(ColumnType(t).spark_type).alias(storage_column(n)) for n, t in columns]
+            none = self.spark.range(0, 0, 1, 1).select(F.lit(None).cast("string").alias("table_id"), *typed)
+            none.write.parquet(self._part(tier, table_id, True))
 
         with ThreadPoolExecutor(max_workers=8) as pool:  # tiny jobs that wait for the file system
             list(pool.map(write, tables))
