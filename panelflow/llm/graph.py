@@ -16,27 +16,30 @@ def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id reaches, from links (a, b).
 
     Large-star and small-star rounds: in turn, larger and smaller neighbours are tied to the
-    smallest one known, until nothing changes.  Neighbours are never gathered: each round
-    takes a minimum by id and joins it back.  Links are checkpointed after each round.
+    smallest one known, until each id has a single link, to the smallest of its component.
+    Neighbours are never gathered: each round takes a minimum by id and joins it back.
+    Links are checkpointed after each round.
     """
     ensure_checkpoint_dir(links.sparkSession)
-    state = lambda x: tuple(x.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
     links = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
-    now = state(links)
-    while True:
+    while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
         links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
         star = links.join(least, "a")
-        links = (star.select("b", "least").union(star.select("a", "least")).toDF("a", "b").where("a <> b").distinct().checkpoint())
-        before, now = now, state(links)
-        if now == before:
-            break
+        links = star.select("b", "least").union(star.select("a", "least")).toDF("a", "b").where("a <> b").distinct().checkpoint()
     ids = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ids.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether no id has two links to smaller ids, or links to both smaller and larger ones."""
+    ends = links.select(F.col("a").alias("id"), F.lit(1).alias("down")).unionByName(links.select(F.col("b").alias("id"), F.lit(0).alias("down")))
+    chained = ends.groupBy("id").agg(F.sum("down").alias("down"), F.count("*").alias("all")).where("down > 0 and all > 1")
+    return chained.count() == 0
+
+
 def spread_groups(rows: DataFrame, group: str, name: str, weight: str, limit: int) -> DataFrame:
     """`rows` with a column `run`, so that any two rows of a group share a run of bounded weight.
 
@@ -83,20 +86,20 @@ def whole_runs(batches: Iterator[pa.RecordBatch], key: str = "run") -> Iterator[
 
 
 def spanning_links(n: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all that is connected among n items, without listing every pair.
+    """What is connected among n items: (first, i) for each item i, with the first item that it reaches.
 
     `linked(i, others)` tells which of the others item i is linked with.  An item that
     has been reached isn't compared with those reached before it.
     """
-    left, reached, found = np.arange(1, n), [0], []
+    left, first, reached, found = np.arange(1, n), 0, [0], []
     while len(left):
         if not reached:
-            reached, left = [int(left[0])], left[1:]
+            first, left = int(left[0]), left[1:]
+            reached = [first]
             continue
-        i = reached.pop()
-        hit = linked(i, left)
+        hit = linked(reached.pop(), left)
         new = left[hit].tolist()
-        found += [(i, j) for j in new]
+        found += [(first, i) for i in new]
         reached += new
         left = left[~hit]
     return found

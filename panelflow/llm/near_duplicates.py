@@ -156,7 +156,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     entries = unique.select("id", F.explode("keys").alias("key"), F.lit(1).alias("one"))
     met = spread_groups(entries, "key", "id", "one", BUCKET_ROWS).select("run", "id")
     met = met.join(unique.select("id", "n_shingles", "signature"), "id")
-    shuffled = lambda rows: rows.repartition("run").sortWithinPartitions("run")
+    shuffled = lambda rows: rows.repartition("run").sortWithinPartitions("run", "id")
     groups = components(shuffled(met).mapInArrow(_compare_signatures, "a long, b long"))
 
     groups = groups.join(unique.select("id", "n_shingles"), "id")
