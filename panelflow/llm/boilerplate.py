@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .ordering import join_in_parts
+
 BLANKS = " \t\x0b\x0c\r"
 
 
@@ -57,7 +59,7 @@ def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), key: str = "d
     estimates = sketches.select("line_hash", "first", F.hll_sketch_estimate("sketch").alias("sites"))
     low, high = rule.min_sites * (1 - rule.margin), rule.min_sites * (1 + rule.margin)
     near = estimates.where(F.col("sites").between(low, high))
-    exact = (lines.select("line_hash", "site").join(near.select("line_hash"), "line_hash", "left_semi").distinct()
+    exact = (join_in_parts(lines, near.select("line_hash"), "line_hash", "key").select("line_hash", "site").distinct()
              .groupBy("line_hash").agg(F.count("*").alias("sites")).where(F.col("sites") >= rule.min_sites))
     exact = near.select("line_hash", "first").join(exact, "line_hash")
     return estimates.where(F.col("sites") > high).unionByName(exact)
@@ -67,12 +69,13 @@ def remove_spread_lines(docs: DataFrame, key: str = "doc_id", rule: SpreadRule =
                         site: str = "source", count: str = "lines_removed") -> DataFrame:
     """`docs` without its boilerplate lines, and with column `count`, the number of lines removed.
 
-    Documents are cut by the hashes of their boilerplate lines, which are joined to them.  `key` names a
+    Documents are cut by the hashes of their boilerplate lines, which are joined to them; a line that many
+    documents share is dealt to several tasks for that.  `key` names a
     document; rows with equal keys lose the lines of all of them, those without a key none.
     """
     spread = spread_lines(docs, rule, key, text, site).select("line_hash", "first")
     lines = docs.select(F.col(key).alias("key"), F.explode(F.array_distinct(F.transform(F.split(F.col(text), "\n"), _line_hash))).alias("line_hash"))
-    found = lines.join(spread, "line_hash").where("key <> first").groupBy("key").agg(F.collect_set("line_hash").alias("hashes"))
+    found = join_in_parts(lines, spread, "line_hash", "key").where("key <> first").groupBy("key").agg(F.collect_set("line_hash").alias("hashes"))
     found = found.select(F.struct("key", "hashes").alias("__spread"))  # one column, whatever `docs` has
     hashes, parts = F.col("__spread.hashes"), F.split(F.col(text), "\n")
     kept = F.filter(parts, lambda x: ~F.array_contains(hashes, _line_hash(x)))

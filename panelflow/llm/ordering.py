@@ -38,3 +38,13 @@ def running_sum(rows: DataFrame, groups: list[str], value: Column, order: list[s
 def row_slots(rows: DataFrame, groups: list[str], order: list[str], to: str, parts: int = PARTS) -> DataFrame:
     """`rows` numbered from 0 without gaps within each group."""
     return running_sum(rows, groups, F.lit(1).cast("long"), order, to, parts)
+
+
+def join_in_parts(rows: DataFrame, table: DataFrame, key: str, name: str, parts: int = 8) -> DataFrame:
+    """`rows` joined to `table`, which has one row for each `key`, where few keys may hold most of `rows`.
+
+    Rows of a key are dealt to `parts` tasks by a hash of `name`, and `table` is copied to each.
+    """
+    rows = rows.withColumn("_part", F.pmod(F.xxhash64(name), F.lit(parts)).cast("int"))
+    table = table.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.join(table, [key, "_part"]).drop("_part")
