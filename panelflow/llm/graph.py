@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from panelflow.workspace import ensure_checkpoint_dir
 
+from .ordering import join_in_parts
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component): the smallest id that each linked id reaches, from links (a, b).
 
     Large-star and small-star rounds: in turn, larger and smaller neighbours are tied to the
     smallest one known, until each id has a single link, to the smallest of its component.
-    Neighbours are never gathered: each round takes a minimum by id and joins it back.
+    Neighbours are never gathered: each round takes a minimum by id and joins it back,
+    in several tasks for an id with many links.
     Links are checkpointed after each round.
     """
     ensure_checkpoint_dir(links.sparkSession)
@@ -25,9 +28,9 @@ def components(links: DataFrame) -> DataFrame:
     while not _settled(links):
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-        links = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
+        links = join_in_parts(both, least, "a", "b").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
         least = links.groupBy("a").agg(F.min("b").alias("least"))
-        star = links.join(least, "a")
+        star = join_in_parts(links, least, "a", "b")
         links = star.select("b", "least").union(star.select("a", "least")).toDF("a", "b").where("a <> b").distinct().checkpoint()
     ids = links.select(F.col("a").alias("id"), F.col("b").alias("component"))
     return ids.unionByName(links.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct())
