@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from panelflow.workspace import ensure_checkpoint_dir
 
-from .ordering import row_slots, running_sum
+from .ordering import join_in_parts, row_slots, running_sum
 
 SLACK = 1.05
 
@@ -45,7 +45,7 @@ def _wishes(labels: DataFrame, links: DataFrame) -> DataFrame:
     best = F.max(F.struct("votes", (-F.col("shard")).alias("order")))["order"]
     votes = links.join(labels.drop("hub"), "doc_id").groupBy("hub", "shard").agg(F.sum("size").alias("votes"))
     hubs = votes.groupBy("hub").agg((-best).alias("shard"), F.max("votes").alias("votes"))
-    return (links.join(hubs, "hub").groupBy("doc_id", "shard").agg(F.sum("votes").alias("votes"), F.min("hub").alias("hub"))
+    return (join_in_parts(links, hubs, "hub", "doc_id").groupBy("doc_id", "shard").agg(F.sum("votes").alias("votes"), F.min("hub").alias("hub"))
             .groupBy("doc_id").agg((-best).alias("wish"), F.min("hub").alias("hub")))
 
 
@@ -74,7 +74,7 @@ def even_out(labels: DataFrame, shards: int, passes: int = 3) -> DataFrame:
     linked = labels.where("hub is not null")
     hubs = linked.groupBy("hub").agg(F.sum("size").alias("hub_size"))
     share = sum(_sizes(labels, shards)) / shards
-    linked = linked.join(hubs, "hub").withColumn("turn", F.when(F.col("hub_size") > share, 1).otherwise(2)).drop("hub_size")
+    linked = join_in_parts(linked, hubs, "hub", "doc_id").withColumn("turn", F.when(F.col("hub_size") > share, 1).otherwise(2)).drop("hub_size")
     labels = linked.unionByName(labels.where("hub is null").withColumn("turn", F.lit(0))).checkpoint()
     for _ in range(passes):
         sizes = _sizes(labels, shards)
@@ -115,4 +115,4 @@ def assign(docs: DataFrame, links: DataFrame, shards: int = 8, rounds: int = 5)
 def equal_text_links(digests: DataFrame) -> DataFrame:
     """(doc_id, hub) for documents whose digest isn't theirs alone, from rows (doc_id, digest)."""
     shared = digests.groupBy("digest").count().where("count > 1").select("digest")
-    return digests.join(shared, "digest", "left_semi").select("doc_id", F.col("digest").alias("hub"))
+    return join_in_parts(digests, shared, "digest", "doc_id").select("doc_id", F.col("digest").alias("hub"))
