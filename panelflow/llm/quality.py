@@ -7,9 +7,9 @@ divided by their sum, and the share of the text that remains after compression (
 repetition compresses to nothing with either dictionary) go through a logistic curve
 fitted on labelled texts, so that the score is a probability of being good.
 
-The model is small and fixed in size: at most `max_texts` labelled texts of each class, chosen
-by a hash of their text, and at most `max_bytes` of each class, make the dictionaries, and as
-many others the curve.  Scoring compresses each whole text where it lies; nothing is shuffled.
+The model is small and fixed in size: it learns from at most `max_texts` distinct labelled texts
+and `max_bytes` of each class, chosen by a hash of their text.  Half of them make the
+dictionaries, the others the curve.  Scoring compresses each whole text where it lies; nothing is shuffled.
 
 Null and empty texts score the share of good texts among the labelled ones.  Labels other
 than 0 and 1 and null texts aren't learned from.  Without examples of both classes every
@@ -24,7 +24,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -75,17 +75,25 @@ def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
 
 
 def labelled_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
-    """(text, label) of at most that many texts and bytes of each class, in order of a hash.
+    """(text, label) of at most that many distinct texts and bytes of each class, in order of a hash.
 
-    `labelled` has the columns text and label (1 good, 0 bad).  Each class is cut to its first
-    texts before they meet in a window, so the window holds 2 * max_texts rows at most.
+    `labelled` has the columns text and label (1 good, 0 bad).  Copies of a text count once in a
+    class.  A text that would take more than half of the bytes left is passed over, and those after
+    it still count.  Only hashes and sizes are sorted; the texts chosen are then fetched by them.
     """
-    order = [F.xxhash64("text"), F.md5("text")]
-    known = labelled.where("length(text) > 0").select("text", "label")
-    parts = [known.where(F.col("label") == k).orderBy(*order).limit(max_texts) for k in (0, 1)]
-    running = Window.partitionBy("label").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (parts[0].unionByName(parts[1]).withColumn("_bytes", F.sum(F.octet_length("text")).over(running))
-            .where(F.col("_bytes") <= max_bytes).select("text", "label"))
+    known = labelled.where("length(text) > 0 and label in (0, 1)").select(
+        "text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("hash"))
+    sizes = (known.select("label", "hash", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes // 2)
+             .groupBy("label", "hash").agg(F.min("size").alias("size")))
+    chosen = []
+    for k in (0, 1):
+        left = max_bytes
+        for row in sizes.where(F.col("label") == k).orderBy("hash").limit(max_texts).collect():
+            if row["size"] <= left // 2:
+                left -= row["size"]
+                chosen.append((k, row["hash"]))
+    chosen = labelled.sparkSession.createDataFrame(chosen, "label int, hash long")
+    return known.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.min("text").alias("text")).select("text", "label")
 
 
 def train(labelled: DataFrame, max_texts: int = 3000, max_bytes: int = 16_000_000, dictionary_bytes: int = 65_536,

@@ -177,6 +177,13 @@ def test_quality_tells_held_out_texts_apart(spark):
     assert quality.with_quality(spark.createDataFrame([("a",)], "text string"), empty).first().score == 0.5
 
 
+def test_quality_learns_from_distinct_texts_and_passes_over_huge_ones(spark):
+    texts = [f"made-up text {i}" for i in range(40)]
+    rows = [(t, i % 2) for i, t in enumerate(texts)] + [(texts[1], 1)] * 500 + [("x" * 5000 + str(i), i % 2) for i in range(10)]
+    labelled = spark.createDataFrame(rows, "text string, label int")
+    assert sorted(map(tuple, quality.labelled_sample(labelled, 30, 4000).collect())) == sorted((t, i % 2) for i, t in enumerate(texts))
+
+
 @pytest.fixture
 def folder(spark, scratch):
     def write(documents):
