@@ -1,7 +1,9 @@
 """Prepare a text corpus for training: filter, remove duplicates, mix and encode.
 
 `STAGES` lists the steps in order.  Each is a function of (spark, docs, folder) and returns all
-columns of `docs` for the documents that it keeps, the last one adds the token ids.  `run`
+columns of `docs` for the documents that it keeps, the last one adds the token ids and each row's
+place in training.  Sort by `training_place` to train in the order of the mix: files are read in
+any order, so that of the rows alone doesn't tell.  `run`
 applies them to the table `documents` in a folder; each result is written to the shared folder
 of the session (`spark.checkpoint.dir`) and read again, so a lost executor costs one stage's
 work at most.
@@ -13,7 +15,8 @@ pass through.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelflow.llm import boilerplate, mixing, near_duplicates, quality, tokens
@@ -63,9 +66,27 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.join(copies, F.col("doc_id").eqNullSafe(F.col(key))).orderBy(position, "doc_id", copy).select(docs.columns)
 
 
+def _place(docs: DataFrame) -> Column:
+    """Where a row stands in sorted files: the numbers of its file and, within that, of the row.
+
+    Spark names the files of a sorted table part-<task>-<id>-c<number>.  Rows that don't come from
+    files are numbered as they come.
+    """
+    try:
+        file = docs.metadataColumn("_metadata")
+        name, row = file["file_name"], file["row_index"]
+        docs.select(name, row)
+    except AnalysisException:
+        name, row = F.lit(""), F.monotonically_increasing_id()
+    number = lambda pattern: F.regexp_extract(name, pattern, 1).try_cast("int")
+    return F.struct(number(r"^part-(\d+)").alias("part"), number(r"-c(\d+)[^-]*$").alias("file"), row.alias("row"))
+
+
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with `token_ids`, their byte-level BPE tokens."""
-    return tokens.encode(docs, tokens.ByteBPE(spark))
+    """Documents with `token_ids`, their byte-level BPE tokens, and `training_place`, which sorts them as the mix did."""
+    place = _unused(docs, "training_place")
+    placed = docs.select("*", _place(docs).alias(place))
+    return tokens.encode(placed, tokens.ByteBPE(spark)).select(*docs.columns, "token_ids", place)
 
 
 STAGES = [

@@ -207,5 +207,16 @@ def test_stages_keep_columns_with_clashing_names_and_odd_rows(spark, docs, folde
     for given in (odd, odd.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             result = stage(spark, given, where)
-            assert result.columns == given.columns + ["token_ids"] * (name == "encode")
+            assert result.columns == given.columns + ["token_ids", "training_place"] * (name == "encode")
             assert result.count() > 0 or not given.count()
+
+
+def test_encoded_rows_keep_the_order_of_sorted_files(spark, scratch):
+    # Files of rising size, which Spark reads largest first.
+    rows = [(i, f"text {i} " * (1 + i * i // 20), "en", "s", 0) for i in range(120)]
+    spark.createDataFrame(rows, DOCS).repartitionByRange(6, "doc_id").sortWithinPartitions("doc_id").write.option("maxRecordsPerFile", 15).parquet(f"{scratch}/mix")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mix"), scratch)
+    encoded.write.parquet(f"{scratch}/encoded")
+    found = spark.read.parquet(f"{scratch}/encoded")
+    assert [r.doc_id for r in found.select("doc_id").collect()] != list(range(120))
+    assert [r.doc_id for r in found.orderBy("training_place").collect()] == list(range(120))
