@@ -50,7 +50,7 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     hashes, at = word_hashes(*text_bytes(texts))
     rolled = np.zeros(len(hashes), np.uint64)
-    for k in range(WORDS):
+    for k in range(min(WORDS, len(hashes))):
         rolled[: len(hashes) - k] += hashes[k:] * np.uint64(2 * k + 3)
     rolled = mix(rolled)
     for a, b in zip(at[:-1].tolist(), at[1:].tolist()):

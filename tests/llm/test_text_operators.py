@@ -6,6 +6,7 @@ import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -120,6 +121,12 @@ def test_top_k_equals_all_scores(spark):
         assert sorted(got[q]) == [(k + 1, ids[i], score[i]) for k, i in enumerate(best)]
 
 
+@pytest.mark.parametrize("texts", [["two words"], ["one", None, "more"], ["word"], ["a b c", ""], ["a b c d"], [None]])
+def test_shingles_of_a_batch_with_few_words(texts):
+    sets = list(near_duplicates.shingle_sets(pa.array(texts, pa.string())))
+    assert [len(x) for x in sets] == [int(bool(t)) for t in texts]
+
+
 def test_mix_reaches_its_targets(docs, texts):
     sized = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     rows = mixing.mix(sized).collect()
