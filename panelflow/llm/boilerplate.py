@@ -9,9 +9,10 @@ estimate is within `margin` of the threshold get an exact distinct count.
 The document with the smallest id keeps such a line.  So a text that was copied to many sites stays
 whole once, and only its copies lose their lines.
 
-A line here is the text between line feeds without the blanks around it.  Lines shorter than
-`min_chars` never count as boilerplate (blank lines, brackets, single words).  A null site is
-a site of its own.  Null texts stay null; a text of which no line is left becomes empty.
+A line here is the text between line feeds without the blanks around it.  Lines without a letter
+or digit (blank lines, brackets, rules) never count as boilerplate; others do however short they
+are, as menus consist of single words.  A null site is a site of its own.  Null texts stay null;
+a text of which no line is left becomes empty.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from .ordering import join_in_parts
 
 BLANKS = " \t\x0b\x0c\r"
+WORDED = r"[\p{L}\p{N}]"
 
 
 @dataclass(frozen=True)
@@ -31,7 +33,6 @@ class SpreadRule:
     """Boilerplate stands on `min_sites` distinct sites or more."""
 
     min_sites: int = 5
-    min_chars: int = 20
     margin: float = 0.25  # the sketch's error at 2^12 registers is below 2 %, so this is ample
     log_registers: int = 12
 
@@ -40,11 +41,11 @@ def _line_hash(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(BLANKS)))
 
 
-def site_lines(docs: DataFrame, rule: SpreadRule, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
+def site_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
     """(line_hash, key, site) of every line that may be boilerplate."""
     lines = docs.select(F.col(key).alias("key"), F.coalesce(F.concat(F.lit("s"), F.col(site).cast("string")), F.lit("-")).alias("site"),
                         F.explode(F.split(F.col(text), "\n")).alias("line"))
-    return lines.where(F.length(F.trim("line", F.lit(BLANKS))) >= rule.min_chars).select(_line_hash(F.col("line")).alias("line_hash"), "key", "site")
+    return lines.where(F.col("line").rlike(WORDED)).select(_line_hash(F.col("line")).alias("line_hash"), "key", "site")
 
 
 def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), key: str = "doc_id", text: str = "text",
@@ -54,7 +55,7 @@ def spread_lines(docs: DataFrame, rule: SpreadRule = SpreadRule(), key: str = "d
     `first` is the smallest id of a document with the line.  `sites` is exact for lines near the
     threshold and an estimate for the others.
     """
-    lines = site_lines(docs, rule, key, text, site)
+    lines = site_lines(docs, key, text, site)
     sketches = lines.groupBy("line_hash").agg(F.hll_sketch_agg("site", F.lit(rule.log_registers)).alias("sketch"), F.min("key").alias("first"))
     estimates = sketches.select("line_hash", "first", F.hll_sketch_estimate("sketch").alias("sites"))
     low, high = rule.min_sites * (1 - rule.margin), rule.min_sites * (1 + rule.margin)

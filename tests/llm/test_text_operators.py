@@ -155,11 +155,11 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
 
 def test_spread_lines_stay_in_the_first_document(spark):
     notice = "  This notice stands on every site.  "
-    rows = [(i, f"own line number {i} of this text\n{notice}\nend", f"s{i}") for i in range(6)] + [(6, None, "s1"), (7, notice, None)]
+    rows = [(i, f"own line number {i} of this text\n{notice}\nLog in\n\n* * *", f"s{i}") for i in range(6)] + [(6, None, "s1"), (7, notice, None)]
     got = {r.doc_id: (r.text, r.lines_removed) for r in boilerplate.remove_spread_lines(
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert got[0] == (rows[0][1], 0) and got[6] == (None, 0) and got[7] == ("", 1)
-    assert all(got[i] == (f"own line number {i} of this text\nend", 1) for i in range(1, 6))
+    assert all(got[i] == (f"own line number {i} of this text\n\n* * *", 2) for i in range(1, 6))
 
 
 def test_fingerprints_of_edited_and_other_texts(docs, texts):
