@@ -15,6 +15,8 @@ pass through.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,9 +36,15 @@ def _unused(docs: DataFrame, name: str) -> str:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the compression classifier, trained on the table `labels`, finds good."""
+    """Documents that the compression classifier, trained on the table `labels`, finds good.
+
+    All documents stay, with a warning, if there are too few labelled texts to train it.
+    """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    if not model.weights:
+        warnings.warn("too few labelled texts of either class to judge quality: all documents are kept", stacklevel=2)
+        return docs
     score = _unused(docs, "score")
     return quality.with_quality(docs, model, to=score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 

@@ -12,8 +12,9 @@ and `max_bytes` of each class, chosen by a hash of their text.  Half of them mak
 dictionaries, the others the curve.  Scoring compresses each whole text where it lies; nothing is shuffled.
 
 Null and empty texts score the share of good texts among the labelled ones.  Labels other
-than 0 and 1 and null texts aren't learned from.  Without examples of both classes every
-text gets that share, or 0.5 if there are no examples at all.
+than 0 and 1 and null texts aren't learned from.  A handful of examples serve as dictionaries
+themselves.  With fewer than two distinct examples of either class there is no model (`weights` is
+empty): every text gets that share, or 0.5 if there are no examples at all.
 """
 
 from __future__ import annotations
@@ -62,12 +63,12 @@ def _features(n, good, bad) -> np.ndarray:
     return np.stack([np.ones_like(left), (bad - good) / (good + bad), left, np.log(left)], axis=-1)
 
 
-def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
-    """Newton's method for a logistic regression with a small ridge."""
+def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1e-3) -> np.ndarray:
+    """Newton's method for a logistic regression with a small ridge; row i counts `counts[i]` times."""
     w = np.zeros(x.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x.T * (p * (1 - p))) @ x + ridge * np.eye(len(w)), x.T @ (y - p) - ridge * w)
+        step = np.linalg.solve((x.T * (counts * p * (1 - p))) @ x + ridge * np.eye(len(w)), x.T @ (counts * (y - p)) - ridge * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
@@ -96,6 +97,11 @@ def labelled_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> Data
     return known.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.min("text").alias("text")).select("text", "label")
 
 
+def _plain_dictionary(examples: list[bytes], size: int) -> bytes:
+    """The beginnings of all examples, in equal parts if they don't fit as a whole."""
+    return b"\n".join(x[: max(1, size // len(examples))] for x in examples)[:size]
+
+
 def train(labelled: DataFrame, max_texts: int = 3000, max_bytes: int = 16_000_000, dictionary_bytes: int = 65_536,
           level: int = 3) -> CompressionModel:
     """Fit on a bounded sample: its even rows make the dictionaries, its odd rows the curve."""
@@ -104,14 +110,18 @@ def train(labelled: DataFrame, max_texts: int = 3000, max_bytes: int = 16_000_00
     texts = {k: [] for k in (0, 1)}
     for row in labelled_sample(labelled, max_texts, max_bytes).toLocalIterator():
         texts[row["label"]].append(row["text"].encode())
-    try:
-        bad, good = (zstandard.train_dictionary(dictionary_bytes, sorted(texts[k])[::2], level=level).as_bytes()
-                     for k in (0, 1))
-    except zstandard.ZstdError:  # too few examples to build a dictionary from
+    if min(map(len, texts.values())) < 2:  # one for the dictionary and one for the curve
         return CompressionModel(b"", b"", (), prior, level)
+    few, examples = False, [sorted(texts[k])[::2] for k in (0, 1)]
+    try:
+        bad, good = (zstandard.train_dictionary(dictionary_bytes, x, level=level).as_bytes() for x in examples)
+    except zstandard.ZstdError:  # too few examples to choose from: they are the dictionary themselves
+        few, (bad, good) = True, (_plain_dictionary(x, dictionary_bytes) for x in examples)
     rows = [(*_sizes(x, good, bad, level), k) for k in (0, 1) for x in sorted(texts[k])[1::2]]
     n, a, b, y = np.array(rows, float).T
-    return CompressionModel(good, bad, tuple(_logistic(_features(n, a, b), y).tolist()), prior, level)
+    # Of a handful of examples the number says little: both classes weigh the same then.
+    counts = np.where(y == 1, 0.5 / y.mean(), 0.5 / (1 - y.mean())) if few else np.ones(len(y))
+    return CompressionModel(good, bad, tuple(_logistic(_features(n, a, b), y, counts).tolist()), prior, level)
 
 
 def score(text: Column, model: CompressionModel, spark) -> Column:

@@ -191,6 +191,24 @@ def test_quality_learns_from_distinct_texts_and_passes_over_huge_ones(spark):
     assert sorted(map(tuple, quality.labelled_sample(labelled, 30, 4000).collect())) == sorted((t, i % 2) for i, t in enumerate(texts))
 
 
+@pytest.mark.parametrize("n_good, n_bad", [(6, 300), (300, 6), (0, 40)])
+def test_documents_are_kept_by_quality_with_few_labels(spark, scratch, n_good, n_bad):
+    # Made-up texts: plain words are good, shouting is bad.
+    r = random.Random(4)
+    good, bad = "the of river stone walked home under".split(), "WIN!! FREE!! CLICK!! $$$ NOW!!".split()
+    rows = [(i, " ".join(r.choices(words, k=60)), "en", "s", 0) for i, words in enumerate([good] * (n_good + 50) + [bad] * (n_bad + 50))]
+    labels = [(i, 1) for i in range(n_good)] + [(i, 0) for i in range(n_good + 50, n_good + 50 + n_bad)]
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.createDataFrame(rows, DOCS)
+    if n_good:
+        kept = {x.doc_id for x in corpus_pipeline.keep_good(spark, docs, scratch).collect()}
+        assert len(kept & set(range(n_good + 50))) >= 0.9 * (n_good + 50)
+        assert len(kept - set(range(n_good + 50))) <= 0.1 * (n_bad + 50)
+    else:
+        with pytest.warns(UserWarning, match="too few labelled texts"):
+            assert corpus_pipeline.keep_good(spark, docs, scratch).count() == len(rows)
+
+
 @pytest.fixture
 def folder(spark, scratch):
     def write(documents):
