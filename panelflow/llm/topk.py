@@ -4,8 +4,11 @@ Vectors are dealt to shards by a hash of their id.  Each shard builds a ball tre
 halved along the direction in which they spread most, and keep their centre c and radius r.  For
 a query q no vector of a node scores above q.c + |q| r.  Queries come in blocks; a shard takes
 its leaves in the order of that bound, highest first, and leaves out a leaf for every query whose
-k-th best score so far is above it.  The k-th best score is shared between shards: every query
-is first answered by its home shard, and takes the score found there along to all others.
+k-th best score so far is above it.  The k-th best score is shared between shards in rounds: every
+query is first answered by its home shard, then by the next 7, the next 56 and so on, and takes
+the k-th best score of all earlier rounds along.  So a round returns few hits that don't last.
+
+A task holds one shard's vectors and one block of queries at a time, however many queries there are.
 
 Arithmetic is exact: components are whole numbers held as doubles as long as every inner product is
 below 2^53, else as Python integers.  Ties go to the smaller id, so a leaf whose bound equals
@@ -25,9 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelflow.workspace import ensure_checkpoint_dir
+
 LEAF = 256
 BLOCK = 512
 SHARD_ROWS = 16_384
+GROWTH = 8  # shards asked after a round, as a multiple of those asked before
 EXACT = 2.0**53
 FOUND = "query_id long, vec_id long, score long"
 
@@ -106,22 +112,42 @@ class BallTree:
             yield from ((qid, i, max(-(2**63), min(2**63 - 1, -s))) for s, i in sorted(scores)[:k])
 
 
+def _hits(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """Hits for each block of queries, from rows (id, v, floor, shard, asks) sorted by shard, its vectors before its queries."""
+    shard, stored, tree = None, [], None
+    for batch in batches:
+        shards, asks = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("shard", "asks"))
+        cuts = np.flatnonzero((shards[1:] != shards[:-1]) | (asks[1:] != asks[:-1])) + 1
+        for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(shards)]):
+            if a == b:
+                continue
+            if shards[a] != shard:
+                shard, stored, tree = shards[a], [], None
+            if not asks[a]:
+                stored.append(batch.slice(a, b - a))
+                continue
+            if stored:
+                ids, v = (pa.concat_arrays([x.column(c) for x in stored]) for c in ("id", "v"))
+                tree, stored = BallTree(ids.to_numpy(), _matrix(v, int(np.diff(np.asarray(v.offsets)).max()))), []
+            for i in range(a, b if tree else a, BLOCK):
+                block = batch.slice(i, min(BLOCK, b - i))
+                v, width = block.column("v"), tree.x.shape[1]
+                # Components beyond those of all stored vectors meet zeros only.
+                q = _matrix(v, max(width, int(np.diff(np.asarray(v.offsets)).max())))[:, :width]
+                rows = list(tree.search(block.column("id").to_numpy(), q, k, block.column("floor").to_numpy()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["query_id", "vec_id", "score"])
+
+
 def _search(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """Search each shard's vectors (id, v, shard) for the queries (id, v, floor, shard) sent to it."""
-    def run(left: pa.Table, right: pa.Table) -> pa.Table:
-        rows = []
-        if left.num_rows and right.num_rows:
-            stored, asked = left.column("v").combine_chunks(), right.column("query").combine_chunks()
-            width = max(int(np.diff(np.asarray(x.offsets)).max(initial=0)) for x in (stored, asked))
-            tree = BallTree(left.column("id").to_numpy(), _matrix(stored, width))
-            ids, floor = right.column("query_id").to_numpy(), right.column("floor").to_numpy()
-            for i in range(0, len(ids), BLOCK):
-                rows += tree.search(ids[i: i + BLOCK], _matrix(asked[i: i + BLOCK], width), k, floor[i: i + BLOCK])
-        return pa.table([pa.array(c, pa.int64()) for c in (zip(*rows) if rows else [[]] * 3)], ["query_id", "vec_id", "score"])
-
-    queries = queries.select(F.col("id").alias("query_id"), F.col("v").alias("query"), F.col("floor").alias("floor"),
-                             F.col("shard").alias("to"))
-    return vectors.groupBy("shard").cogroup(queries.groupBy("to")).applyInArrow(run, FOUND)
+    stored = vectors.select("id", "v", F.lit(0.0).alias("floor"), "shard", F.lit(0).alias("asks"))
+    rows = stored.unionByName(queries.select("id", "v", "floor", "shard", F.lit(1).alias("asks")))
+    return rows.repartition("shard").sortWithinPartitions("shard", "asks").mapInArrow(lambda batches: _hits(batches, k), FOUND)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 
 
 def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: float = 64.0, key: str = "vec_id",
@@ -130,17 +156,23 @@ def top_k(vectors: DataFrame, is_query: str, k: int = 20, scale: float = 64.0, k
 
     `is_query` is a condition on the column `id`.
     """
+    ensure_checkpoint_dir(vectors.sparkSession)
     rows = usable(vectors, key, vector, scale)
     shards = max(1, math.ceil(rows.count() / shard_rows))
     home = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
     dealt = rows.withColumn("shard", home)
-    asked = dealt.where(is_query)
-    at_home = _search(dealt, asked.withColumn("floor", F.lit(float("-inf"))), k)
-    kth = at_home.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").cast("double").alias("floor"))
-    floor = F.when(F.col("n") >= k, F.col("floor")).otherwise(F.lit(float("-inf")))
-    abroad = (asked.join(kth, asked["id"] == kth["query_id"], "left")
-              .select("id", "v", F.coalesce(floor, F.lit(float("-inf"))).alias("floor"),
-                      F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = _search(dealt, abroad, k)
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    asked, none = dealt.where(is_query), F.lit(float("-inf"))
+    best, done, end = None, 0, 1
+    while done < shards:
+        queries = asked.withColumn("floor", none)
+        if best is not None:
+            kth = best.where(F.col("rank") == k).select("query_id", F.col("score").cast("double").alias("kth"))
+            queries = asked.join(kth, asked["id"] == kth["query_id"], "left").withColumn("floor", F.coalesce("kth", none))
+        step = F.explode(F.sequence(F.lit(done), F.lit(min(end, shards) - 1)))
+        queries = queries.select("id", "v", "floor", "shard", step.alias("step"))
+        found = _search(dealt, queries.withColumn("shard", F.pmod(F.col("shard") + F.col("step"), F.lit(shards))), k)
+        best = _best(found if best is None else best.drop("rank").unionByName(found), k)
+        done, end = end, end * GROWTH
+        if done < shards:
+            best = best.checkpoint()  # read twice in the next round
+    return best

@@ -105,13 +105,14 @@ def test_language_model_prefers_what_it_has_seen(docs, texts):
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
-def test_top_k_equals_all_scores(spark):
+@pytest.mark.parametrize("shard_rows", [300, 50])
+def test_top_k_equals_all_scores(spark, shard_rows):
     r = np.random.default_rng(2)
     x = np.round(r.normal(size=(700, 8)), 2)
     x[100:400] = x[100]  # many equal vectors: ties
     rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(700, None), (701, [1.0, None]), (702, [float("nan")] * 8), (703, [])]
     got = {}
-    for row in topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 50 = 0", k=20, shard_rows=300).collect():
+    for row in topk.top_k(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), "id % 50 = 0", k=20, shard_rows=shard_rows).collect():
         got.setdefault(row.query_id, []).append((row["rank"], row.vec_id, row.score))
     whole = np.vstack([np.floor(64 * x), np.zeros((1, 8))]).astype(int)
     ids = np.array([*range(700), 703])
@@ -121,6 +122,20 @@ def test_top_k_equals_all_scores(spark):
         assert sorted(got[q]) == [(k + 1, ids[i], score[i]) for k, i in enumerate(best)]
 
 
+def test_top_k_answers_queries_block_by_block():
+    x, taken = np.random.default_rng(5).integers(-50, 50, (1000, 4)).astype(float), []
+
+    def batches():
+        for asks in (0, 1, 1, 1):
+            taken.append(asks)
+            yield pa.RecordBatch.from_pydict({"id": np.arange(1000), "v": x.tolist(), "floor": np.full(1000, -np.inf),
+                                              "shard": np.zeros(1000, int), "asks": np.full(1000, asks)})
+
+    hits = topk._hits(batches(), k=3)
+    assert next(hits).num_rows == 3 * topk.BLOCK and taken == [0, 1]
+    assert sum(b.num_rows for b in hits) == 3 * 3000 - 3 * topk.BLOCK
+
+
 @pytest.mark.parametrize("texts", [["two words"], ["one", None, "more"], ["word"], ["a b c", ""], ["a b c d"], [None]])
 def test_shingles_of_a_batch_with_few_words(texts):
     sets = list(near_duplicates.shingle_sets(pa.array(texts, pa.string())))
