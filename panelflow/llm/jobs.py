@@ -75,10 +75,13 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.octet_length(data) + 1).cast("long").alias("size"), F.crc32(data).alias("text_crc32"),
         F.md5(data).alias("digest"))
     sharding.ensure_checkpoint_dir(spark)
+    # Documents without an id are told apart by a number of their own.
+    number = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    docs = docs.withColumn("doc_id", F.struct("doc_id", number.alias("number")))
     docs = docs.checkpoint()  # a few numbers for each text, read many times
     placed = sharding.assign(docs, sharding.equal_text_links(docs), shards=8)
     return (placed.join(docs.select("doc_id", "text_crc32"), "doc_id")
-            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+            .select("doc_id.doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                     F.lit(None).cast("int").alias("grown_shard")))
 
 

@@ -23,7 +23,8 @@ Neither the model nor the corpus fits one machine, so they meet in shards:
 A block sends a word or pair once, however often it holds it, and the successors of a frequent context
 are spread over 64 slices, so no shard depends on one frequent word.  Words are known by 64-bit hashes.
 
-Null and empty texts consist of the end alone.  Ids must be distinct, non-null longs.
+Null and empty texts consist of the end alone.  Ids are longs; each row gets its own scores, also
+those with equal ids or none.
 """
 
 from __future__ import annotations
@@ -68,13 +69,14 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, kinds[t]) for c, t in zip(zip(*rows) if rows else [()] * len(names), types)], list(names))
 
 
-BLOCK = "block string, ids binary, learned binary, ends binary, words binary, tokens binary"
+BLOCK = "ids binary, nameless binary, learned binary, ends binary, words binary, tokens binary"
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         hashes, at = word_hashes(*text_bytes(batch.column("text")))
-        ids, learned = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("id", "learned"))
+        nameless, ids, learned = (x.to_numpy(zero_copy_only=False) for x in (
+            batch.column("id").is_null(), batch.column("id").fill_null(0), batch.column("learned")))
         a = 0
         while a < len(ids):
             b = max(a + 1, int(np.searchsorted(at, at[a] + BLOCK_TOKENS, "right")) - 1)
@@ -85,7 +87,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             place = np.empty(len(order), np.uint32)
             place[order] = np.arange(len(order), dtype=np.uint32)
             words, numbers = words[order], place[numbers]
-            yield _batch(BLOCK, [(f"{ids[a]}-{b - a}", _squeeze(ids[a:b].astype(np.int64)), _squeeze(learned[a:b].astype(np.uint8)),
+            yield _batch(BLOCK, [(_squeeze(ids[a:b].astype(np.int64)), _squeeze(nameless[a:b].astype(np.uint8)), _squeeze(learned[a:b].astype(np.uint8)),
                                   _squeeze(ends.astype(np.int64)), _squeeze(words), _squeeze(numbers))])
             a = b
 
@@ -94,7 +96,8 @@ class _Block:
     """One block's arrays, and its distinct pairs of a token and the one before it."""
 
     def __init__(self, row: dict):
-        self.ids, self.ends = _expand(row["ids"], np.int64), _expand(row["ends"], np.int64)
+        nameless, self.ends = _expand(row["nameless"], np.uint8), _expand(row["ends"], np.int64)
+        self.ids = [None if x else i for i, x in zip(_expand(row["ids"], np.int64).tolist(), nameless.tolist())]
         self.words, self.tokens = _expand(row["words"], np.uint64), _expand(row["tokens"], np.uint32).astype(np.int64)
         self.learned = np.repeat(_expand(row["learned"], np.uint8), np.diff(self.ends, prepend=-1))
 
@@ -236,7 +239,7 @@ def _score(shards: int, n: float, v: float, weights: np.ndarray):
             starts = np.concatenate([[0], block.ends[:-1] + 1])
             add = lambda x: np.add.reduceat(x, starts)
             found = (add(np.ones(len(at), np.int64)), add((totals > 0).astype(np.int64)[block.tokens]), add(np.log10(base)[block.tokens]), add(chance[at]))
-            yield _batch(SCORES, list(zip(block.ids.tolist(), *(x.tolist() for x in found))))
+            yield _batch(SCORES, list(zip(block.ids, *(x.tolist() for x in found))))
     return run
 
 
@@ -254,7 +257,7 @@ def score_texts(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(F.col(learned), F.lit(False)).alias("learned"))
-    blocks = docs.mapInArrow(_encode, BLOCK).checkpoint()
+    blocks = docs.mapInArrow(_encode, BLOCK).withColumn("block", F.monotonically_increasing_id().cast("string")).checkpoint()
     grouped = lambda rows: rows.repartition("run").sortWithinPartitions("run")
     words = grouped(blocks.mapInArrow(_send_words(shards), MESSAGE)).mapInArrow(_add_words, REPLY).checkpoint()
     found = _sums(words)

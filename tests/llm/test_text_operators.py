@@ -260,3 +260,18 @@ def test_encoded_rows_keep_the_order_of_sorted_files(spark, scratch):
     found = spark.read.parquet(f"{scratch}/encoded")
     assert [r.doc_id for r in found.select("doc_id").collect()] != list(range(120))
     assert [r.doc_id for r in found.orderBy("training_place").collect()] == list(range(120))
+
+
+def test_rows_with_equal_ids_or_none_are_scored_and_placed(spark, folder):
+    rows = [(None if i < 3 else i, f"text {i} of these", "en", "s", 0) for i in range(30)]
+    placed = jobs.balanced_shards(spark, folder(spark.createDataFrame(rows, DOCS))).collect()
+    assert sorted(r.doc_id or 0 for r in placed) == [0, 0, 0, *range(3, 30)]
+    # Two blocks that begin with the same row and have the same length.
+    repeated = spark.createDataFrame([(2**60 + 1, "a b", True), (None, "a c", True)] * 2, "doc_id long, text string, learned boolean").repartition(1)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        scored = language_model.score_texts(repeated.sortWithinPartitions("text"), shards=2)[0].collect()
+        pairs = language_model.score_texts(repeated.where("doc_id is not null").union(repeated.where("doc_id is not null")), shards=2)[0].collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert sorted(r.id or 0 for r in scored) == [0, 0, 2**60 + 1, 2**60 + 1] and len(pairs) == 4
