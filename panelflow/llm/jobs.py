@@ -1,6 +1,6 @@
 """Runnable jobs on the text tables: `job(spark, tables_dir) -> DataFrame`.
 
-Each reads the tables it needs (`documents.parquet`, `labels.parquet`, `embeddings.parquet`)
+Each reads the tables it needs (`documents.parquet`, `labels.parquet`, `embeddings.parquet`, `benchmark.parquet`)
 from the folder given, applies one operator of this package to every row, and returns one
 row per document or per match.
 """
@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import boilerplate, fingerprints, language_model, mixing, near_duplicates, quality, repeats, sharding, tokens, topk
+from . import (boilerplate, divergence, fingerprints, importance, language_model, mixing, near_duplicates, quality, repeats, sharding,
+               simhash, tokens, topk)
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -107,3 +108,21 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores, n = language_model.score_texts(docs, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return scores.withColumnRenamed("id", "doc_id").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def similar_fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and group, which is named by its smallest id."""
+    found = simhash.similar_texts(_read(spark, folder, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source differs from the others of its language, and by which terms."""
+    return divergence.audit(_read(spark, folder, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's weight by its likeness to the benchmark, and the rank of the 5 % drawn."""
+    found = importance.resample(_read(spark, folder, "documents"), _read(spark, folder, "benchmark"), percent=5)
+    return found.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", F.col("rank").cast("long"))
