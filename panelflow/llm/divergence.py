@@ -40,7 +40,7 @@ COUNTED = "lang string, source string, term string, n long, documents long"
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts by language, source and term, and one row without a term for each language and source."""
+    """Occurrences and documents by language, source and term, summed over each batch."""
     for batch in batches:
         counts, documents = defaultdict(Counter), defaultdict(Counter)
         for group, text in zip(zip(*(batch.column(c).to_pylist() for c in ("lang", "source"))), batch.column("text")):
@@ -50,11 +50,10 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 seen.update(terms)
             documents[group].update(seen)
         for (lang, source), found in documents.items():
-            terms, own = list(found), counts[lang, source]
-            size = len(terms) + 1
+            own, size = counts[lang, source], len(found)
             yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * size), pa.array([source] * size), pa.array([None, *terms], pa.binary()).cast(pa.string()),
-                 pa.array([0, *(own[t] for t in terms)], pa.int64()), pa.array([0, *found.values()], pa.int64())],
+                [pa.array([lang] * size, pa.string()), pa.array([source] * size, pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
+                 pa.array([own[t] for t in found], pa.int64()), pa.array(list(found.values()), pa.int64())],
                 ["lang", "source", "term", "n", "documents"])
 
 
@@ -113,16 +112,18 @@ def audit(docs: DataFrame, min_documents: int = 10, best: int = 10) -> DataFrame
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(*(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counted = docs.mapInArrow(_count_terms, COUNTED).groupBy("lang", "source", "term").agg(
-        F.sum("n").alias("n"), F.sum("documents").alias("documents")).checkpoint()
-    terms = (counted.where("term is not null").groupBy("lang", "term").agg(F.sum("documents").alias("documents"), F.sum("n").alias("everywhere"))
-             .where(F.col("documents") >= min_documents).drop("documents"))
-    used = counted.drop("documents").join(terms, ["lang", "term"]).checkpoint()
+    # One shuffle by term serves both the sums by source and those over all sources, so rare terms go no further.
+    counted = docs.mapInArrow(_count_terms, COUNTED).repartition("lang", "term").groupBy("lang", "source", "term").agg(
+        F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+    term = Window.partitionBy("lang", "term")  # a row for each source
+    used = (counted.withColumns({"documents": F.sum("documents").over(term), "everywhere": F.sum("n").over(term)})
+            .where(F.col("documents") >= min_documents).drop("documents").checkpoint())
 
     # One row for each language and source, with its size and the share of a term that it doesn't use.
+    terms = used.groupBy("lang", "term").agg(F.first("everywhere").alias("everywhere"))
     langs = terms.groupBy("lang").agg(F.count("*").alias("kept"), F.sum("everywhere").alias("lang_size"))
     sizes = used.groupBy("lang", "source").agg(F.sum("n").alias("size"))
-    groups = (counted.where("term is null").select("lang", "source").join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
+    groups = (docs.select("lang", "source").distinct().join(sizes, ["lang", "source"], "left").join(langs, "lang", "left")
               .fillna(0, ["size", "kept", "lang_size"]).withColumn("group", F.struct("lang", "source")))
     groups = groups.withColumn("unused", F.when(F.col("kept") > 0, share(F.lit(0), "size", "kept"))).checkpoint()
 
