@@ -6,9 +6,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelflow.operators.joins import broadcast_if_small
 from panelflow.workspace import ensure_checkpoint_dir
 
 from .ordering import join_in_parts
@@ -51,12 +52,29 @@ def spread_groups(rows: DataFrame, group: str, name: str, weight: str, limit: in
     Groups of one row are left out.
     """
     totals = rows.groupBy(group).agg(F.count("*").alias("_n"), F.sum(weight).alias("_sum")).where("_n > 1")
-    totals = totals.select(group, F.ceil(F.col("_sum") * 2 / limit).cast("int").alias("_blocks"))
+    return _in_runs(rows.join(totals.select(group, _blocks(limit)), group), group, name)
+
+
+def spread_large_groups(rows: DataFrame, group: str, name: str, limit: int) -> DataFrame:
+    """Like `spread_groups`, with a weight of one for each row, but groups of one row stay.
+
+    Only groups above `limit` are looked up, and they are few, so rows aren't shuffled to meet their totals.
+    """
+    large = rows.groupBy(group).agg(F.count("*").alias("_sum")).where(F.col("_sum") > limit).select(group, _blocks(limit))
+    return _in_runs(rows.join(broadcast_if_small(large.checkpoint()), group, "left"), group, name)
+
+
+def _blocks(limit: int) -> Column:
+    return F.ceil(F.col("_sum") * 2 / limit).cast("int").alias("_blocks")
+
+
+def _in_runs(rows: DataFrame, group: str, name: str) -> DataFrame:
     blocks = F.when(F.col("_blocks") > 2, F.col("_blocks")).otherwise(1)
     own = F.pmod(F.xxhash64(name), blocks).cast("int")
-    rows = rows.join(totals, group).withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))})
+    rows = rows.withColumns({"_own": own, "_other": F.explode(F.sequence(F.lit(0), blocks - 1))})
     # Blocks meet in pairs; with three blocks or more, the run of a block with itself is within the others.
     alone = (F.col("_blocks") > 2) & (F.col("_own") == F.col("_other"))
+    alone = F.coalesce(alone, F.lit(False))
     return rows.where(~alone).withColumn("run", F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))).drop("_blocks", "_own", "_other")
 
 

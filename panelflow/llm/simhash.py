@@ -14,6 +14,9 @@ Fingerprints that differ in four bits or fewer are found by multi-index hashing.
    of two segments that differ in one bit, one finds the other this way.
 3. Fingerprints that meet in a bucket are compared in all 64 bits.
 
+A bucket of 22 bits holds three in a million of all distinct fingerprints.  `WIDE_SEGMENTS` holds far fewer, for
+about eight times as many visits; it pays from some hundred million distinct fingerprints on.
+
 Equal fingerprints count as one from step 1 on.  Buckets aren't listed in pairs: a fingerprint that is
 connected already isn't compared again, and buckets too large for a task are compared block by block.
 
@@ -24,7 +27,7 @@ null or repeated: a row without an id links others, and its group is named by th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -34,13 +37,15 @@ from xxhash import xxh64_intdigest
 
 from panelflow.workspace import ensure_checkpoint_dir
 
-from .graph import components, spanning_links, spread_groups, whole_runs
+from .graph import components, spanning_links, spread_large_groups, whole_runs
 from .ordering import join_in_parts
 from .words import BLANKS, folding, word_pieces
 
 WORDS, SEED = 4, 42
 FARTHEST = 4  # bits
-SEGMENTS = ((0, 22, 1), (22, 22, 1), (44, 20, 0))  # first bit, length, radius: a difference of 5 bits at least escapes all
+# First bit, length and radius of each segment: only 5 different bits or more can pass all radii.
+SEGMENTS = ((0, 22, 1), (22, 22, 1), (44, 20, 0))
+WIDE_SEGMENTS = ((0, 27, 1), (27, 37, 2))
 BUCKET_ROWS = 20_000
 FOLDED = folding(BLANKS)
 
@@ -65,27 +70,32 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(found.view(np.int64))], ["id", "fingerprint"])
 
 
-def _buckets(fingerprint: Column) -> Column:
-    """Names of the buckets that a fingerprint enters or visits, each with its table's number on top."""
+def _buckets(fingerprint: Column, segments: tuple[tuple[int, int, int], ...]) -> Column:
+    """Names of the buckets that a fingerprint enters or visits, each with its table's number on top.
+
+    Two segments within the radius meet where the bits of both are set.
+    """
     found = []
-    for number, (first, length, radius) in enumerate(SEGMENTS):
+    for number, (first, length, radius) in enumerate(segments):
         segment = F.shiftrightunsigned(fingerprint, first).bitwiseAND((1 << length) - 1)
-        around = [segment.bitwiseOR(1 << bit) for bit in range(length * radius)]
-        found += [bucket + (number << 32) for bucket in (segment, *around)]
-    return F.array_distinct(F.array(*found))
+        more = [sum(1 << bit for bit in bits) for n in range(radius + 1) for bits in combinations(range(length), n)]
+        masks = F.lit(np.array(more, np.int64))
+        found.append(F.transform(masks, lambda mask: segment.bitwiseOR(mask) + (number << 40)))
+    return F.array_distinct(F.concat(*found))
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for table, at in whole_runs(batches):
         prints, pairs = table.column("fingerprint").to_numpy(), []
-        for a, b in zip(at[:-1].tolist(), at[1:].tolist()):
+        shared = np.flatnonzero(np.diff(at) > 1)
+        for a, b in zip(at[shared].tolist(), at[shared + 1].tolist()):
             bucket = prints[a:b]
             links = spanning_links(b - a, lambda i, others: np.bitwise_count((bucket[others] ^ bucket[i]).view(np.uint64)) <= FARTHEST)
             pairs += [(int(bucket[i]), int(bucket[j])) for i, j in links]
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs) if pairs else [[], []])], ["a", "b"])
 
 
-def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", segments: tuple[tuple[int, int, int], ...] = SEGMENTS) -> DataFrame:
     """(id, fingerprint, component) for each document: the smallest id that its links reach.
 
     The fingerprint is a signed long with the same 64 bits.
@@ -95,8 +105,8 @@ def similar_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> D
     prints = docs.mapInArrow(_fingerprints, f"id {docs.schema['id'].dataType.simpleString()}, fingerprint long").checkpoint()
     classes = prints.groupBy("fingerprint").agg(F.min("id").alias("least")).checkpoint()
 
-    entries = classes.select("fingerprint", F.explode(_buckets(F.col("fingerprint"))).alias("bucket"), F.lit(1).alias("one"))
-    met = spread_groups(entries, "bucket", "fingerprint", "one", BUCKET_ROWS).select("run", "fingerprint")
+    entries = classes.select("fingerprint", F.explode(_buckets(F.col("fingerprint"), segments)).alias("bucket"))
+    met = spread_large_groups(entries, "bucket", "fingerprint", BUCKET_ROWS).select("run", "fingerprint")
     groups = components(met.repartition("run").sortWithinPartitions("run").mapInArrow(_compare, "a long, b long"))
 
     named = classes.join(groups.withColumnRenamed("id", "fingerprint"), "fingerprint", "left")

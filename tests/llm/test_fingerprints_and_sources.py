@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from panelflow.llm import divergence, importance, jobs, simhash, words
+from panelflow.llm import divergence, graph, importance, jobs, simhash, words
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, rank string, path string"
 
@@ -82,7 +82,8 @@ def test_simhash_groups_are_the_components_of_close_fingerprints(docs, rows):
     assert len(set(least)) < len(distinct)  # some fingerprints differ and are linked
 
 
-def test_every_pair_of_close_fingerprints_meets_in_a_bucket(spark):
+@pytest.mark.parametrize("segments", [simhash.SEGMENTS, simhash.WIDE_SEGMENTS])
+def test_every_pair_of_close_fingerprints_meets_in_a_bucket(spark, segments):
     r = random.Random(3)
     pairs = []
     for _ in range(3000):
@@ -91,10 +92,21 @@ def test_every_pair_of_close_fingerprints_meets_in_a_bucket(spark):
             b |= 1 << bit
         pairs.append([x - (1 << 64) if x >> 63 else x for x in (a, a ^ b)])
     met = spark.createDataFrame(pairs, "a long, b long").select(
-        F.arrays_overlap(simhash._buckets(F.col("a")), simhash._buckets(F.col("b"))).alias("met"))
+        F.arrays_overlap(simhash._buckets(F.col("a"), segments), simhash._buckets(F.col("b"), segments)).alias("met"))
     assert met.where("not met").count() == 0
 
 
+def test_large_groups_are_cut_into_runs_where_all_their_pairs_meet(spark):
+    rows = spark.range(60).selectExpr("id", "if(id < 50, 1, id) as bucket")
+    runs = graph.spread_large_groups(rows, "bucket", "id", 10)
+    members = defaultdict(set)
+    for row in runs.collect():
+        members[row.run].add(row.id)
+    pairs = {(a, b) for run in members.values() for a in run for b in run}
+    assert {(a, b) for a in range(50) for b in range(50)} <= pairs and {(i, i) for i in range(60)} <= pairs
+    assert max(map(len, members.values())) < 30
+
+
 def _audit(rows, least, best):
     counts, documents, groups = defaultdict(Counter), defaultdict(Counter), set()
     for _, text, lang, source, *_ in rows:
