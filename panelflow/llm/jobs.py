@@ -28,7 +28,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _read(spark, folder, "documents")
     held_out = _id_remainder(3) == 1
     labels = _read(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs.where(~held_out), labels)
     scored = quality.with_quality(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", held_out.alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -36,9 +36,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded to token ids and decoded again, with digests of both."""
-    bpe = tokens.ByteBPE(spark)
-    encoded = tokens.encode(_read(spark, folder, "documents").select("doc_id", "text"), bpe)
-    decoded = tokens.decode(encoded.drop("text"), bpe)
+    both = tokens.ByteBPE(spark).round_trip(F.col("text")).alias("both")
+    decoded = _read(spark, folder, "documents").select("doc_id", both).select("doc_id", "both.*")
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join("token_ids", ",").cast("binary"), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))

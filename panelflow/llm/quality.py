@@ -25,10 +25,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-
 # A text is compressed in blocks of this size: in a long text compressed as one, its own
 # earlier words would take over from the dictionary.
 BLOCK_BYTES = 2048
@@ -75,26 +74,33 @@ def _logistic(x: np.ndarray, y: np.ndarray, counts: np.ndarray, ridge: float = 1
     return w
 
 
-def labelled_sample(labelled: DataFrame, max_texts: int, max_bytes: int) -> DataFrame:
+def _measured(docs: DataFrame, labels: DataFrame | None, key: str) -> DataFrame:
+    """(label, hash, size) of each labelled text: only these meet the labels, the texts stay where they lie."""
+    sizes = F.xxhash64("text").alias("hash"), F.octet_length("text").alias("size")
+    if labels is None:
+        return docs.select("label", *sizes)
+    return docs.select(key, *sizes).join(labels.select(key, "label"), key).drop(key)
+
+
+def labelled_sample(docs: DataFrame, max_texts: int, max_bytes: int, labels: DataFrame | None = None, key: str = "doc_id") -> DataFrame:
     """(text, label) of at most that many distinct texts and bytes of each class, in order of a hash.
 
-    `labelled` has the columns text and label (1 good, 0 bad).  Copies of a text count once in a
-    class.  A text that would take more than half of the bytes left is passed over, and those after
-    it still count.  Only hashes and sizes are sorted; the texts chosen are then fetched by them.
+    The labels (1 good, 0 bad) are a column of `docs` or, by `key`, of `labels`.  Copies of a text count
+    once in a class.  A text that would take more than half of the bytes left is passed over, and those
+    after it still count.  Only hashes and sizes are sorted; the texts chosen are then fetched by them.
     """
-    known = labelled.where("length(text) > 0 and label in (0, 1)").select(
-        "text", F.col("label").cast("int").alias("label"), F.xxhash64("text").alias("hash"))
-    sizes = (known.select("label", "hash", F.octet_length("text").alias("size")).where(F.col("size") <= max_bytes // 2)
-             .groupBy("label", "hash").agg(F.min("size").alias("size")))
-    chosen = []
-    for k in (0, 1):
-        left = max_bytes
-        for row in sizes.where(F.col("label") == k).orderBy("hash").limit(max_texts).collect():
-            if row["size"] <= left // 2:
-                left -= row["size"]
-                chosen.append((k, row["hash"]))
-    chosen = labelled.sparkSession.createDataFrame(chosen, "label int, hash long")
-    return known.join(F.broadcast(chosen), ["label", "hash"]).groupBy("label", "hash").agg(F.min("text").alias("text")).select("text", "label")
+    order = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
+    sizes = (_measured(docs, labels, key).withColumn("label", F.col("label").cast("int"))
+             .where(F.col("label").isin(0, 1) & F.col("size").between(1, max_bytes // 2))
+             .groupBy("label", "hash").agg(F.min("size").alias("size")).withColumn("place", order).where(F.col("place") <= max_texts))
+    chosen, left = [], [max_bytes, max_bytes]
+    for row in sorted(sizes.collect(), key=lambda r: r["place"]):  # 2 * max_texts rows at most
+        if row["size"] <= left[row["label"]] // 2:
+            left[row["label"]] -= row["size"]
+            chosen.append((row["label"], row["hash"]))
+    chosen = docs.sparkSession.createDataFrame(chosen, "class int, hash long")
+    texts = docs.where("length(text) > 0").select("text", F.xxhash64("text").alias("hash")).join(F.broadcast(chosen), "hash")
+    return texts.groupBy("class", "hash").agg(F.min("text").alias("text")).select("text", F.col("class").alias("label"))
 
 
 def _plain_dictionary(examples: list[bytes], size: int) -> bytes:
@@ -102,13 +108,16 @@ def _plain_dictionary(examples: list[bytes], size: int) -> bytes:
     return b"\n".join(x[: max(1, size // len(examples))] for x in examples)[:size]
 
 
-def train(labelled: DataFrame, max_texts: int = 3000, max_bytes: int = 16_000_000, dictionary_bytes: int = 65_536,
-          level: int = 3) -> CompressionModel:
-    """Fit on a bounded sample: its even rows make the dictionaries, its odd rows the curve."""
-    shares = {r["label"]: r["count"] for r in labelled.where("label in (0, 1)").groupBy("label").count().collect()}
+def train(docs: DataFrame, labels: DataFrame | None = None, key: str = "doc_id", max_texts: int = 3000, max_bytes: int = 16_000_000,
+          dictionary_bytes: int = 65_536, level: int = 3) -> CompressionModel:
+    """Fit on a bounded sample of `docs` that `labels`, or a column of their own, label.
+
+    The sample's even rows make the dictionaries, its odd rows the curve.
+    """
+    shares = {r["label"]: r["count"] for r in _measured(docs, labels, key).where("label in (0, 1)").groupBy("label").count().collect()}
     prior = (shares.get(1, 0) + 1) / (sum(shares.values()) + 2)
     texts = {k: [] for k in (0, 1)}
-    for row in labelled_sample(labelled, max_texts, max_bytes).toLocalIterator():
+    for row in labelled_sample(docs, max_texts, max_bytes, labels, key).toLocalIterator():
         texts[row["label"]].append(row["text"].encode())
     if min(map(len, texts.values())) < 2:  # one for the dictionary and one for the curve
         return CompressionModel(b"", b"", (), prior, level)

@@ -153,12 +153,24 @@ class ByteBPE:
 
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            encoder, texts = _encoder(definition.value), texts.fill_null("")
-            parts = [encoder.encode(texts[a:b].to_pylist()) for a, b in _slices(pc.utf8_length(texts).to_pylist())]
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            return _encode(definition.value, texts)
 
         return encode(text)
 
+    def round_trip(self, text: Column) -> Column:
+        """The token ids of each text and the bytes that they stand for: `struct<token_ids, decoded>`.
+
+        Columns made of both `ids` and `bytes` would encode each text twice.
+        """
+        definition = self._definition
+
+        @F.arrow_udf("struct<token_ids:array<int>,decoded:binary>")
+        def encode_and_decode(texts: pa.Array) -> pa.Array:
+            ids = _encode(definition.value, texts)
+            return pa.StructArray.from_arrays([ids, _decode(definition.value, ids)], ["token_ids", "decoded"])
+
+        return encode_and_decode(text)
+
     def offsets(self, text: Column) -> Column:
         """For each token, the characters of the text that it touches: `array<struct<start, end>>`.
 
@@ -181,12 +193,22 @@ class ByteBPE:
 
         @F.arrow_udf("binary")
         def decode(lists: pa.Array) -> pa.Array:
-            token = _token_bytes(definition.value)
-            return pa.array([b"".join([token[i] for i in row or ()]) for row in _rows(lists)], pa.binary())
+            return _decode(definition.value, lists)
 
         return decode(ids)
 
 
+def _encode(definition: str, texts: pa.Array) -> pa.Array:
+    encoder, texts = _encoder(definition), texts.fill_null("")
+    parts = [encoder.encode(texts[a:b].to_pylist()) for a, b in _slices(pc.utf8_length(texts).to_pylist())]
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def _decode(definition: str, lists: pa.Array) -> pa.Array:
+    token = _token_bytes(definition)
+    return pa.array([b"".join([token[i] for i in row or ()]) for row in _rows(lists)], pa.binary())
+
+
 def _rows(lists: pa.Array):
     """The lists one by one, so that only one of them is Python objects at a time."""
     for i in range(len(lists)):

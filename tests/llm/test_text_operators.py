@@ -53,6 +53,21 @@ def test_tokens_round_trip_and_equal_those_of_tiktoken(spark, docs, texts):
         assert len(row.offsets) == len(row.token_ids)
 
 
+def test_token_digests_encode_each_text_once(spark, sf001):
+    plan = jobs.token_digests(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and set(re.findall(r"pythonUDF\d+", plan)) == {"pythonUDF0"}
+
+
+def test_labels_meet_hashes_and_sizes_but_no_texts(spark, sf001):
+    docs, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
+    labels = labels.select("doc_id", F.col("quality").alias("label"))
+    measured = quality._measured(docs, labels, "doc_id")
+    assert measured.columns == ["hash", "size", "label"]
+    together = docs.join(labels, "doc_id").select("text", "label")
+    chosen = [sorted(map(tuple, x.collect())) for x in (quality.labelled_sample(docs, 50, 10**6, labels), quality.labelled_sample(together, 50, 10**6))]
+    assert chosen[0] == chosen[1] and len(chosen[0]) == 100
+
+
 def test_repeated_bytes_are_exactly_those_of_repeated_strings(docs, texts):
     length, data = 400, [(t or "").encode() for t in texts]
     seen = {}
