@@ -41,7 +41,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     All documents stay, with a warning, if there are too few labelled texts to train it.
     """
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
-    model = quality.train(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = quality.train(docs, labels)
     if not model.weights:
         warnings.warn("too few labelled texts of either class to judge quality: all documents are kept", stacklevel=2)
         return docs
