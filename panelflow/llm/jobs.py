@@ -93,11 +93,14 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the bytes of strings of 400 bytes that occur elsewhere too."""
+    """Every document without the bytes of strings of 400 bytes that occur elsewhere too.
+
+    In `text`, what is left of a character that was cut in two is shown as U+FFFD.
+    """
     found = repeats.without_repeats(_read(spark, folder, "documents"), length=400)
-    kept = F.coalesce(F.octet_length("kept").cast("long"), F.col("n_bytes"))
-    return found.select(F.col("id").alias("doc_id"), "n_bytes", (F.col("n_bytes") - kept).alias("n_removed"), "n_spans",
-                        F.coalesce(F.sha2("kept", 256), F.col("digest")).alias("kept_sha256"))
+    removed = F.col("n_bytes") - F.octet_length("kept")
+    return found.select(F.col("id").alias("doc_id"), "n_bytes", removed.alias("n_removed"), "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,6 +35,7 @@ from panelflow.workspace import ensure_checkpoint_dir
 
 from .graph import spread_groups, whole_runs
 from .hashing import BYTE, CHUNK, mix, powers
+from .ordering import join_in_parts
 
 GRAM = 32
 RUN_ROWS = 8_000
@@ -191,17 +192,18 @@ def _compare(length: int):
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = []
-        for i, data, spans in zip(batch.column("id").to_pylist(), batch.column("data"), batch.column("spans").to_pylist()):
+        for data, copied, spans in zip(batch.column("data"), batch.column("copied").to_pylist(), batch.column("spans").to_pylist()):
             data, kept, end, n = data.as_py(), [], 0, 0
-            for span in sorted((s["start"], s["end"]) for s in spans):
+            for span in [(0, len(data))] if copied else sorted((s["start"], s["end"]) for s in spans or ()):
                 if span[0] > end or not n:
                     kept.append(data[end: span[0]])
                     n += 1
                 end = max(end, span[1])
             kept.append(data[end:])
-            rows.append((i, b"".join(kept), n))
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 3, (pa.int64(), pa.binary(), pa.int64()))],
-                                         ["id", "kept", "n_spans"])
+            rows.append((len(data), b"".join(kept), n))
+        columns = zip(*rows) if rows else [[]] * 3
+        yield pa.RecordBatch.from_arrays([batch.column("id"), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.binary(), pa.int64())))],
+                                         ["id", "n_bytes", "kept", "n_spans"])
 
 
 def repeated_spans(texts: DataFrame, firsts: DataFrame, length: int) -> DataFrame:
@@ -209,7 +211,7 @@ def repeated_spans(texts: DataFrame, firsts: DataFrame, length: int) -> DataFram
     found = texts.mapInArrow(_find_anchors(length), ANCHORS).join(firsts, "id", "left_semi").checkpoint()
     spots = found.select("id", F.inline(F.arrays_zip("places", "hashes", "around", "starts", "ends")))
     classes = spots.groupBy("around").agg(F.min(F.struct("id", "places", "hashes")).alias("x"), F.count("*").alias("n"))
-    known = spots.join(classes.where("n > 1").select("around"), "around", "left_semi").select("id", F.col("starts").alias("start"), F.col("ends").alias("end"))
+    known = join_in_parts(spots, classes.where("n > 1").select("around"), "around", "id").select("id", F.col("starts").alias("start"), F.col("ends").alias("end"))
     firsts = classes.select("x.id", F.col("x.places").alias("place"), F.col("x.hashes").alias("anchor"), F.lit(1).alias("one"))
     runs = spread_groups(firsts.withColumn("name", F.xxhash64("id", "place")), "anchor", "name", "one", RUN_ROWS)
     around = (texts.join(runs.groupBy("id").agg(F.collect_list(F.struct("place", "run")).alias("spots")), "id")
@@ -219,18 +221,17 @@ def repeated_spans(texts: DataFrame, firsts: DataFrame, length: int) -> DataFram
 
 
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, n_bytes, kept, n_spans): each text's bytes that no repeated string covers.
+    """(id, n_bytes, kept, n_spans): each text's length and its bytes that no repeated string covers.
 
-    `n_spans` counts the runs of bytes taken out.  `kept` is null where nothing was.
+    `n_spans` counts the runs of bytes taken out.
     """
     ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
-    names = docs.select("id", F.octet_length("data").cast("long").alias("n_bytes"), F.sha2("data", 256).alias("digest"))
-    firsts = names.where(F.col("n_bytes") >= length).groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
-    firsts = firsts.checkpoint()
-    spans = repeated_spans(docs, firsts.select(F.col("first").alias("id")), length).groupBy("id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    cut = docs.join(spans, "id").mapInArrow(_cut, "id long, kept binary, n_spans long")
-    copied = F.coalesce(F.col("copies") > 1, F.lit(False))
-    return (names.join(firsts, "digest", "left").join(cut, "id", "left")
-            .select("id", "n_bytes", "digest", F.when(copied, F.lit(b"")).otherwise(F.col("kept")).alias("kept"),
-                    F.when(copied, F.lit(1)).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans")))
+    names = docs.where(F.octet_length("data") >= length).select("id", F.sha2("data", 256).alias("digest"))
+    firsts = names.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
+    spans = repeated_spans(docs, firsts.select(F.col("first").alias("id")), length).select("id", F.struct("start", "end").alias("span"), F.lit(False).alias("copied"))
+    # Nothing of a text that occurs twice stays, so its copies need no spans.
+    copies = join_in_parts(names, firsts.where("copies > 1").select("digest"), "digest", "id")
+    copies = copies.select("id", F.lit(None).cast("struct<start:long,end:long>").alias("span"), F.lit(True).alias("copied"))
+    marks = spans.unionByName(copies).groupBy("id").agg(F.collect_set("span").alias("spans"), F.max("copied").alias("copied"))
+    return docs.join(marks, "id", "left").mapInArrow(_cut, "id long, n_bytes long, kept binary, n_spans long")
