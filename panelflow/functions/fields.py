@@ -17,6 +17,7 @@ against its table's schema, whatever the table.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -150,3 +151,30 @@ def typed_field(f: Column, kind: str) -> Column:
     if kind == "varchar":
         return f
     raise ValueError(kind)
+
+
+def kinds_by_position(schemas: Iterable[Sequence[str]]) -> list[tuple[int, str]]:
+    """Each ``(position, kind)`` that occurs in any of the schemas, given as lists of kinds."""
+    return sorted({(i, kind) for kinds in schemas for i, kind in enumerate(kinds)})
+
+
+def typed_by_position(fields: Column, kinds: Column, i: int, kind: str) -> Column:
+    """Value of field ``i`` if the line's own schema has ``kind`` there; NULL otherwise, or if it doesn't parse."""
+    f = F.get(fields, i)
+    value = {"date": parse_date_text, "int": parse_int_text, "varchar": lambda x: x}[kind](f)
+    return F.when(F.get(kinds, i) == kind, value)
+
+
+def typed_line_problem(fields: Column, names: Column, kinds: Column, max_lens: Column, typed: dict[tuple[int, str], Column]) -> Column:
+    """:func:`line_problem` for a line whose fields are typed already (see :func:`typed_by_position`).
+
+    A field that isn't empty and has no value under its own kind didn't parse, so nothing is parsed twice.
+    """
+    tagged = []
+    for (i, kind), value in typed.items():
+        f = F.get(fields, i)
+        wrong = F.octet_length(value) > F.get(max_lens, i) if kind == "varchar" else (F.get(kinds, i) == kind) & value.isNull() & (f != "")
+        tagged.append(F.when(wrong, F.struct(F.lit({"varchar": "too_long"}.get(kind, f"bad_{kind}")).alias("reason"),
+                                             F.get(names, i).alias("column_name"))))
+    count_bad = F.struct(F.lit("field_count").alias("reason"), F.lit(None).cast("string").alias("column_name"))
+    return F.when(F.size(fields) != F.size(names), count_bad).otherwise(F.coalesce(*tagged) if tagged else F.lit(None))

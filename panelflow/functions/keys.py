@@ -11,6 +11,8 @@ so key parsing runs inside whole-stage code generation on the executors.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,3 +89,12 @@ def physical_name(table_id_value: str) -> str:
         return {"$": "__", "_": "_u"}.get(c) or f"_x{c.encode().hex()}_"
 
     return "".join(map(safe, table_id_value))
+
+
+def logical_name(physical: str) -> str:
+    """The table id that :func:`physical_name` stores under this name."""
+    def original(found: re.Match) -> str:
+        code = found[0]
+        return {"__": "$", "_u": "_"}.get(code) or bytes.fromhex(code[2:-1]).decode()
+
+    return re.sub(r"__|_u|_x[0-9a-f]+_", original, physical)

@@ -8,9 +8,14 @@ A replacement writes a new version folder; Spark's output committer creates
 ``_SUCCESS`` only after every task has committed, and readers always pick the
 newest version that has it.  A write that fails or is stopped midway therefore
 leaves the previous complete version visible, and re-running a replacement
-yields the same content, never doubled.  Old versions are left in place for
-readers that are still using them; removing them is a housekeeping decision
-outside these jobs.
+yields the same content, never doubled.  The stamp is the time of the run in
+nanoseconds, so the folders themselves record what readers saw when, and which
+targets hold a version.  Old versions are left in place for readers that are
+still using them, until :func:`panelflow.plans.published.clean_up` is asked to
+remove them.
+
+A table may carry the landed file of each row in ``SOURCE_COLUMN``; readers get
+it only if they ask.
 """
 
 from __future__ import annotations
@@ -23,14 +28,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..workspace import FileSystem, ensure_checkpoint_dir
+from ..workspace import FileSystem, ensure_checkpoint_dir, made_here
 
 VERSION_PREFIX = "version-"
 SUCCESS_MARKER = "_SUCCESS"
 
 
-def _stamp() -> str:
-    return f"{VERSION_PREFIX}{time.time_ns():020d}"
+SOURCE_COLUMN = "_landed_file"
+
+
+def version_name(nanoseconds: int) -> str:
+    return f"{VERSION_PREFIX}{nanoseconds:020d}"
 
 
 class TableNotFound(LookupError):
@@ -51,13 +59,14 @@ class TableStore:
     def table_dir(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def all_versions(self, name: str) -> dict[str, bool]:
+        """Every version folder of a table, oldest first, and whether it is complete."""
+        return {v: self._fs.exists(f"{self.table_dir(name)}/{v}/{SUCCESS_MARKER}")
+                for v in self._fs.list_dirs(self.table_dir(name)) if v.startswith(VERSION_PREFIX)}
+
     def versions(self, name: str) -> list[str]:
         """Complete versions of a table, oldest first."""
-        out = []
-        for v in self._fs.list_dirs(self.table_dir(name)):
-            if v.startswith(VERSION_PREFIX) and self._fs.exists(f"{self.table_dir(name)}/{v}/{SUCCESS_MARKER}"):
-                out.append(v)
-        return out
+        return [v for v, complete in self.all_versions(name).items() if complete]
 
     def current(self, name: str) -> str | None:
         vs = self.versions(name)
@@ -69,18 +78,28 @@ class TableStore:
     def tables(self) -> list[str]:
         return [t for t in self._fs.list_dirs(self.root) if self.exists(t)]
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, with_source: bool = False) -> DataFrame:
         path = self.current(name)
         if path is None:
             raise TableNotFound(f"{self.root}/{name}")
-        return self.spark.read.parquet(path)
+        rows = self.spark.read.parquet(path)
+        return rows if with_source else rows.drop(SOURCE_COLUMN)
 
-    def replace(self, df: DataFrame, name: str) -> str:
+    def replace(self, df: DataFrame, name: str, version: str | None = None) -> str:
         """Write ``df`` as the new complete version of ``name``; returns its folder."""
-        path = f"{self.table_dir(name)}/{_stamp()}"
-        df.write.mode("errorifexists").parquet(path)
+        path = f"{self.table_dir(name)}/{version or version_name(time.time_ns())}"
+        if self._fs.exists(path):
+            raise FileExistsError(path)
+        df.write.mode("errorifexists").parquet(made_here(path))
         return path
 
+    def next_version(self, name: str, nanoseconds: int) -> str:
+        """The version name for that time, or the next one free if it is taken."""
+        taken = self.all_versions(name)
+        while version_name(nanoseconds) in taken:
+            nanoseconds += 1
+        return version_name(nanoseconds)
+
     def create_empty(self, name: str, schema: StructType) -> str:
         return self.replace(self.spark.createDataFrame([], schema), name)
 

@@ -7,9 +7,10 @@ Loading is done for all tables at once, not one table per job:
    expression, no join against the listing) and meets its table's schema
    through a broadcast of the per-table schema map (one row per table, of
    known size);
-2. one native expression splits the line and checks every field against the
-   schema, unrolled over the column positions of the widest schema so that
-   whole-stage code generation compiles it;
+2. the line is split and every field typed once.  Tables differ in their
+   column names, but few kinds of value stand at each position, so staging has
+   a column for each position and kind that occurs: a short list that
+   whole-stage code generation compiles, however many names there are;
 3. every line is written once, typed (good lines) or with its reason and raw
    text (bad lines), in one partitioned write ``tier=/table=/line_status=``.
    No shuffle precedes the write: a landed file belongs to one table, so an
@@ -19,42 +20,35 @@ Loading is done for all tables at once, not one table per job:
    tables load: a table with more bad lines than allowed loads nothing, so
    the good part this run wrote for it gives way to an empty table.
 
-A staging table's columns are stored under names derived from the column
-name's bytes, so columns that differ only in letter case never collide; the
-reader restores the table's own names, order and types from the catalog.
+A source that reads files reports one it could not read as a row with an
+``error`` instead of text.  Such a file fails its own table, whatever number
+of bad lines is allowed.
+
+The staging reader restores the table's own names and order from the catalog.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
-from ..functions.fields import ColumnType, kind_of, line_problem, split_fields, typed_field
-from ..operators.joins import broadcast_if_small
-from ..workspace import FileSystem
+from ..functions.fields import (ColumnType, kinds_by_position, line_problem, split_fields, typed_by_position, typed_field,
+                                typed_line_problem)
+from ..workspace import FileSystem, made_here
 
 QUARANTINE_COLUMNS = ("tier", "table_id", "object_key", "line_no", "reason", "column_name", "line")
+UNREADABLE = "unreadable"
 
 
-def storage_column(name: str) -> str:
-    """Storage name of a column: ``c_`` and the hex of its UTF-8 bytes (case-safe, unique)."""
-    return "c_" + name.encode("utf-8").hex()
-
-
-def schema_map(catalog: DataFrame) -> DataFrame:
-    """One row per ``(tier, table_id)`` with its columns as ordered arrays."""
-    cols = F.sort_array(F.collect_list(F.struct("ordinal", "column_name", "sql_type", "max_len")))
-    g = catalog.groupBy("tier", "table_id").agg(cols.alias("cols"))
-    return g.select(
-        "tier", "table_id",
-        F.transform("cols", lambda c: c["column_name"]).alias("names"),
-        F.transform("cols", lambda c: kind_of(c["sql_type"])).alias("kinds"),
-        F.transform("cols", lambda c: c["max_len"]).alias("max_lens"),
-    )
+def position_column(i: int, kind: str) -> str:
+    """Storage name of the values of one kind at one position."""
+    return f"c{i}_{kind}"
 
 
 def table_lines(lines: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
@@ -62,42 +56,26 @@ def table_lines(lines: DataFrame, tiers: Sequence[str] = K.TIERS) -> DataFrame:
     key = F.col("object_key")
     tier = K.segment(key, 1)
     return lines.filter(tier.isin(*tiers) & K.is_data_file(key)).select(
-        tier.alias("tier"), K.table_id(key).alias("table_id"), "object_key", "line_no", "line")
+        tier.alias("tier"), K.table_id(key).alias("table_id"), "object_key", "line_no", "line",
+        *[c for c in ("error",) if c in lines.columns])
 
 
-def checked_lines(lines: DataFrame, catalog: DataFrame | None, tiers: Sequence[str] = K.TIERS,
-                  max_columns: int | None = None, schemas: DataFrame | None = None) -> DataFrame:
-    """Lines of every cataloged table with their split fields and first problem (NULL if good).
+def typed_lines(lines: DataFrame, schemas: DataFrame, kinds: list[tuple[int, str]]) -> DataFrame:
+    """Lines of every table in ``schemas`` with their typed fields and first problem (NULL if good).
 
-    The per-table schema map (one row per table) is broadcast - after a size
-    check, or as given in ``schemas`` when the caller built it with a known
-    size - so the line table is never shuffled.  ``max_columns`` is the widest
-    schema (read from the catalog when not given).
+    ``schemas`` holds one row per table and is broadcast, so the line table is never shuffled.
     """
-    if max_columns is None:
-        max_columns = widest_schema(catalog)
-    schemas = F.broadcast(schemas) if schemas is not None else broadcast_if_small(schema_map(catalog))
-    j = table_lines(lines, tiers).join(schemas, ["tier", "table_id"], "inner")
-    fields = split_fields(F.col("line"))
-    stored = [c for c in ("table",) if c in schemas.columns]
-    with_fields = j.select("tier", "table_id", *stored, "object_key", "line_no", "line", "names", "kinds", "max_lens",
-                           fields.alias("fields"))
-    problem = line_problem(F.col("fields"), F.col("names"), F.col("kinds"), F.col("max_lens"), max_columns)
-    return with_fields.select("tier", "table_id", *stored, "object_key", "line_no", "line", "names", "fields",
-                              problem.alias("problem"))
-
-
-def widest_schema(catalog: DataFrame) -> int:
-    """Largest column count of any cataloged table (one small aggregate)."""
-    n = catalog.agg(F.max("ordinal")).first()[0]
-    return int(n or 0)
-
-
-def bad_lines(checked: DataFrame) -> DataFrame:
-    """Quarantine rows: one per bad line with its reason and first failing column."""
-    return checked.filter(F.col("problem").isNotNull()).select(
-        "tier", "table_id", "object_key", "line_no", F.col("problem.reason").alias("reason"),
-        F.col("problem.column_name").alias("column_name"), "line")
+    joined = table_lines(lines).join(F.broadcast(schemas), ["tier", "table_id"])
+    split = joined.withColumn("fields", split_fields(F.col("line")))
+    typed = split.select("*", *(typed_by_position(F.col("fields"), F.col("kinds"), i, kind).alias(position_column(i, kind))
+                                for i, kind in kinds))
+    problem = typed_line_problem(F.col("fields"), F.col("names"), F.col("kinds"), F.col("max_lens"),
+                                 {(i, kind): F.col(position_column(i, kind)) for i, kind in kinds})
+    if "error" in lines.columns:
+        unreadable = F.struct(F.lit(UNREADABLE).alias("reason"), F.lit(None).cast("string").alias("column_name"))
+        problem = F.when(F.col("error").isNotNull(), unreadable).otherwise(problem)
+        typed = typed.withColumn("line", F.coalesce("error", "line"))
+    return typed.withColumn("problem", problem)
 
 
 def bad_line_summary(quarantine: DataFrame) -> DataFrame:
@@ -106,18 +84,6 @@ def bad_line_summary(quarantine: DataFrame) -> DataFrame:
         F.min("object_key").alias("first_key"))
 
 
-def typed_columns(columns: Sequence[tuple[str, str]], fields: str = "fields", names: str = "names"):
-    """Typed value of each named column, looked up by name in each line's own schema (NULL where
-    the schema lacks the column or the field doesn't parse; readers take good lines only)."""
-    out = []
-    for name, sql_type in columns:
-        ct = ColumnType(sql_type)
-        pos = F.array_position(F.col(names), F.lit(name)).cast("int") - 1
-        value = typed_field(F.get(F.col(fields), pos), ct.kind).cast(ct.spark_type)
-        out.append(value.alias(storage_column(name)))
-    return out
-
-
 def load_typed(lines: DataFrame, columns: Sequence[tuple[str, str]], max_bad_lines: int = 0) -> DataFrame:
     """Typed rows of one table's lines under ``columns`` ((name, declared type), in order).
 
@@ -166,18 +132,19 @@ class Staging:
     # -- create ---------------------------------------------------------
     def create(self, catalog: DataFrame) -> None:
         """Write the catalog and an empty staging table for every cataloged table."""
+        made_here(self.run_dir)
         catalog.write.mode("errorifexists").parquet(self.catalog_path)
         self._create_empty(self.all_columns().items())
 
     def _create_empty(self, tables: Iterable[tuple[tuple[str, str], list[tuple[str, str]]]]) -> None:
-        def write(table):
-            (tier, table_id), columns = table
-            typed = [F.lit(None).cast(ColumnType(t).spark_type).alias(storage_column(n)) for n, t in columns]
-            none = self.spark.range(0, 0, 1, 1).select(F.lit(None).cast("string").alias("table_id"), *typed)
-            none.write.parquet(self._part(tier, table_id, True))
-
-        with ThreadPoolExecutor(max_workers=8) as pool:  # tiny jobs that wait for the file system
-            list(pool.map(write, tables))
+        """An empty file with the table's types for each table: too little for a Spark job each."""
+        types = {"date": pa.date32(), "int": pa.int32(), "varchar": pa.string()}
+        for (tier, table_id), columns in tables:
+            kinds = [ColumnType(t).kind for _, t in columns]
+            schema = pa.schema([("table_id", pa.string()), *((position_column(i, k), types[k]) for i, k in enumerate(kinds))])
+            data = io.BytesIO()
+            pq.write_table(schema.empty_table(), data)
+            self._fs.write_bytes(f"{self._part(tier, table_id, True)}/empty.parquet", data.getvalue())
 
     def _rows(self, path: str) -> DataFrame:
         reader = self.spark.read
@@ -206,40 +173,45 @@ class Staging:
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
         """Validate and load every cataloged table in one pass; returns per-table counts and decisions."""
         columns = self.all_columns()
-        superset = sorted({(n, ty) for cols in columns.values() for n, ty in cols})
-        widest = max((len(c) for c in columns.values()), default=0)
-        # The schema map comes from the catalog rows already on the driver: its
-        # size (one row per table) is known exactly, so it is broadcast as is.
+        # The schema map comes from the catalog rows already on the driver: one row per table.
+        kinds = {table: [ColumnType(t).kind for _, t in cols] for table, cols in columns.items()}
         schemas = self.spark.createDataFrame(
-            [(tier, tid, K.physical_name(tid), [n for n, _ in cols], [ColumnType(t).kind for _, t in cols],
-              [ColumnType(t).max_len for _, t in cols]) for (tier, tid), cols in sorted(columns.items())],
+            [(*table, K.physical_name(table[1]), [n for n, _ in cols], kinds[table], [ColumnType(t).max_len for _, t in cols])
+             for table, cols in sorted(columns.items())],
             "tier string, table_id string, table string, names array<string>, kinds array<string>, max_lens array<int>")
-        checked = checked_lines(lines, None, max_columns=widest, schemas=schemas)
+        positions = kinds_by_position(kinds.values())
+        checked = typed_lines(lines, schemas, positions)
         ok = F.col("problem").isNull()
         out = checked.select(
-            "tier", "table", "table_id", "object_key", "line_no",
-            *typed_columns(superset), F.col("problem.reason").alias("reason"),
-            F.col("problem.column_name").alias("column_name"), F.when(~ok, F.col("line")).alias("line"),
-            F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
+            "tier", "table", "table_id", "object_key", "line_no", *(position_column(*p) for p in positions),
+            F.col("problem.reason").alias("reason"), F.col("problem.column_name").alias("column_name"),
+            F.when(~ok, F.col("line")).alias("line"), F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
         # No shuffle before the write: every landed file belongs to one table,
         # so each input split writes into one or two table partitions.
         out.write.mode("append").partitionBy("tier", "table", "line_status").parquet(self.data_path)
         self._loaded_schema = out.schema
-        counts: dict[tuple[str, str], list[int]] = {k: [0, 0] for k in columns}
-        for r in (self._rows(self.data_path).groupBy("tier", "table_id", "line_status")
-                  .agg(F.count(F.lit(1)).alias("n")).collect()):
-            counts.setdefault((r["tier"], r["table_id"]), [0, 0])[0 if r["line_status"] == "good" else 1] += r["n"]
+        lost = F.col("reason") == UNREADABLE
+        counts = {table: (0, 0, None) for table in columns}
+        for r in (self._rows(self.data_path).groupBy("tier", "table_id")
+                  .agg(F.count_if(F.col("line_status") == "good").alias("good"),
+                       F.count_if((F.col("line_status") == "bad") & ~lost).alias("bad"),
+                       F.min(F.when(lost, F.struct("object_key", "line"))).alias("lost")).collect()):
+            counts[r["tier"], r["table_id"]] = r["good"], r["bad"], r["lost"]
         decided, failed = [], []
-        for (tier, table_id), (good, bad) in sorted(counts.items()):
-            loaded = bad <= max_bad_lines
-            if not loaded:
+        for (tier, table_id), (good, bad, lost) in sorted(counts.items(), key=lambda x: x[0]):
+            error = None
+            if lost:
+                error = f"unreadable file {lost['object_key']}: {lost['line']}"
+            elif bad > max_bad_lines:
+                error = f"{bad} bad lines, at most {max_bad_lines} allowed"
+            if error:
                 # A failed table keeps no rows: remove the good part this load wrote.
                 self._fs.delete_own(self._part(tier, table_id, True))
                 failed.append(((tier, table_id), columns[tier, table_id]))
-            decided.append((tier, table_id, good, bad, loaded))
+            decided.append((tier, table_id, good, bad, error is None, error))
         self._create_empty(failed)
         return self.spark.createDataFrame(
-            decided, "tier string, table_id string, good_lines bigint, bad_lines bigint, loaded boolean")
+            decided, "tier string, table_id string, good_lines bigint, bad_lines bigint, loaded boolean, error string")
 
     # -- read -----------------------------------------------------------
     def read(self, tier: str, table_id: str, columns: list[tuple[str, str]] | None = None,
@@ -248,12 +220,9 @@ class Staging:
         columns = columns if columns is not None else self.columns(tier, table_id)
         path = self._part(tier, table_id, True)
         if self._fs.exists(path) and (self._loaded_schema or not with_source):
-            df = self._rows(path)
-            present = set(df.columns)
-            select = [F.col(storage_column(n)).alias(n) if storage_column(n) in present
-                      else F.lit(None).cast(ColumnType(t).spark_type).alias(n) for n, t in columns]
             src = [F.col("object_key"), F.col("line_no")] if with_source else []
-            return df.select(*src, *select)
+            stored = (F.col(position_column(i, ColumnType(t).kind)).alias(n) for i, (n, t) in enumerate(columns))
+            return self._rows(path).select(*src, *stored)
         schema = ", ".join(f"`{n}` {ColumnType(t).spark_type}" for n, t in columns)
         if with_source:
             schema = "object_key string, line_no int, " + schema
@@ -286,6 +255,6 @@ class Staging:
             self._fs.delete_own(self._part(tier, table_id, True))
 
     def drop(self) -> None:
-        """Remove this run's staging data (created by this run)."""
+        """Remove this run's staging data, quarantine included."""
         self._fs.delete_own(self.data_path)
         self._fs.delete_own(self.catalog_path)

@@ -5,7 +5,8 @@ Inputs are two DataFrames describing the landing store:
 * ``objects(object_key, size_bytes, landed_at)`` - the listing;
 * ``lines(object_key, line_no, line)`` - the text lines of the landed objects.
 
-(:mod:`panelflow.sources.landing` builds both from a real folder tree.)  All
+(:mod:`panelflow.sources.landing` builds both from a real folder tree, and adds
+``error`` to the lines for objects that could not be read.)  All
 discovery is done with column expressions on the listing; the only data that
 is ever joined to the (large) line table is the handful of schema sidecars,
 which are filtered first by their key shape.
@@ -72,18 +73,24 @@ def object_text(keys: DataFrame, lines: DataFrame) -> DataFrame:
     keys by key shape before the join, and the key list is broadcast after a
     size check.
     """
-    sidecar_lines = lines.filter(K.is_sidecar(F.col("object_key"))).select("object_key", "line_no", "line")
+    error = _errors(lines)
+    sidecar_lines = lines.filter(K.is_sidecar(F.col("object_key"))).select("object_key", "line_no", "line", *error)
     joined = keys.select("object_key").distinct().join(sidecar_lines, "object_key", "left")
     text = F.array_join(
         F.transform(F.sort_array(F.collect_list(F.struct("line_no", "line"))), lambda x: x["line"]), "\n")
-    return joined.groupBy("object_key").agg(text.alias("text"))
+    return joined.groupBy("object_key").agg(text.alias("text"), *(F.max(c).alias(c) for c in error))
+
+
+def _errors(df: DataFrame) -> list[str]:
+    """The column that says what kept an object from being read, if the source has one."""
+    return [c for c in ("error",) if c in df.columns]
 
 
 def sidecar_match(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """The winning sidecar (greatest key in byte order) of each batch table and its header text."""
     winners = sidecars(objects).groupBy("table_id").agg(F.max("object_key").alias("object_key"))
     return winners.join(object_text(winners, lines), "object_key", "left").select(
-        "table_id", "object_key", F.coalesce(F.col("text"), F.lit("")).alias("header"))
+        "table_id", "object_key", F.coalesce(F.col("text"), F.lit("")).alias("header"), *_errors(lines))
 
 
 def clean_names(header) -> object:
@@ -98,8 +105,9 @@ def header_valid(names) -> object:
 
 def parsed_headers(headers: DataFrame) -> DataFrame:
     """``(table_id, object_key, names, valid)`` per header."""
-    names = clean_names(F.col("header"))
-    return headers.select("table_id", "object_key", names.alias("names"), header_valid(names).alias("valid"))
+    names, error = clean_names(F.col("header")), _errors(headers)
+    readable = [F.col(c).isNull() for c in error] or [F.lit(True)]
+    return headers.select("table_id", "object_key", names.alias("names"), (header_valid(names) & readable[0]).alias("valid"), *error)
 
 
 def dictionary_types(dictionary: DataFrame) -> DataFrame:
@@ -139,8 +147,7 @@ def schema_resolution(objects: DataFrame, lines: DataFrame, tiers: Sequence[str]
     """
     found = found if found is not None else table_discovery(objects, tiers)
     headers = headers if headers is not None else sidecar_match(objects, lines)
-    side = parsed_headers(headers).select(
-        "table_id", F.col("object_key").alias("sidecar_key"), "names", "valid")
+    side = parsed_headers(headers).withColumnRenamed("object_key", "sidecar_key")
     j = found.join(side, "table_id", "left")
     has = F.col("sidecar_key").isNotNull()
     return j.select(
@@ -150,6 +157,7 @@ def schema_resolution(objects: DataFrame, lines: DataFrame, tiers: Sequence[str]
         F.when(has & ~F.col("valid"), F.lit("invalid")).otherwise(F.lit("ok")).alias("status"),
         F.when(~has, F.lit(len(DEFAULT_COLUMNS))).when(F.col("valid"), F.size("names"))
         .cast("int").alias("n_columns"),
+        *_errors(headers),
     )
 
 

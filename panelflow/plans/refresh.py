@@ -8,9 +8,15 @@ Storage layout below a warehouse root (one root per target)::
     <root>/runs/<run id>/                   this run's staging namespaces and quarantine
 
 Every run works in a fresh run folder, so stopping a run at any point and
-starting it again needs no cleanup: the new run rebuilds staging from the
-landed files, publishes complete new versions (or nothing), and replaces the
-status and report tables.  Only the load log keeps the rows of both runs.
+starting it again needs no cleanup: the new run clears the staging that earlier
+runs of this process left, rebuilds it from the landed files, publishes complete
+new versions (or nothing), and replaces the status and report tables.  Only the
+load log keeps the rows of both runs.
+
+Failures stay where they arise.  A file that can't be read fails its own table; a
+target that can't be written misses the table, and `published.repair_targets`
+catches up on it; a check that fails is named in `problems`, and the other
+checks are reported.  Cleanse and checks use what the main target holds.
 
 The per-table publish jobs are independent Spark jobs submitted from a small
 thread pool; each reads only its own staging partitions.
@@ -19,19 +25,23 @@ thread pool; each reads only its own staging partitions.
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import keys as K
-from ..functions.dates import HISTORY_START, as_date, run_dates
+from ..functions.dates import HISTORY_START, as_date, run_dates, timestamp_lit
 from ..operators.sets import SchemaMismatch, tier_union
-from ..operators.sinks import LOAD_LOG_SCHEMA, TableStore, append_load_log, read_load_log
+from ..operators.joins import broadcast_if_small
+from ..operators.sinks import LOAD_LOG_SCHEMA, SOURCE_COLUMN, TableStore, append_load_log, read_load_log
+from ..sources.landing import list_objects, read_lines
 from ..sources.tables import key_columns, time_column
+from ..workspace import FileSystem, ensure_checkpoint_dir
 from . import cleanse as C
 from . import landing as L
 from . import quality as Q
@@ -44,18 +54,45 @@ PROBLEM_SCHEMA = "step string, table_id string, error string"
 INGEST_SCHEMA = "tier string, table_id string, status string, rows_loaded bigint, bad_lines bigint, error string"
 
 
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
 class RunStopped(RuntimeError):
     """Raised when a run is stopped on purpose after a named step."""
 
 
 @dataclass(frozen=True)
 class LandingSource:
-    """The landed objects, their lines, and the two configuration tables."""
+    """The landed objects, their lines, and the two configuration tables.
+
+    ``sidecar_lines`` are those of the schema sidecars alone, where they can be had
+    without reading the data files; if unset, they are taken from ``lines``.
+    """
 
     objects: DataFrame
     lines: DataFrame
     allow_list: DataFrame
     dictionary: DataFrame
+    sidecar_lines: DataFrame | None = None
+
+    def landed_before(self, when: dt.datetime) -> LandingSource:
+        """The store as it was at that time."""
+        objects = self.objects.filter(F.col("landed_at") < timestamp_lit(when))
+        keys = broadcast_if_small(objects.select("object_key"))
+        sides = None if self.sidecar_lines is None else self.sidecar_lines.join(keys, "object_key", "left_semi")
+        return replace(self, objects=objects, lines=self.lines.join(keys, "object_key", "left_semi"), sidecar_lines=sides)
+
+
+def landing_store(spark: SparkSession, root: str, allow_list: DataFrame, dictionary: DataFrame) -> LandingSource:
+    """The source for a landing folder or object store, listed once.
+
+    Schemas are found by reading the sidecars alone, and loading reads the data files alone.
+    """
+    ensure_checkpoint_dir(spark)
+    objects = list_objects(spark, root).checkpoint()
+    key = F.col("object_key")
+    return LandingSource(objects, read_lines(spark, root, objects.filter(K.is_data_file(key))), allow_list, dictionary,
+                         read_lines(spark, root, L.sidecars(objects).join(objects, "object_key").select(objects.columns)))
 
 
 @dataclass
@@ -72,6 +109,7 @@ class RefreshConfig:
     skip_tiers: Sequence[str] = ()
     publish_threads: int = 4
     stop_after: str | None = None  # a step name; stops the run there (controlled restarts)
+    run_time: dt.datetime | None = None  # when readers see what the run publishes; now, if unset
 
 
 @dataclass
@@ -114,6 +152,9 @@ class DailyRefresh:
         self.problem_rows: list[tuple] = []
         self.report: DataFrame | None = None
         self.log_rows: dict[str, list[tuple]] = {}
+        self.main_tables: set[str] = set()  # tables that the main target received from this run
+        when = config.run_time
+        self.run_nanoseconds = time.time_ns() if when is None else (when - EPOCH) // dt.timedelta(microseconds=1) * 1000
 
     # ------------------------------------------------------------------
     def _step_done(self, name: str) -> None:
@@ -124,21 +165,34 @@ class DailyRefresh:
         self.log_rows.setdefault(tier, []).append((as_date(self.cfg.execution_date), source, action, table_id))
 
     # -- prepare --------------------------------------------------------
+    def _reset_staging(self) -> None:
+        """Clear what earlier runs left in staging; another process's files are left to it and named."""
+        files = FileSystem(self.spark)
+        for run_id in files.list_dirs(f"{self.wh.main}/runs"):
+            left = Staging(self.spark, f"{self.wh.main}/runs/{run_id}")
+            if run_id != self.wh.run_id and left.exists():
+                try:
+                    left.drop()
+                except PermissionError as exc:
+                    self._problem("prepare", None, exc)
+
     def prepare(self) -> DataFrame:
         """Resolve schemas of the selected tables and create this run's staging tables."""
         s, cfg = self.src, self.cfg
+        self._reset_staging()
+        sides = s.lines if s.sidecar_lines is None else s.sidecar_lines
         # Discovery results are one row per table or sidecar: computed once and
         # kept in memory for the steps of this run.  Materialising them gives
         # the optimizer their measured size, so later joins against them are
         # planned as broadcasts without a shuffle when they are small.
         found = L.table_discovery(s.objects).cache()
-        headers = L.sidecar_match(s.objects, s.lines).cache()
+        headers = L.sidecar_match(s.objects, sides).cache()
         found.count()
         headers.count()
-        resolution = L.selected_resolution(s.objects, s.lines, s.allow_list, cfg.only, cfg.skip_tiers,
+        resolution = L.selected_resolution(s.objects, sides, s.allow_list, cfg.only, cfg.skip_tiers,
                                            headers=headers, found=found).cache()
-        decisions = resolution.select("tier", "table_id", "status", "sidecar_key").collect()  # one row per table
-        catalog = L.schema_catalog(self.spark, s.objects, s.lines, s.allow_list, s.dictionary, cfg.only,
+        decisions = resolution.collect()  # one row per table
+        catalog = L.schema_catalog(self.spark, s.objects, sides, s.allow_list, s.dictionary, cfg.only,
                                    cfg.skip_tiers, headers=headers, found=found, resolution=resolution)
         self.staging.create(catalog)
         self.catalog = self.staging.catalog()
@@ -148,6 +202,8 @@ class DailyRefresh:
                 self._log(r["tier"], "create", "created", r["table_id"])
             else:
                 err = f"invalid schema sidecar {r['sidecar_key']}: empty or repeated column name"
+                if "error" in r and r["error"]:
+                    err = f"unreadable schema sidecar {r['sidecar_key']}: {r['error']}"
                 self.status_rows.append(("create", r["tier"], r["table_id"], "failed", err))
                 self._log(r["tier"], "create", "failed", r["table_id"])
         for cached in (found, headers, resolution):
@@ -164,27 +220,24 @@ class DailyRefresh:
             if status == "failed":
                 rows.append((tier, table_id, "failed", 0, None, f"create failed: {err}"))
                 continue
-            d = decided.get((tier, table_id))
-            good, bad, ok = (d["good_lines"], d["bad_lines"], d["loaded"]) if d else (0, 0, True)
-            if ok:
-                rows.append((tier, table_id, "loaded", good, bad, None))
-            else:
-                rows.append((tier, table_id, "failed", 0, bad,
-                             f"{bad} bad lines, at most {self.cfg.max_bad_lines} allowed"))
-        for tier, table_id, status, *_ in rows:
-            self.status_rows.append(("load", tier, table_id, status,
-                                     next(r[5] for r in rows if r[0] == tier and r[1] == table_id)))
+            d = decided[tier, table_id]
+            rows.append((tier, table_id, "loaded" if d["loaded"] else "failed", d["good_lines"] if d["loaded"] else 0, d["bad_lines"], d["error"]))
+        for tier, table_id, status, _, _, error in rows:
+            self.status_rows.append(("load", tier, table_id, status, error))
             self._log(tier, "load", status, table_id)
         self.ingest_rows = rows
         self._step_done("ingest")
         return _rows_df(self.spark, rows, INGEST_SCHEMA)
 
     # -- consolidate ----------------------------------------------------
+    def staged_union(self, table_id: str) -> DataFrame:
+        """Both tiers of a loaded table under the batch tier's columns, with the landed file of each row."""
+        tiers = (self.staging.read(tier, table_id, with_source=True).drop("line_no") for tier in K.TIERS)
+        return tier_union(*(rows.withColumnRenamed("object_key", SOURCE_COLUMN) for rows in tiers))
+
     def _publish_one(self, table_id: str) -> tuple:
         try:
-            batch = self.staging.read("batch", table_id)
-            upload = self.staging.read("auto_upload", table_id)
-            union = tier_union(batch, upload)
+            union = self.staged_union(table_id)
         except SchemaMismatch as exc:
             return (table_id, "failed", None, f"SchemaMismatch: {exc}")
         loaded = sum(n for _, i, status, n, *_ in self.ingest_rows if i == table_id and status == "loaded")
@@ -195,21 +248,27 @@ class DailyRefresh:
         return (table_id, "failed", None, "; ".join(errors)) if errors else (table_id, "published", staged, None)
 
     def _write_targets(self, df: DataFrame, table_id: str, name: str, rows: int | None) -> list[str]:
-        """Replace a table in each target on its own; a failed target keeps its earlier version."""
+        """Replace a table in each target on its own; a failed target keeps its earlier version.
+
+        All targets get the same version name, which tells later which of them miss it.
+        """
         errors = []
+        version = self.wh.published().next_version(name, self.run_nanoseconds)
         for root in self.wh.roots:
             try:
-                self.wh.published(root).replace(df, name)
+                self.wh.published(root).replace(df, name, version)
                 self.target_rows.append((table_id, root, "published", rows, None))
+                if root == self.wh.roots[0]:
+                    self.main_tables.add(table_id)
             except Exception as exc:
                 errors.append(f"{root}: {type(exc).__name__}: {exc}")
                 self.target_rows.append((table_id, root, "failed", None, errors[-1]))
         return errors
 
-    def _problem(self, step: str, table_id: str, exc: Exception) -> None:
+    def _problem(self, step: str, table_id: str | None, exc: Exception) -> None:
         self.problem_rows.append((step, table_id, f"{type(exc).__name__}: {exc}"))
 
-    def consolidate(self) -> DataFrame:
+    def consolidate(self, drop_staging: bool = True) -> DataFrame:
         loaded = {(t, i) for t, i, st, *_ in self.ingest_rows if st == "loaded"}
         ids = sorted({i for _, i, *_ in self.ingest_rows})
         to_publish = [i for i in ids if ("batch", i) in loaded and ("auto_upload", i) in loaded]
@@ -221,14 +280,15 @@ class DailyRefresh:
         self.publish_rows = rows
         for table_id, status, _, err in rows:
             self.status_rows.append(("publish", None, table_id, status, err))
-        self.staging.drop_tables()
+        if drop_staging:
+            self.staging.drop_tables()
         self._step_done("consolidate")
         return _rows_df(self.spark, rows, PUBLISH_SCHEMA)
 
     # -- cleanse --------------------------------------------------------
     def cleanse(self) -> None:
         name = K.physical_name(self.cfg.cleanse_table)
-        if not any(r[0] == self.cfg.cleanse_table and r[1] == "published" for r in self.publish_rows):
+        if self.cfg.cleanse_table not in self.main_tables:
             self._step_done("cleanse")
             return
         try:
@@ -239,36 +299,40 @@ class DailyRefresh:
         self._step_done("cleanse")
 
     # -- checks ---------------------------------------------------------
-    def checks(self) -> DataFrame:
+    def _check(self, check: str, table_id: str) -> DataFrame:
+        """The report row of one check on one published table."""
         cfg = self.cfg
-        published = [r[0] for r in self.publish_rows if r[1] == "published"]
-        watched = [t for t in cfg.watch if t in published]
         rd = run_dates(cfg.execution_date, cfg.lag_days, cfg.lookback_days)
-        findings, checks = None, []
-        for i, table_id in enumerate(watched):
-            df = self.wh.published().read(K.physical_name(table_id))
-            planned = {
-                Q.MISSING: lambda df, t: Q.missing_dates(self.spark, df, cfg.start, rd.cutoff, t).select("day"),
-                Q.DUPLICATE: lambda df, t: Q.duplicate_dates(df, key_columns(df.columns), t).select(F.col(t).alias("day")),
-            }
-            if i == 0 and watched[0] == (cfg.watch[0] if cfg.watch else None):
-                planned[Q.VARIATION] = lambda df, t: Q.daily_variation(
-                    df, rd.from_date, cfg.threshold, t, "uniquevisitors").select(F.col(t).alias("day"))
-            for check, plan in planned.items():
-                try:
-                    found = plan(df, time_column(df.columns)).select(
-                        F.lit(check).alias("check"), "day", F.lit(table_id).alias("table_name"))
-                except Exception as exc:  # such as a table without the measure; the other checks go on
-                    self._problem(check, table_id, exc)
-                    continue
-                checks.append((check, table_id))
-                findings = found if findings is None else findings.unionByName(found)
-        check_df = _rows_df(self.spark, checks, "check string, table_name string")
-        if findings is None:
-            findings = _rows_df(self.spark, [], "check string, day date, table_name string")
-        self.report = Q.report(findings, check_df)
-        for root in self.wh.roots[:1]:
-            self.wh.reports(root).replace(self.report, "check_report")
+        rows = self.wh.published().read(K.physical_name(table_id))
+        day = time_column(rows.columns)
+        if check == Q.MISSING:
+            found = Q.missing_dates(self.spark, rows, cfg.start, rd.cutoff, day).select("day")
+        elif check == Q.DUPLICATE:
+            found = Q.duplicate_dates(rows, key_columns(rows.columns), day).select(F.col(day).alias("day"))
+        else:
+            found = Q.daily_variation(rows, rd.from_date, cfg.threshold, day, "uniquevisitors").select(F.col(day).alias("day"))
+        name = F.lit(check).alias("check"), F.lit(table_id).alias("table_name")
+        return Q.report(found.select("day", *name), self.spark.range(1).select(*name))
+
+    def checks(self) -> DataFrame:
+        """Run each check and store its result on its own, at the same time; then the report of all that ended."""
+        watched = [t for t in self.cfg.watch if t in self.main_tables]
+        planned = [(check, t) for t in watched for check in Q.CHECK_ORDER if check != Q.VARIATION or t == self.cfg.watch[0]]
+        folder = f"{self.staging.run_dir}/checks"
+
+        def store(numbered):
+            n, (check, table_id) = numbered
+            try:
+                self._check(check, table_id).write.parquet(f"{folder}/{n}")
+                return f"{folder}/{n}"
+            except Exception as exc:  # such as a table without the measure, or a value that isn't a date
+                self._problem(check, table_id, exc)
+
+        with ThreadPoolExecutor(max_workers=len(Q.CHECK_ORDER)) as pool:
+            stored = [path for path in pool.map(store, enumerate(planned)) if path]
+        self.report = (self.spark.read.parquet(*stored) if stored else
+                       _rows_df(self.spark, [], "check string, table_name string, passed boolean, n_findings bigint, detail string"))
+        self.wh.reports().replace(self.report, "check_report")
         self._step_done("checks")
         return self.wh.reports().read("check_report")
 
@@ -276,6 +340,14 @@ class DailyRefresh:
     def status_table(self) -> DataFrame:
         return ordered_status(self.spark, self.status_rows)
 
+    def status_with_rows(self) -> DataFrame:
+        """One row per stage, tier and table, with the rows that the stage gave the table; NULL if it failed or was skipped."""
+        rows = {("load", tier, i): n for tier, i, status, n, *_ in self.ingest_rows if status == "loaded"}
+        rows |= {("publish", None, i): n for i, status, n, _ in self.publish_rows if status == "published"}
+        rows |= {(stage, tier, i): 0 for stage, tier, i, status, _ in self.status_rows if status == "created"}
+        return _rows_df(self.spark, [(*r[:4], rows.get(r[:3]), r[4]) for r in self.status_rows],
+                        "stage string, tier string, table_id string, status string, rows bigint, error string")
+
     def finish(self) -> None:
         self.wh.reports().replace(self.status_table(), "run_status")
         for tier, rows in sorted(self.log_rows.items()):

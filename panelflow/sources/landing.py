@@ -15,6 +15,10 @@ to the range that holds its first byte.  A first, cheap pass counts the line
 starts of every range; a window over the ranges of each file (one row per
 range) turns the counts into each range's first line number; the second pass
 reads the ranges and numbers their lines.
+
+A file that can't be read, such as one deleted since the listing, doesn't end
+the job: it gives a row without text whose ``error`` says what happened, for the
+caller to fail the file's own table.
 """
 
 from __future__ import annotations
@@ -28,7 +32,7 @@ from pyspark.sql import functions as F
 from ..functions.keys import TIERS
 
 OBJECTS_SCHEMA = "object_key string, size_bytes bigint, landed_at timestamp"
-LINES_SCHEMA = "object_key string, line_no int, line string"
+LINES_SCHEMA = "object_key string, line_no int, line string, error string"
 
 
 def store_uri(root: str) -> str:
@@ -101,11 +105,11 @@ CHUNK_BYTES = 64 << 20
 
 
 def _ranges(objects: DataFrame, chunk_bytes: int) -> DataFrame:
-    """``(object_key, size_bytes, start, end)`` byte ranges covering every non-empty object."""
+    """``(object_key, size_bytes, start, end)`` byte ranges covering every object; an empty one has an empty range."""
     size = F.col("size_bytes")
-    starts = F.sequence(F.lit(0).cast("bigint"), ((size - 1) / chunk_bytes).cast("bigint") * chunk_bytes,
+    starts = F.sequence(F.lit(0).cast("bigint"), (F.greatest(size - 1, F.lit(0)) / chunk_bytes).cast("bigint") * chunk_bytes,
                         F.lit(chunk_bytes).cast("bigint"))
-    return (objects.filter(size > 0).select("object_key", "size_bytes", F.explode(starts).alias("start"))
+    return (objects.select("object_key", "size_bytes", F.explode(starts).alias("start"))
             .withColumn("end", F.least(F.col("start") + chunk_bytes, size)))
 
 
@@ -114,7 +118,7 @@ def _line_starts(data: bytes, base: int, start: int, end: int) -> list[int]:
 
     ``data`` holds the file bytes from position ``base`` (``base <= max(start - 1, 0)``).
     """
-    out = [0] if start == 0 else []
+    out = [0] if start == 0 < end else []
     i = data.find(b"\n", max(start - 1, 0) - base)
     while i != -1 and base + i + 1 < end:
         out.append(base + i + 1)
@@ -122,8 +126,26 @@ def _line_starts(data: bytes, base: int, start: int, end: int) -> list[int]:
     return out
 
 
+def _read_range(filesystem, path: str, size: int, start: int, end: int, chunk_bytes: int, whole_lines: bool) -> tuple[bytes, int, list[int]]:
+    """Bytes of a file from just before ``start``, their position, and the line starts in the range.
+
+    With ``whole_lines`` the bytes go on to the end of the range's last line.
+    """
+    lo = max(start - 1, 0)
+    with filesystem.open_input_file(path) as fh:
+        fh.seek(lo)
+        data = fh.read(end - lo)
+        starts = _line_starts(data, lo, start, end)
+        while whole_lines and starts and data.find(b"\n", starts[-1] - lo) == -1 and lo + len(data) < size:
+            more = fh.read(min(chunk_bytes, size - lo - len(data)))
+            if not more:
+                break
+            data += more
+    return data, lo, starts
+
+
 def read_lines(spark: SparkSession, root: str, objects: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Lines of the listed objects that hold text (empty objects give no lines)."""
+    """``(object_key, line_no, line, error)``: the lines of the listed objects, or what kept an object from being read."""
     ranges = _ranges(objects, chunk_bytes)
 
     def count_starts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -131,11 +153,10 @@ def read_lines(spark: SparkSession, root: str, objects: DataFrame, chunk_bytes:
         for batch in batches:
             counts = []
             for key, size, start, end in batch[["object_key", "size_bytes", "start", "end"]].itertuples(index=False):
-                lo = max(start - 1, 0)
-                with filesystem.open_input_file(f"{base}/{key}") as fh:
-                    fh.seek(lo)
-                    data = fh.read(end - lo)
-                counts.append(len(_line_starts(data, lo, start, end)))
+                try:
+                    counts.append(len(_read_range(filesystem, f"{base}/{key}", size, start, end, chunk_bytes, False)[2]))
+                except OSError:  # reported when the lines are read
+                    counts.append(0)
             yield batch.assign(n_lines=counts)[["object_key", "start", "n_lines"]]
 
     counted = ranges.repartition("object_key", "start").mapInPandas(
@@ -150,17 +171,11 @@ def read_lines(spark: SparkSession, root: str, objects: DataFrame, chunk_bytes:
         for batch in batches:
             for key, size, start, end, first in batch[
                     ["object_key", "size_bytes", "start", "end", "first_line"]].itertuples(index=False):
-                lo = max(start - 1, 0)
-                with filesystem.open_input_file(f"{base}/{key}") as fh:
-                    fh.seek(lo)
-                    data = fh.read(end - lo)
-                    starts = _line_starts(data, lo, start, end)
-                    # The last line may run past the range: read on to its line feed.
-                    while starts and data.find(b"\n", starts[-1] - lo) == -1 and lo + len(data) < size:
-                        more = fh.read(min(chunk_bytes, size - lo - len(data)))
-                        if not more:
-                            break
-                        data += more
+                try:
+                    data, lo, starts = _read_range(filesystem, f"{base}/{key}", size, start, end, chunk_bytes, True)
+                except OSError as exc:
+                    yield pd.DataFrame({"object_key": [key], "line_no": [None], "line": [None], "error": [f"{type(exc).__name__}: {exc}"]})
+                    continue
                 texts = []
                 for p in starts:
                     stop = data.find(b"\n", p - lo)
@@ -168,6 +183,6 @@ def read_lines(spark: SparkSession, root: str, objects: DataFrame, chunk_bytes:
                     texts.append(raw.decode("utf-8", errors="replace"))
                 if texts:
                     yield pd.DataFrame({"object_key": key, "line_no": range(first + 1, first + 1 + len(texts)),
-                                        "line": texts})
+                                        "line": texts, "error": None})
 
     return numbered.repartition("object_key", "start").mapInPandas(read_ranges, LINES_SCHEMA)

@@ -14,6 +14,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Folders and files that this process made: only these, and what they hold, may be deleted.
+_made: set[str] = set()
+
+
 class NoSharedFolder(RuntimeError):
     """The session names no shared folder for working data."""
 
@@ -30,7 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder below the shared folder (not created yet)."""
-    return f"{shared_dir(spark)}/panelflow/{label}-{uuid.uuid4().hex[:12]}"
+    return made_here(f"{shared_dir(spark)}/panelflow/{label}-{uuid.uuid4().hex[:12]}")
+
+
+def made_here(path: str) -> str:
+    """Note that this process makes `path`, which no other one uses; returns it."""
+    _made.add(path.rstrip("/"))
+    return path
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
@@ -68,10 +78,13 @@ class FileSystem:
         fs.mkdirs(p)
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode("utf-8"))
+
+    def write_bytes(self, path: str, data: bytes) -> None:
         fs, p = self._path(path)
         out = fs.create(p, True)
         try:
-            out.write(bytearray(text.encode("utf-8")))
+            out.write(bytearray(data))
         finally:
             out.close()
 
@@ -89,8 +102,15 @@ class FileSystem:
         finally:
             stream.close()
 
+    def is_own(self, path: str) -> bool:
+        """Whether this process made `path` or a folder that holds it."""
+        parts = path.rstrip("/").split("/")
+        return any("/".join(parts[:n]) in _made for n in range(len(parts), 0, -1))
+
     def delete_own(self, path: str) -> None:
-        """Delete a folder this process created earlier in the same run."""
+        """Delete what this process made; anything else is refused."""
+        if not self.is_own(path):
+            raise PermissionError(f"not made by this process: {path}")
         fs, p = self._path(path)
         if fs.exists(p):
             fs.delete(p, True)

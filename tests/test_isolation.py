@@ -44,7 +44,7 @@ def test_names_targets_and_checks_are_isolated(spark, scratch):
     targets = {(r.table_id, r.target): r.status for r in wh.reports().read("targets").collect()}
     assert targets == {(t, root): "failed" if root == roots[1] else "published" for t in expected for root in roots}
     assert {r.status for r in wh.reports().read("run_status").where("stage = 'publish'").collect()} == {"failed"}
-    assert report == set()  # no table is published everywhere, so none is checked
+    assert report == {"missing_dates", "duplicate_dates"}  # the main target holds the table
 
 
 def test_a_table_without_the_measure_keeps_its_other_checks(spark):
