@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.dates import HISTORY_START, run_dates
+from .functions.keys import physical_name
 from .operators import aggregates as A
 from .operators import filters as FL
 from .operators import sinks as S
@@ -29,6 +30,8 @@ from .plans import landing as L
 from .plans import quality as Q
 from .plans import refresh as R
 from .plans import restatement as RS
+from .plans import tracing as TR
+from .plans.published import version_history
 from .sources import tables as T
 from .workspace import new_work_dir
 
@@ -480,6 +483,54 @@ def consolidation_reconciliation(spark, d):
     return R.reconciliation(spark, run.src, run.publish_rows, run.wh.published())
 
 
+def _published(spark, d) -> R.DailyRefresh:
+    run = _refresh(spark, d)
+    run.prepare()
+    run.ingest()
+    run.consolidate()
+    return run
+
+
+def reconciliation_by_day(spark, d):
+    """Landed lines against published rows for each published table and day."""
+    run = _published(spark, d)
+    return TR.reconciliation_by_day(spark, run.src.lines, run.wh.published(), sorted(run.main_tables))
+
+
+def duplicate_source_files(spark, d, watch=("streamco$stream", "vidhub$streaming_qp")):
+    """The landed files that brought the repeated keys of the watched published tables."""
+    run = _published(spark, d)
+    return TR.duplicate_source_files(spark, run.wh.published(), [t for t in watch if t in run.main_tables])
+
+
+def retailer_checkout_share(spark, d):
+    """Each published checkout table's share of all checkout visitors, by month."""
+    run = _published(spark, d)
+    share = AN.checkout_share({i: run.wh.published().read(physical_name(i)) for i in sorted(run.main_tables)})
+    return share if share is not None else spark.createDataFrame([], "table_id string, month date, visitors bigint, share double").select(
+        "month", "table_id", "visitors", "share")
+
+
+RUN_TIMES = tuple(dt.datetime(*day, 5, tzinfo=dt.timezone.utc)
+                  for day in ((2024, 11, 15), (2024, 12, 1), (2024, 12, 15), (2025, 1, 1), (2025, 1, 15)))
+
+
+def publish_at(spark, d, run_times=RUN_TIMES) -> R.Warehouse:
+    """Publish at each time in turn what had landed before it, all into one warehouse."""
+    root = new_work_dir(spark, "warehouse")
+    for when in run_times:
+        run = R.DailyRefresh(spark, _landing(spark, d).landed_before(when), R.Warehouse(spark, [root]), R.RefreshConfig(when.date(), run_time=when))
+        run.prepare()
+        run.ingest()
+        run.consolidate()
+    return run.wh
+
+
+def published_version_history(spark, d, run_times=RUN_TIMES):
+    """Every complete version of each published table after several runs, with its rows and when readers saw it."""
+    return version_history(publish_at(spark, d, run_times).published())
+
+
 def load_log(spark, d):
     run = _refresh(spark, d)
     run.run()

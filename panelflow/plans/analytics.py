@@ -14,12 +14,15 @@ Design notes for large inputs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import date_lit, month_start
 from ..operators.aggregates import daily_total, null_safe_sum, zero_sum
+from ..sources.tables import time_column
 from ..workspace import ensure_checkpoint_dir
 
 
@@ -183,6 +186,28 @@ def forecast_anomaly(df: DataFrame, weeks: int = 8, k: float = 3.0, min_history:
     )
 
 
+CHECKOUT_SUFFIXES = ("$checkouts", "$checkouts_qp")
+
+
+def checkout_share(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Each checkout table's monthly share of the visitors of all of them; ``tables`` by table id.
+
+    Tables of another kind, or without a time column or ``uniqueguids``, count in no total.
+    None if no table is left.
+    """
+    monthly = [
+        rows.select(F.lit(table_id).alias("table_id"), F.trunc(F.col(time_column(rows.columns)), "month").alias("month"), "uniqueguids")
+        for table_id, rows in tables.items()
+        if table_id.endswith(CHECKOUT_SUFFIXES) and "uniqueguids" in rows.columns and {"date", "udate"} & set(rows.columns)]
+    if not monthly:
+        return None
+    visitors = (reduce(DataFrame.unionByName, monthly).filter(F.col("month").isNotNull())
+                .groupBy("month", "table_id").agg(zero_sum("uniqueguids").alias("visitors")))
+    total = F.sum("visitors").over(Window.partitionBy("month"))  # one row per table
+    return visitors.withColumn("share", F.when(total != 0, F.col("visitors") / total))
+
+
+
 TOP_EPISODES_MONTHLY_SQL = """
 SELECT month, CAST(rank AS INTEGER) AS rank, episodeid, pageviews_total FROM (
   SELECT *, ROW_NUMBER() OVER (PARTITION BY month ORDER BY pageviews_total DESC NULLS LAST, episodeid) AS rank

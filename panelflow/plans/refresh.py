@@ -46,6 +46,7 @@ from . import cleanse as C
 from . import landing as L
 from . import quality as Q
 from .ingest import Staging
+from .published import repair_targets, version_history
 
 STATUS_SCHEMA = "stage string, tier string, table_id string, status string, error string"
 PUBLISH_SCHEMA = "table_id string, status string, rows bigint, error string"
@@ -152,6 +153,7 @@ class DailyRefresh:
         self.problem_rows: list[tuple] = []
         self.report: DataFrame | None = None
         self.log_rows: dict[str, list[tuple]] = {}
+        self.versions: dict[str, str] = {}  # storage name of each table written, and its version
         self.main_tables: set[str] = set()  # tables that the main target received from this run
         when = config.run_time
         self.run_nanoseconds = time.time_ns() if when is None else (when - EPOCH) // dt.timedelta(microseconds=1) * 1000
@@ -253,7 +255,7 @@ class DailyRefresh:
         All targets get the same version name, which tells later which of them miss it.
         """
         errors = []
-        version = self.wh.published().next_version(name, self.run_nanoseconds)
+        version = self.versions[name] = self.wh.published().next_version(name, self.run_nanoseconds)
         for root in self.wh.roots:
             try:
                 self.wh.published(root).replace(df, name, version)
@@ -285,6 +287,21 @@ class DailyRefresh:
         self._step_done("consolidate")
         return _rows_df(self.spark, rows, PUBLISH_SCHEMA)
 
+    def repair_targets(self) -> DataFrame:
+        """Write the tables again to the targets that missed them; to be called while staging is there.
+
+        One row per table and target: the first outcome, whether the repair wrote it, and the rows now there.
+        """
+        reports = self.wh.reports()
+        reports.replace(_rows_df(self.spark, self.target_rows, TARGET_SCHEMA), "targets")  # lasts if the repair doesn't
+        repaired = repair_targets(self.spark, self.wh.roots, self.versions, lambda name: self.staged_union(K.logical_name(name)))
+        repaired = {(r["table_id"], r["target"]) for r in repaired.collect() if r["repaired"]}
+        counts = {(r["table_id"], root): r["rows"] for root in self.wh.roots
+                  for r in version_history(self.wh.published(root)).filter("visible_until is null").collect()}  # one row per table
+        rows = [(i, root, "written" if status == "published" else "failed", error, (i, root) in repaired, counts.get((i, root)))
+                for i, root, status, _, error in self.target_rows]
+        return _rows_df(self.spark, rows, "table_id string, target string, first_status string, error string, repaired boolean, rows bigint")
+
     # -- cleanse --------------------------------------------------------
     def cleanse(self) -> None:
         name = K.physical_name(self.cfg.cleanse_table)
