@@ -1,20 +1,21 @@
 """Deal documents to shards of even size that keep linked documents together.
 
 Balanced label propagation.  Links are rows (doc_id, hub): documents with a hub in common are
-linked (equal texts, a site, a thread).  Every document starts on the shard that a hash of
-its smallest hub names, or of its own id.  Then, round by round:
+linked (equal texts, a site, a thread).  Every document starts on the shard that a hash of its
+own id names, so linked documents are scattered.  Then, round by round:
 
 1. each hub adds up its documents' bytes by shard, and prefers the fullest one;
 2. each document adds up its hubs' votes and wishes for the shard with most;
 3. of those who wish for a shard as many move as it has room for, whole hubs first: a hub's
    documents draw one common number, which is compared to the room over the demand.
 
-Rounds end when nobody wishes to move.  Last, shards over their even share hand documents to
-those under it: unlinked documents first, then those of hubs too large for any shard, then
-the others.  Sizes end within about one document of each other.
+Rounds end when nobody wishes to move; in the last one all who still do move, room or not.
+Hubs with more bytes than a shard's share have no vote and stay scattered.  Last, shards over their
+even share hand documents to those under it: unlinked documents first, then those of such large hubs.
+Other linked documents are parted only if a shard is still more than `TOLERANCE` over its share.
 
-Hubs are never gathered: votes are sums, so a hub may hold any share of the documents, and one
-that is larger than a shard is split.  Only sums per shard reach the driver.
+Hubs are never gathered: votes are sums, so a hub may hold any share of the documents.  Only sums
+per shard reach the driver.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from panelflow.workspace import ensure_checkpoint_dir
 from .ordering import join_in_parts, row_slots, running_sum
 
 SLACK = 1.05
+TOLERANCE = 0.01
 
 
 def _sizes(labels: DataFrame, shards: int) -> list[int]:
@@ -42,30 +44,32 @@ def _lookup(index: Column, values: list) -> Column:
 
 def _wishes(labels: DataFrame, links: DataFrame) -> DataFrame:
     """(doc_id, hub, wish): the shard with most of the linked bytes, for each linked document."""
-    best = F.max(F.struct("votes", (-F.col("shard")).alias("order")))["order"]
+    best = F.max(F.struct("votes", F.xxhash64("hub", "shard").alias("order"), "shard"))  # the hash settles ties
     votes = links.join(labels.drop("hub"), "doc_id").groupBy("hub", "shard").agg(F.sum("size").alias("votes"))
-    hubs = votes.groupBy("hub").agg((-best).alias("shard"), F.max("votes").alias("votes"))
+    hubs = votes.groupBy("hub").agg(best["shard"].alias("shard"), F.max("votes").alias("votes"))
     return (join_in_parts(links, hubs, "hub", "doc_id").groupBy("doc_id", "shard").agg(F.sum("votes").alias("votes"), F.min("hub").alias("hub"))
-            .groupBy("doc_id").agg((-best).alias("wish"), F.min("hub").alias("hub")))
+            .groupBy("doc_id").agg(best["shard"].alias("wish"), F.min("hub").alias("hub")))
 
 
 def propagate(docs: DataFrame, links: DataFrame, shards: int, rounds: int = 5) -> DataFrame:
     """(doc_id, size, hub, shard) after label propagation; hub is null for unlinked documents."""
     first = links.groupBy("doc_id").agg(F.min("hub").alias("hub"))
-    start = F.when(F.col("hub").isNull(), F.xxhash64("doc_id")).otherwise(F.xxhash64("hub"))
-    labels = docs.join(first, "doc_id", "left").withColumn("shard", F.pmod(start, F.lit(shards)).cast("int")).checkpoint()
+    start = F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int")
+    labels = docs.join(first, "doc_id", "left").withColumn("shard", start).checkpoint()
+    share = sum(_sizes(labels, shards)) / shards
+    voters = links.join(docs, "doc_id").groupBy("hub").agg(F.sum("size").alias("size")).where(F.col("size") <= share)
+    links = join_in_parts(links, voters.select("hub"), "hub", "doc_id").checkpoint()
     for number in range(rounds):
-        room = sum(_sizes(labels, shards)) / shards * SLACK
         moves = (_wishes(labels, links).withColumnRenamed("hub", "_hub").join(labels, "doc_id")
                  .where(F.col("wish") != F.col("shard")).select("doc_id", "wish", "_hub", "size").checkpoint())
         demand = {r[0]: r[1] for r in moves.groupBy("wish").agg(F.sum("size")).collect()}
         if not demand:
             break
-        chance = [min(1.0, max(0.0, room - now) / demand[i]) if demand.get(i) else 0.0
+        chance = [min(1.0, max(0.0, share * SLACK - now) / demand[i]) if demand.get(i) else 0.0
                   for i, now in enumerate(_sizes(labels, shards))]
         draw = F.pmod(F.xxhash64("_hub", F.lit(number)), F.lit(1 << 20)) / float(1 << 20)
-        moving = moves.where(draw < _lookup(F.col("wish"), chance)).select("doc_id", "wish")
-        labels = labels.join(moving, "doc_id", "left").withColumn("shard", F.coalesce("wish", "shard")).drop("wish").checkpoint()
+        moving = moves if number == rounds - 1 else moves.where(draw < _lookup(F.col("wish"), chance))
+        labels = labels.join(moving.select("doc_id", "wish"), "doc_id", "left").withColumn("shard", F.coalesce("wish", "shard")).drop("wish").checkpoint()
     return labels
 
 
@@ -82,7 +86,8 @@ def even_out(labels: DataFrame, shards: int, passes: int = 3) -> DataFrame:
         if max(over) < 1:
             break
         # Only documents that fit into what is left to move take part, in turn and then in hash order.
-        fits = labels.where(F.col("size") <= _lookup(F.col("shard"), over))
+        far_over = _lookup(F.col("shard"), [x > TOLERANCE * share for x in over])
+        fits = labels.where((F.col("size") <= _lookup(F.col("shard"), over)) & ((F.col("turn") < 2) | far_over))
         turns = {(r[0], r[1]): r[2] for r in fits.groupBy("shard", "turn").agg(F.sum("size")).collect()}
         earlier = [turns.get((i, t - 1), 0) + (turns.get((i, 0), 0) if t == 2 else 0) if t else 0 for i in range(shards) for t in range(3)]
         at = F.col("_at") + _lookup(F.col("shard") * 3 + F.col("turn"), earlier)

@@ -180,7 +180,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark):
     homes = {}
     for r in rows:
         homes.setdefault(texts[r.doc_id], set()).add(r.shard)
-    assert sum(len(v) > 1 for k, v in homes.items() if k != "hot") <= 4
+    assert {k for k, v in homes.items() if len(v) > 1} == {"hot"}  # only the group larger than a shard is parted
+
+
+def test_label_propagation_gathers_scattered_groups(spark):
+    r = random.Random(8)
+    docs = spark.createDataFrame([(i, r.randint(1, 400), f"text {i // 4 if i < 400 else i}") for i in range(3000)],
+                                 "doc_id long, size long, digest string")
+    links = sharding.equal_text_links(docs)
+    moved = sharding.propagate(docs.select("doc_id", "size"), links, 8)
+    start = F.pmod(F.xxhash64("doc_id"), F.lit(8))
+    assert moved.where(start != F.col("shard")).count() > 200
+    rows = sharding.assign(docs, links).collect()
+    assert len({(row.doc_id // 4, row.shard) for row in rows if row.doc_id < 400}) == 100
+    sizes = [sum(row["size"] for row in rows if row.shard == s) for s in range(8)]
+    assert max(sizes) - min(sizes) <= 2 * sharding.TOLERANCE * sum(sizes) / 8
 
 
 def test_spread_lines_stay_in_the_first_document(spark):
