@@ -42,6 +42,7 @@ RUN_ROWS = 8_000
 ROWS_OUT = 5_000  # surroundings take up to 800 bytes each
 RUN = "run long, id long, place long, before binary, after binary"
 ANCHORS = "id long, places array<long>, hashes array<long>, around array<long>, starts array<long>, ends array<long>"
+UNNAMED = -(1 << 63) + (1 << 60)  # ids below stand for rows without one
 
 
 def _sliding(best, x: np.ndarray, width: int) -> np.ndarray:
@@ -223,10 +224,14 @@ def repeated_spans(texts: DataFrame, firsts: DataFrame, length: int) -> DataFram
 def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_bytes, kept, n_spans): each text's length and its bytes that no repeated string covers.
 
-    `n_spans` counts the runs of bytes taken out.
+    `n_spans` counts the runs of bytes taken out.  Ids are distinct longs from `UNNAMED` up, or null.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("data"))
+    # Rows without an id go by a hash of their text.  With ids that are never null, Spark shuffles the texts by id once and
+    # uses them for both joins below.
+    data = F.coalesce(F.col(text), F.lit("")).cast("binary")
+    own = F.shiftrightunsigned(F.xxhash64(data), 4) + F.lit(-(1 << 63))
+    docs = docs.select(F.coalesce(F.col(key).cast("long"), own).alias("id"), data.alias("data"))
     names = docs.where(F.octet_length("data") >= length).select("id", F.sha2("data", 256).alias("digest"))
     firsts = names.groupBy("digest").agg(F.min("id").alias("first"), F.count("*").alias("copies")).checkpoint()
     spans = repeated_spans(docs, firsts.select(F.col("first").alias("id")), length).select("id", F.struct("start", "end").alias("span"), F.lit(False).alias("copied"))
@@ -234,4 +239,5 @@ def without_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", tex
     copies = join_in_parts(names, firsts.where("copies > 1").select("digest"), "digest", "id")
     copies = copies.select("id", F.lit(None).cast("struct<start:long,end:long>").alias("span"), F.lit(True).alias("copied"))
     marks = spans.unionByName(copies).groupBy("id").agg(F.collect_set("span").alias("spans"), F.max("copied").alias("copied"))
-    return docs.join(marks, "id", "left").mapInArrow(_cut, "id long, n_bytes long, kept binary, n_spans long")
+    cut = docs.join(marks, "id", "left").mapInArrow(_cut, "id long, n_bytes long, kept binary, n_spans long")
+    return cut.withColumn("id", F.when(F.col("id") >= UNNAMED, F.col("id")))
