@@ -30,7 +30,7 @@ The staging reader restores the table's own names and order from the catalog.
 from __future__ import annotations
 
 import io
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -78,6 +78,25 @@ def typed_lines(lines: DataFrame, schemas: DataFrame, kinds: list[tuple[int, str
     return typed.withColumn("problem", problem)
 
 
+def staged_rows(spark: SparkSession, lines: DataFrame, columns: Mapping[tuple[str, str], list[tuple[str, str]]]) -> DataFrame:
+    """Each line of the given tables as staging stores it: typed if good, with its reason and text if bad.
+
+    ``columns`` names the columns of each ``(tier, table_id)`` with their declared types.
+    """
+    # The schema map has one row per table and is known here.
+    kinds = {table: [ColumnType(t).kind for _, t in cols] for table, cols in columns.items()}
+    schemas = spark.createDataFrame(
+        [(*table, K.physical_name(table[1]), [n for n, _ in cols], kinds[table], [ColumnType(t).max_len for _, t in cols])
+         for table, cols in sorted(columns.items())],
+        "tier string, table_id string, table string, names array<string>, kinds array<string>, max_lens array<int>")
+    positions = kinds_by_position(kinds.values())
+    ok = F.col("problem").isNull()
+    return typed_lines(lines, schemas, positions).select(
+        "tier", "table", "table_id", "object_key", "line_no", *(position_column(*p) for p in positions),
+        F.col("problem.reason").alias("reason"), F.col("problem.column_name").alias("column_name"),
+        F.when(~ok, F.col("line")).alias("line"), F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
+
+
 def bad_line_summary(quarantine: DataFrame) -> DataFrame:
     return quarantine.groupBy("tier", "table_id", "reason").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count_distinct("object_key").alias("n_files"),
@@ -173,19 +192,7 @@ class Staging:
     def load(self, lines: DataFrame, max_bad_lines: int = 0) -> DataFrame:
         """Validate and load every cataloged table in one pass; returns per-table counts and decisions."""
         columns = self.all_columns()
-        # The schema map comes from the catalog rows already on the driver: one row per table.
-        kinds = {table: [ColumnType(t).kind for _, t in cols] for table, cols in columns.items()}
-        schemas = self.spark.createDataFrame(
-            [(*table, K.physical_name(table[1]), [n for n, _ in cols], kinds[table], [ColumnType(t).max_len for _, t in cols])
-             for table, cols in sorted(columns.items())],
-            "tier string, table_id string, table string, names array<string>, kinds array<string>, max_lens array<int>")
-        positions = kinds_by_position(kinds.values())
-        checked = typed_lines(lines, schemas, positions)
-        ok = F.col("problem").isNull()
-        out = checked.select(
-            "tier", "table", "table_id", "object_key", "line_no", *(position_column(*p) for p in positions),
-            F.col("problem.reason").alias("reason"), F.col("problem.column_name").alias("column_name"),
-            F.when(~ok, F.col("line")).alias("line"), F.when(ok, F.lit("good")).otherwise(F.lit("bad")).alias("line_status"))
+        out = staged_rows(self.spark, lines, columns)
         # No shuffle before the write: every landed file belongs to one table,
         # so each input split writes into one or two table partitions.
         out.write.mode("append").partitionBy("tier", "table", "line_status").parquet(self.data_path)

@@ -18,12 +18,23 @@ from pyspark.sql import functions as F
 from ..workspace import FileSystem
 
 
+def batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id:012d}"
+
+
+def last_batch(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """The newest micro-batch (before another one) that was written to ``path`` in full."""
+    files = FileSystem(spark)
+    ids = (int(name.partition("=")[2]) for name in reversed(files.list_dirs(path)))
+    return next((i for i in ids if (before is None or i < before) and files.exists(f"{batch_folder(path, i)}/_SUCCESS")), None)
+
+
 class BatchUpsertSink:
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
+        batch.write.mode("overwrite").parquet(batch_folder(self.path, batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.write(batch, batch_id)
@@ -39,18 +50,3 @@ class BatchUpsertSink:
         values = [c for c in rows.columns if c not in keys and c != "batch_id"]
         latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_latest"))
         return latest.select(*keys, "_latest.*")
-
-
-class BatchAppendSink:
-    """Appends each micro-batch's rows under its batch id (replays overwrite their own folder)."""
-
-    def __init__(self, path: str):
-        self.path = path.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id:012d}")
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        if not FileSystem(spark).exists(self.path):
-            return spark.createDataFrame([], schema)
-        return spark.read.parquet(self.path).drop("batch_id")

@@ -5,9 +5,10 @@ towards the day; rows delivered at or after it come too late and are only counte
 
 Whether a row is on time depends on the row alone, so the totals are plain streaming sums and
 rows may arrive in any order.  The state is one small record per day, bounded by the
-calendar.  :class:`ClosingSink` keeps the current figures of every day and writes each
-day's total once more, as its closing record, when a delivery later than its closing
-time has been seen.
+calendar.  :class:`ClosingSink` writes the current figures of every day with each
+micro-batch, from those of the batch before, so its work doesn't grow with their number.
+It writes each day's total once more, as its closing record, when a delivery later than
+its closing time has been seen.
 """
 
 from __future__ import annotations
@@ -17,27 +18,45 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.dates import SECONDS_PER_DAY
-from .sinks import BatchUpsertSink
+from ..workspace import FileSystem, made_here
+from .sinks import BatchUpsertSink, batch_folder, last_batch
 
 FIGURES_SCHEMA = "udate date, visitors bigint, on_time_rows bigint, dropped_rows bigint, closes bigint, newest bigint"
 CLOSED_SCHEMA = "udate date, visitors bigint"
 
 
-class ClosingSink(BatchUpsertSink):
-    """Current figures below ``figures/``, closing records below ``closed/``; a replayed batch replaces its own."""
+class ClosingSink:
+    """Figures of every day below ``figures/``, closing records below ``closed/``; a replayed batch replaces its own."""
 
     def __init__(self, path: str):
-        super().__init__(f"{path.rstrip('/')}/figures")
+        self.path = f"{path.rstrip('/')}/figures"
         self.closed = BatchUpsertSink(f"{path.rstrip('/')}/closed")
 
+    def figures(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """One row per day, as the last batch (before another one) left it."""
+        last = last_batch(spark, self.path, before)
+        return spark.createDataFrame([], FIGURES_SCHEMA) if last is None else spark.read.schema(FIGURES_SCHEMA).parquet(batch_folder(self.path, last))
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        super().__call__(batch, batch_id)
         spark = batch.sparkSession
-        figures = self.read_latest(spark, ["udate"], FIGURES_SCHEMA)
-        newest = figures.agg(F.max("newest")).first()[0]
-        ready = figures.filter((F.col("on_time_rows") > 0) & (F.col("closes") <= F.lit(newest)))
-        earlier = self.closed.read_all(spark, CLOSED_SCHEMA).filter(F.col("batch_id") < batch_id).select("udate")
-        self.closed.write(ready.join(earlier, "udate", "left_anti").select("udate", "visitors"), batch_id)
+        earlier = self.figures(spark, before=batch_id)
+        values = F.struct(*(c for c in earlier.columns if c != "udate"))
+        rows = earlier.withColumn("updated", F.lit(False)).unionByName(batch.withColumn("updated", F.lit(True)))
+        latest = rows.groupBy("udate").agg(F.max_by(values, "updated").alias("latest")).select("udate", "latest.*")
+        latest.coalesce(1).write.mode("overwrite").parquet(made_here(batch_folder(self.path, batch_id)))
+
+        # Figures only grow, so a day that had closed by the earlier ones has its record.
+        now = _closed(self.figures(spark))
+        self.closed.write(now.join(_closed(earlier).select("udate"), "udate", "left_anti").select("udate", "visitors"), batch_id)
+        files, unread = FileSystem(spark), last_batch(spark, self.path, before=batch_id - 1)
+        if unread is not None and files.is_own(batch_folder(self.path, unread)):
+            files.delete_own(batch_folder(self.path, unread))
+
+
+def _closed(figures: DataFrame) -> DataFrame:
+    """Days with rows on time whose closing time has passed: a later delivery was seen."""
+    newest = figures.agg(F.max("newest")).first()[0]
+    return figures.filter((F.col("on_time_rows") > 0) & (F.col("closes") <= F.lit(newest)))
 
 
 def start_closing_totals(stream: DataFrame, out_path: str, checkpoint: str, lag_days: int = 3,
@@ -56,7 +75,7 @@ def start_closing_totals(stream: DataFrame, out_path: str, checkpoint: str, lag_
 
 def closing_totals(spark: SparkSession, out_path: str) -> DataFrame:
     """Figures so far: one row per day with at least one on-time row."""
-    figures = ClosingSink(out_path).read_latest(spark, ["udate"], FIGURES_SCHEMA)
+    figures = ClosingSink(out_path).figures(spark)
     return figures.filter(F.col("on_time_rows") > 0).select("udate", "visitors", "dropped_rows")
 
 

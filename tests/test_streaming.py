@@ -1,9 +1,11 @@
 """Streams against the batch results they must end equal to, with a restart in the middle."""
 
 import datetime as dt
-
+import os
 
 from panelflow.operators.aggregates import daily_total
+from panelflow.plans import refresh as R
+from panelflow.streaming import landing as SL
 from panelflow.streaming import totals as ST
 from panelflow.streaming import watermark as SW
 
@@ -83,3 +85,50 @@ def test_checkout_stream_cleanse_equals_batch(spark, scratch):
                  key=repr)
     assert got == exp
     assert len(got) == 3
+
+
+# Made-up deliveries in order of arrival: (key, lines).
+ARRIVALS = [
+    [("batch/shop/a/d1/f1", ["2024-01-01|5", "2024-01-02|"]), ("batch/shop/b/d1/f1", ["x|1", "y|2"]), ("batch/shop/b/d1/a.schema", ["k|visits"]),
+     ("batch/shop/bad/d1/a.schema", ["k|k"]), ("batch/shop/bad/d1/f1", ["1|2"]), ("auto_upload/shop/b/d1/f1", ["z|3"])],
+    [("batch/shop/a/d1/a.schema", ["udate|visits"]), ("batch/shop/a/d2/f1", ["2024-01-03|7"]), ("auto_upload/shop/other/d1/f1", ["1"])],
+    [("batch/shop/a/d3/f1", ["2024-01-04|8"]), ("batch/shop/b/d2/f1", ["only one field"]), ("batch/shop/empty/d1/_SUCCESS", [])],
+]
+
+
+def _files(folder):
+    return {os.path.join(where, name): os.path.getmtime(os.path.join(where, name))
+            for where, _, names in os.walk(folder) for name in names if name.endswith(".parquet")}
+
+
+def test_landing_ingest_stages_only_what_is_new(spark, scratch):
+    allow = spark.createDataFrame([("shop$b",)], "table_id string")
+    types = spark.createDataFrame([("udate", "date"), ("visits", "int")], "column_name string, sql_type string")
+    schema, land, staged = "object_key string, line_no int, line string", f"{scratch}/land", f"{scratch}/out/staged"
+    seen = {}
+    for n, objects in enumerate(ARRIVALS):
+        rows = [(key, i, line) for key, lines in objects for i, line in enumerate(lines or [None], 1)]
+        rows = [(key, i if line is not None else None, line) for key, i, line in rows]
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{land}/c{n}")
+        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(land)
+        ingest = SL.ContinuousIngest(spark, f"{scratch}/out", allow, types)  # as after a restart
+        ingest.start(stream, f"{scratch}/ck").awaitTermination()
+        now = _files(staged)
+        assert seen.items() <= now.items()  # files of earlier batches are left alone
+        new = {part for path in now.keys() - seen.keys() for part in path.split("/") if part.startswith("table_id=")}
+        if n == 1:  # the sidecar of `a` stages it anew, `b` got nothing
+            assert new == {"table_id=shop$a"}
+        seen = now
+
+    landed = [(key, i, line) for objects in ARRIVALS for key, lines in objects for i, line in enumerate(lines, 1)]
+    listed = [(key, 1, dt.datetime(2024, 1, 1)) for objects in ARRIVALS for key, _ in objects]
+    source = R.LandingSource(spark.createDataFrame(listed, "object_key string, size_bytes bigint, landed_at timestamp"),
+                             spark.createDataFrame(landed, schema), allow, types)
+    run = R.DailyRefresh(spark, source, R.Warehouse(spark, [f"{scratch}/wh"]), R.RefreshConfig("2024-01-05"))
+    run.prepare()
+    expected = {tuple(r) for r in run.ingest().drop("error").collect()}
+    assert {tuple(r) for r in ingest.status().collect()} == expected
+    assert ("batch", "shop$a", "loaded", 4, 0) in expected and ("batch", "shop$b", "failed", 0, 1) in expected
+    for tier, table_id in (("batch", "shop$a"), ("batch", "shop$b"), ("auto_upload", "shop$b"), ("batch", "shop$empty")):
+        ours, theirs = ingest.read(tier, table_id), run.staging.read(tier, table_id)
+        assert ours.dtypes == theirs.dtypes and sorted(ours.collect(), key=repr) == sorted(theirs.collect(), key=repr)
