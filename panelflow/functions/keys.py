@@ -63,6 +63,11 @@ def table_prefix(key: Column) -> Column:
     )
 
 
+def folder(key: Column) -> Column:
+    """The key up to its last ``/``."""
+    return F.regexp_extract(key, r"(?s)^(.*)/", 1)
+
+
 def is_sidecar(key: Column) -> Column:
     return file_name(key).contains(SIDECAR_MARK)
 

@@ -31,6 +31,7 @@ from .plans import quality as Q
 from .plans import refresh as R
 from .plans import restatement as RS
 from .plans import tracing as TR
+from .plans import withdrawal as W
 from .plans.published import version_history
 from .sources import tables as T
 from .workspace import new_work_dir
@@ -251,6 +252,16 @@ def hot_key_report(spark, d):
     return AN.hot_key_report(T.viewing(spark, d))
 
 
+def season_retention(spark, d):
+    """Where viewers leave a season: each episode against the season's first and the one before."""
+    return AN.season_retention(T.viewing(spark, d))
+
+
+def variation_drivers(spark, d, threshold=10.0):
+    """The countries, platforms, episodes and audience groups behind each large daily swing."""
+    return AN.variation_drivers(T.viewing(spark, d), threshold)
+
+
 def loan_approval_rates(spark, d):
     return AN.loan_approval_rates(T.loans(spark, d))
 
@@ -511,6 +522,25 @@ def retailer_checkout_share(spark, d):
         "month", "table_id", "visitors", "share")
 
 
+def source_months(spark, d):
+    """All published tables in one monthly table by source, country and platform."""
+    run = _published(spark, d)
+    months = AN.source_months({i: run.wh.published().read(physical_name(i)) for i in sorted(run.main_tables)})
+    if months is None:
+        months = spark.createDataFrame([], "table_id string, month date, country string, platform string, visitors bigint, pageviews bigint, n_rows bigint")
+    run.wh.reports().replace(months, "source_months")
+    return run.wh.reports().read("source_months")
+
+
+def withdraw_delivery(spark, d, folders=None):
+    """Publish, then take deliveries back out; by default the newest ones of two tables."""
+    run = _published(spark, d)
+    if folders is None:
+        newest = (W.newest_delivery(run.src, i) for i in ("streamco$stream", "trendbay$checkouts"))
+        folders = [f for f in newest if f]
+    return W.withdraw(spark, run.src, run.wh, folders, run.cfg)
+
+
 RUN_TIMES = tuple(dt.datetime(*day, 5, tzinfo=dt.timezone.utc)
                   for day in ((2024, 11, 15), (2024, 12, 1), (2024, 12, 15), (2025, 1, 1), (2025, 1, 15)))
 

@@ -20,10 +20,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.change import exceeds
 from ..functions.dates import date_lit, month_start
 from ..operators.aggregates import daily_total, null_safe_sum, zero_sum
+from ..operators.joins import broadcast_if_small
+from ..operators.windows import previous_value
 from ..sources.tables import time_column
 from ..workspace import ensure_checkpoint_dir
+from .quality import PERCENT_CHANGE_SQL, percent_changes
 
 
 def strip_ws(c):
@@ -207,6 +211,99 @@ def checkout_share(tables: Mapping[str, DataFrame]) -> DataFrame | None:
     return visitors.withColumn("share", F.when(total != 0, F.col("visitors") / total))
 
 
+def source_months(tables: Mapping[str, DataFrame]) -> DataFrame | None:
+    """Visitors, page views and rows of every table by month, country and platform; ``tables`` by table id.
+
+    Tables may have any columns: one that a table lacks, and an empty country or platform, is NULL.
+    Visitors are ``uniquevisitors``, or ``uniqueguids`` in tables without it.  None without tables.
+    """
+    def column(rows: DataFrame, kind: str, *names: str):
+        found = [F.col(f"`{n}`") for n in names if n in rows.columns]
+        return (found[0] if found else F.lit(None)).try_cast(kind)
+
+    parts = [rows.select(
+        F.lit(table_id).alias("table_id"), month_start(column(rows, "date", "date", "udate")).alias("month"),
+        F.nullif(F.upper(strip_ws(column(rows, "string", "countrycode"))), F.lit("")).alias("country"),
+        F.nullif(column(rows, "string", "platform"), F.lit("")).alias("platform"),
+        column(rows, "bigint", "uniquevisitors", "uniqueguids").alias("visitors"), column(rows, "bigint", "pageviews").alias("pageviews"))
+        for table_id, rows in tables.items()]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_id", "month", "country", "platform").agg(
+        null_safe_sum("visitors").alias("visitors"), null_safe_sum("pageviews").alias("pageviews"), F.count(F.lit(1)).alias("n_rows")) if parts else None
+
+
+# A season's episode: a show, a colon or space, and the numbers of season and episode.
+EPISODE_PATTERN = r"(?s)^(.+)[: ][sS]([0-9]{1,4})[eE]([0-9]{1,4})\z"
+
+
+def season_retention(df: DataFrame) -> DataFrame:
+    """Each episode's visitors against the season's first episode and the one before.
+
+    Ids that don't name a season and an episode are left out.  Rows are summed by id first, so
+    each id is taken apart once.
+    """
+    ids = df.groupBy(F.rtrim("episodeid").alias("id")).agg(null_safe_sum("uniquevisitors").alias("visitors"))
+    part = lambda n: F.regexp_extract("id", EPISODE_PATTERN, n)
+    episodes = (ids.filter(F.col("id").rlike(EPISODE_PATTERN))
+                .groupBy(part(1).alias("show"), part(2).cast("int").alias("season"), part(3).cast("int").alias("episode"))
+                .agg(null_safe_sum("visitors").alias("visitors")))
+    season = Window.partitionBy("show", "season").orderBy("episode")  # at most 10,000 episodes
+    share = lambda of: F.when(of != 0, F.col("visitors") / of)
+    return episodes.withColumn("of_first", share(F.first("visitors").over(season))).withColumn(
+        "of_previous", share(F.lag("visitors").over(season)))
+
+
+def variation_drivers(df: DataFrame, threshold: float = 10.0, columns=("countrycode", "platform", "episodeid", "gender", "age"), k: int = 5) -> DataFrame:
+    """The ``k`` values of each column that moved most on every day whose total changed by over ``threshold`` percent.
+
+    Only rows of such a day or of the present day before it are counted.  A day can be both, so that each
+    value's daily sum counts at most twice.
+    """
+    days = previous_value(percent_changes(df), "udate", "udate", "before")
+    swings = days.filter(exceeds(F.col("pct_diff"), threshold)).select("udate", "before")
+    role = lambda day, now: F.struct(F.col(day).alias("day"), F.lit(now).alias("now"))
+    roles = swings.select(F.col("udate").alias("swing"), F.inline(F.array(role("udate", True), role("before", False))))
+    roles = broadcast_if_small(roles)  # two for each day of the calendar at most
+
+    values = F.inline(F.array(*(F.struct(F.lit(c).alias("dimension"), F.col(c).cast("string").alias("value")) for c in columns)))
+    daily = (df.join(roles.select("day").distinct(), df["udate"] == F.col("day"), "left_semi")
+             .select("udate", "uniquevisitors", values).groupBy("udate", "dimension", "value").agg(zero_sum("uniquevisitors").alias("sum")))
+    moved = daily.join(roles, daily["udate"] == F.col("day")).groupBy(F.col("swing").alias("udate"), "dimension", "value").agg(
+        zero_sum(F.when(F.col("now"), F.col("sum"))).alias("visitors"), zero_sum(F.when(~F.col("now"), F.col("sum"))).alias("prev_visitors"))
+    moved = moved.withColumn("change", F.col("visitors") - F.col("prev_visitors")).filter("change <> 0")
+    largest = Window.partitionBy("udate", "dimension").orderBy(F.abs("change").desc(), F.col("value").asc_nulls_last())
+    return moved.withColumn("rank", F.row_number().over(largest)).filter(F.col("rank") <= k).select(
+        "udate", "dimension", F.col("rank").cast("int").alias("rank"), "value", "visitors", "prev_visitors", "change")
+
+
+SEASON_RETENTION_SQL = r"""
+WITH ids AS (SELECT rtrim(episodeid, ' ') AS id, uniquevisitors FROM viewing_daily),
+parts AS (SELECT regexp_extract(id, '(?s)^(.+)[: ][sS]([0-9]{1,4})[eE]([0-9]{1,4})\z', ['show', 'season', 'episode']) AS p, uniquevisitors
+          FROM ids WHERE regexp_matches(id, '(?s)^(.+)[: ][sS]([0-9]{1,4})[eE]([0-9]{1,4})\z')),
+e AS (SELECT p.show AS "show", CAST(p.season AS INTEGER) AS season, CAST(p.episode AS INTEGER) AS episode,
+             CAST(SUM(uniquevisitors) AS BIGINT) AS visitors FROM parts GROUP BY 1, 2, 3)
+SELECT *, visitors / NULLIF(FIRST_VALUE(visitors) OVER w, 0) AS of_first, visitors / NULLIF(LAG(visitors) OVER w, 0) AS of_previous
+FROM e WINDOW w AS (PARTITION BY "show", season ORDER BY episode)
+"""
+
+VARIATION_DRIVERS_SQL = f"""
+WITH days AS (SELECT udate, pct_diff, LAG(udate) OVER (ORDER BY udate) AS before FROM ({PERCENT_CHANGE_SQL})),
+swings AS (SELECT udate, before FROM days WHERE pct_diff > 10 OR pct_diff < -10),
+v AS (
+  SELECT udate, 'countrycode' AS dimension, countrycode AS value, uniquevisitors AS n FROM viewing_daily
+  UNION ALL SELECT udate, 'platform', platform, uniquevisitors FROM viewing_daily
+  UNION ALL SELECT udate, 'episodeid', episodeid, uniquevisitors FROM viewing_daily
+  UNION ALL SELECT udate, 'gender', gender, uniquevisitors FROM viewing_daily
+  UNION ALL SELECT udate, 'age', age, uniquevisitors FROM viewing_daily),
+both_days AS (
+  SELECT s.udate, dimension, value, n AS now, 0 AS earlier FROM swings s JOIN v ON v.udate = s.udate
+  UNION ALL SELECT s.udate, dimension, value, 0, n FROM swings s JOIN v ON v.udate = s.before),
+c AS (SELECT udate, dimension, value, CAST(COALESCE(SUM(now), 0) AS BIGINT) AS visitors,
+             CAST(COALESCE(SUM(earlier), 0) AS BIGINT) AS prev_visitors FROM both_days GROUP BY 1, 2, 3),
+r AS (SELECT *, visitors - prev_visitors AS change,
+             ROW_NUMBER() OVER (PARTITION BY udate, dimension ORDER BY ABS(visitors - prev_visitors) DESC, value ASC NULLS LAST) AS rank
+      FROM c WHERE visitors <> prev_visitors)
+SELECT udate, dimension, CAST(rank AS INTEGER) AS rank, value, visitors, prev_visitors, change FROM r WHERE rank <= 5
+"""
 
 TOP_EPISODES_MONTHLY_SQL = """
 SELECT month, CAST(rank AS INTEGER) AS rank, episodeid, pageviews_total FROM (

@@ -5,6 +5,7 @@ Storage layout below a warehouse root (one root per target)::
     <root>/published/<table>/version-*/     published tables (complete versions only)
     <root>/reports/<name>/version-*/        run status and check report (replaced per run)
     <root>/load_log/tier=<tier>/            audit rows, appended by every run
+    <root>/withdrawn/                       delivery folders that no run loads any more
     <root>/runs/<run id>/                   this run's staging namespaces and quarantine
 
 Every run works in a fresh run folder, so stopping a run at any point and
@@ -27,7 +28,7 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
 
@@ -84,6 +85,21 @@ class LandingSource:
         return replace(self, objects=objects, lines=self.lines.join(keys, "object_key", "left_semi"), sidecar_lines=sides)
 
 
+def record_withdrawal(spark: SparkSession, warehouse: Warehouse, folders: Collection[str]) -> None:
+    """Have all later runs leave out the data files directly in these delivery folders."""
+    spark.createDataFrame([(f,) for f in folders], "folder string").write.mode("append").parquet(f"{warehouse.main}/withdrawn")
+
+
+def _remaining_lines(spark: SparkSession, lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Landed lines without those of withdrawn data files; sidecars stay."""
+    record = f"{warehouse.main}/withdrawn"
+    if not FileSystem(spark).exists(record):
+        return lines
+    key = F.col("object_key")
+    withdrawn = broadcast_if_small(spark.read.parquet(record).distinct())
+    return lines.join(withdrawn, K.is_data_file(key) & (K.folder(key) == F.col("folder")), "left_anti")
+
+
 def landing_store(spark: SparkSession, root: str, allow_list: DataFrame, dictionary: DataFrame) -> LandingSource:
     """The source for a landing folder or object store, listed once.
 
@@ -144,6 +160,9 @@ class DailyRefresh:
 
     def __init__(self, spark: SparkSession, source: LandingSource, warehouse: Warehouse, config: RefreshConfig):
         self.spark, self.src, self.wh, self.cfg = spark, source, warehouse, config
+        if source.sidecar_lines is None:
+            self.src = replace(source, sidecar_lines=source.lines)
+        self.src = replace(self.src, lines=_remaining_lines(spark, source.lines, warehouse))
         self.staging = warehouse.staging()
         self.status_rows: list[tuple] = []
         self.catalog: DataFrame | None = None

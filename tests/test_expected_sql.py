@@ -44,6 +44,8 @@ CASES = [
     (jobs.top_episodes_monthly, AN.TOP_EPISODES_MONTHLY_SQL),
     (jobs.viewing_rollup, AN.VIEWING_ROLLUP_SQL),
     (jobs.monthly_visitors_by_country, AN.MONTHLY_VISITORS_BY_COUNTRY_SQL),
+    (jobs.season_retention, AN.SEASON_RETENTION_SQL),
+    (jobs.variation_drivers, AN.VARIATION_DRIVERS_SQL),
     (jobs.loan_approval_rates, AN.LOAN_APPROVAL_RATES_SQL),
     (jobs.loan_amount_histogram, AN.LOAN_AMOUNT_HISTOGRAM_SQL),
     (jobs.episode_lifetime, AN.EPISODE_LIFETIME_SQL),

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from panelflow.plans import landing as L
 from panelflow.plans import published as P
 from panelflow.plans import refresh as R
 from panelflow.plans import tracing as TR
+from panelflow.plans import withdrawal as W
 from panelflow.sources.tables import key_columns
 from panelflow.workspace import FileSystem, new_work_dir
 
@@ -220,3 +222,43 @@ def test_a_table_is_never_written_over(spark, scratch):
     with pytest.raises(FileExistsError):
         store.replace(spark.range(2), "t", "version-00000000000000000005")
     assert store.next_version("t", 5) == "version-00000000000000000006"
+
+
+def _contents(spark, root):
+    store = R.Warehouse(spark, [root]).published()
+    return {i: Counter(map(tuple, store.read(i).collect())) for i in store.tables()}
+
+
+def test_withdrawn_delivery_stays_out(spark, source, scratch):
+    root, other = f"{scratch}/a", f"{scratch}/b"
+    # Its only faulty line kept this table from being published.
+    faulty = spark.createDataFrame([("auto_upload/shop/sales/d4/part-0.txt", 1, "too|many|fields")], source.lines.schema)
+    listed = spark.createDataFrame([("auto_upload/shop/sales/d4/part-0.txt", 9, LANDED["d3"])], source.objects.schema)
+    given = replace(source, lines=source.lines.union(faulty), objects=source.objects.union(listed))
+    run = _publish(spark, given, [root])
+    versions = run.wh.published().versions(physical_name("shop$notes"))
+    assert W.newest_delivery(given, "shop$views") == "auto_upload/shop/views/d2"
+    folders = ["auto_upload/shop/views/d2", "auto_upload/shop/sales/d4", "batch/shop/views/none"]
+    out = {tuple(r) for r in W.withdraw(spark, given, run.wh, folders, run.cfg).collect()}
+    assert out == {("shop$views", 7, 3, True), ("shop$sales", None, 2, True), ("shop$notes", 2, 2, False)}
+    assert run.wh.published().versions(physical_name("shop$notes")) == versions
+
+    left = ~F.concat_ws("/", F.slice(F.split("object_key", "/"), 1, 4)).isin(*folders)
+    _publish(spark, replace(given, lines=given.lines.filter(left)), [other])
+    assert _contents(spark, root) == _contents(spark, other)
+    _publish(spark, given, [root])  # a later refresh leaves them out, too
+    assert _contents(spark, root) == _contents(spark, other)
+    assert {r[0]: r[3] for r in W.withdraw(spark, given, run.wh, folders, run.cfg).collect()} == {"shop$views": True, "shop$sales": True, "shop$notes": False}
+    assert _contents(spark, root) == _contents(spark, other)
+    assert {r[3] for r in W.withdraw(spark, given, run.wh, [], run.cfg).collect()} == {False}
+
+
+def test_months_of_tables_with_any_columns(spark):
+    day = dt.date(2024, 1, 5)
+    views = spark.createDataFrame([(day, " us ", "", 5, 1), (day, "US", None, None, 2), (None, " ", "tv", None, None)],
+                                  "udate date, countrycode string, platform string, uniquevisitors int, pageviews int")
+    sales = spark.createDataFrame([(day, day, 3)], "udate date, date date, uniqueguids int")
+    month = dt.date(2024, 1, 1)
+    assert {tuple(r) for r in AN.source_months({"v": views, "s": sales}).collect()} == {
+        ("v", month, "US", None, 5, 3, 2), ("v", None, None, "tv", None, None, 1), ("s", month, None, None, 3, None, 1)}
+    assert AN.source_months({}) is None
