@@ -25,6 +25,8 @@ from .operators.joins import calendar_anti_join, calendar_spine
 from .operators.sets import tier_union
 from .plans import analytics as AN
 from .plans import cleanse as C
+from .plans import export as E
+from .plans import history as H
 from .plans import ingest as I
 from .plans import landing as L
 from .plans import quality as Q
@@ -33,6 +35,7 @@ from .plans import restatement as RS
 from .plans import tracing as TR
 from .plans import withdrawal as W
 from .plans.published import version_history
+from .plans.suggestions import suggest_schemas
 from .sources import tables as T
 from .workspace import new_work_dir
 
@@ -514,6 +517,25 @@ def duplicate_source_files(spark, d, watch=("streamco$stream", "vidhub$streaming
     return TR.duplicate_source_files(spark, run.wh.published(), [t for t in watch if t in run.main_tables])
 
 
+def published_export(spark, d):
+    """Publish, then export all published tables as text files with schema sidecars."""
+    run = _published(spark, d)
+    return E.export_tables(spark, run.wh.published(), sorted(run.main_tables), f"{run.wh.main}/export")
+
+
+def schema_suggestions(spark, d):
+    """For every table that fails to load: the known column layout that fits most of its lines."""
+    run = _refresh(spark, d)
+    run.prepare()
+    run.ingest()
+    return suggest_schemas(spark, run.src.objects, run.src.lines, run.src.dictionary, run.failed_layouts(), run.src.sidecar_lines)
+
+
+def check_history(spark, d, first_run=dt.date(2014, 1, 5), last_run=DEFAULT_EXECUTION_DATE):
+    """Findings of the three viewing checks for every past run, on the data as it stood then."""
+    return H.check_history(spark, T.viewing(spark, d), first_run, last_run)
+
+
 def retailer_checkout_share(spark, d):
     """Each published checkout table's share of all checkout visitors, by month."""
     run = _published(spark, d)

@@ -250,6 +250,13 @@ class DailyRefresh:
         self._step_done("ingest")
         return _rows_df(self.spark, rows, INGEST_SCHEMA)
 
+    def failed_layouts(self) -> dict[tuple[str, str], list[str] | None]:
+        """Column names of each tier's table, for tables that failed to load in some tier; None if the sidecar is invalid."""
+        failed = {i for _, i, status, *_ in self.ingest_rows if status == "failed"}
+        columns = self.staging.all_columns()
+        return {(tier, i): [n for n, _ in columns[tier, i]] if (tier, i) in columns else None
+                for tier, i, *_ in self.ingest_rows if i in failed}
+
     # -- consolidate ----------------------------------------------------
     def staged_union(self, table_id: str) -> DataFrame:
         """Both tiers of a loaded table under the batch tier's columns, with the landed file of each row."""

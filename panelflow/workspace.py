@@ -107,6 +107,15 @@ class FileSystem:
         parts = path.rstrip("/").split("/")
         return any("/".join(parts[:n]) in _made for n in range(len(parts), 0, -1))
 
+    def move_own(self, path: str, to: str) -> None:
+        """Move a folder that this process made to a new place; anything else is refused."""
+        if not self.is_own(path) or self.exists(to):
+            raise PermissionError(f"not made by this process, or there already: {path}, {to}")
+        fs, p = self._path(path)
+        self.mkdirs(to.rsplit("/", 1)[0])
+        if not fs.rename(p, self._path(to)[1]):
+            raise OSError(f"could not move {path} to {to}")
+
     def delete_own(self, path: str) -> None:
         """Delete what this process made; anything else is refused."""
         if not self.is_own(path):

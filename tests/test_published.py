@@ -12,6 +12,7 @@ from panelflow.functions.keys import logical_name, physical_name
 from panelflow.operators.aggregates import duplicate_days
 from panelflow.operators.sinks import TableStore
 from panelflow.plans import analytics as AN
+from panelflow.plans import export as E
 from panelflow.plans import landing as L
 from panelflow.plans import published as P
 from panelflow.plans import refresh as R
@@ -262,3 +263,35 @@ def test_months_of_tables_with_any_columns(spark):
     assert {tuple(r) for r in AN.source_months({"v": views, "s": sales}).collect()} == {
         ("v", month, "US", None, 5, 3, 2), ("v", None, None, "tv", None, None, 1), ("s", month, None, None, 3, None, 1)}
     assert AN.source_months({}) is None
+
+
+def test_an_export_can_be_loaded_again(spark, source, tables, scratch):
+    run = _publish(spark, source, [new_work_dir(spark, "warehouse")])
+    published, ids = run.wh.published(), sorted(run.main_tables)
+    first = E.export_tables(spark, published, ids, scratch)
+    left = E.current_export(spark, scratch)
+    again = E.export_tables(spark, published, ids, scratch)
+    target = E.current_export(spark, scratch)
+    assert target != left and not os.path.exists(left)  # the new export takes the place of the earlier one
+    assert sorted(map(str, first.collect())) == sorted(map(str, again.collect()))
+
+    assert ("shop$views", None, 1, len("|GB|1\n")) in {tuple(r) for r in again.collect()}
+    for table_id, month, lines, size in again.collect():
+        folder = f"{target}/batch/{table_id.replace('$', '/')}/{month.strftime('%Y%m') if month else 'undated'}"
+        data = b"".join(open(f"{folder}/{f}", "rb").read() for f in os.listdir(folder) if f.startswith("part-"))
+        assert (data.count(b"\n"), len(data)) == (lines, size)
+
+    receiver = R.DailyRefresh(spark, R.landing_store(spark, target, *tables), R.Warehouse(spark, [new_work_dir(spark, "warehouse")]), R.RefreshConfig("2024-01-08"))
+    receiver.prepare()
+    assert {r["status"] for r in receiver.ingest().collect()} == {"loaded"}
+    for table_id in ids:
+        sent, got = published.read(physical_name(table_id)), receiver.staging.read("batch", table_id)
+        assert sent.dtypes == got.dtypes
+        assert Counter(sent.collect()) == Counter(got.collect())
+    assert E.export_tables(spark, published, [], scratch).collect() == []
+
+
+def test_exported_lines_keep_text_as_it_is(spark):
+    rows = spark.createDataFrame([(dt.date(2024, 2, 3), "a \r", None), (None, "", 5), (dt.date(999, 1, 2), None, -1)], "date date, `odd.name` string, n int")
+    assert [tuple(r) for r in E.export_lines(rows).collect()] == [
+        ("202402", "2024-02-03|a \r|"), ("undated", "||5"), ("099901", "0999-01-02||-1")]
