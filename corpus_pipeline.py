@@ -67,7 +67,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
     A source's last copy, which the mix takes in part, stays if half of its words are taken.
     """
-    sizes = docs.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")).dropDuplicates(["doc_id"])
+    # Rows with one id count as the longest of them, whichever is read first.
+    longest = F.max(F.struct(mixing.word_count(F.col("text")).alias("size"), "source")).alias("longest")
+    sizes = docs.groupBy("doc_id").agg(longest).select("doc_id", "longest.*")
     copies = mixing.training_order(mixing.mix(sizes)).where(F.col("words") * 2 >= F.col("size"))
     key, position, copy = (_unused(docs, x) for x in ("key", "position", "copy"))
     copies = copies.select(F.col("doc_id").alias(key), F.col("position").alias(position), F.col("copy").alias(copy))
