@@ -280,6 +280,16 @@ def test_stages_keep_columns_with_clashing_names_and_odd_rows(spark, docs, folde
             assert result.count() > 0 or not given.count()
 
 
+def test_mix_of_repeated_ids_ignores_the_order_of_rows(spark, scratch):
+    # Made up: each id stands on texts of different length and of two sources.
+    rows = [(i, "word " * n, source) for i in range(6) for n, source in ((3, "b"), (40, "a"), (40, "c"))]
+    mixed = []
+    for given in (rows, rows[::-1]):
+        docs = spark.createDataFrame(given, "doc_id long, text string, source string").coalesce(1)
+        mixed.append(sorted(map(tuple, corpus_pipeline.mix_sources(spark, docs, scratch).collect())))
+    assert mixed[0] == mixed[1] and mixed[0]
+
+
 def test_encoded_rows_keep_the_order_of_sorted_files(spark, scratch):
     # Files of rising size, which Spark reads largest first.
     rows = [(i, f"text {i} " * (1 + i * i // 20), "en", "s", 0) for i in range(120)]
