@@ -40,10 +40,7 @@ class ClosingSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         earlier = self.figures(spark, before=batch_id)
-        values = F.struct(*(c for c in earlier.columns if c != "udate"))
-        rows = earlier.withColumn("updated", F.lit(False)).unionByName(batch.withColumn("updated", F.lit(True)))
-        latest = rows.groupBy("udate").agg(F.max_by(values, "updated").alias("latest")).select("udate", "latest.*")
-        latest.coalesce(1).write.mode("overwrite").parquet(made_here(batch_folder(self.path, batch_id)))
+        latest_figures(earlier, batch).write.mode("overwrite").parquet(made_here(batch_folder(self.path, batch_id)))
 
         # Figures only grow, so a day that had closed by the earlier ones has its record.
         now = _closed(self.figures(spark))
@@ -53,6 +50,17 @@ class ClosingSink:
             files.delete_own(batch_folder(self.path, unread))
 
 
+def latest_figures(earlier: DataFrame, batch: DataFrame) -> DataFrame:
+    """The figures of every day after a batch, in one partition.
+
+    The few rows are brought together before they are sorted by day.  Sorting each shuffle partition
+    and reading them all in one task would take that task a sort buffer for each of them.
+    """
+    values = F.struct(*(c for c in earlier.columns if c != "udate"))
+    rows = earlier.withColumn("updated", F.lit(False)).unionByName(batch.withColumn("updated", F.lit(True)))
+    return rows.repartition(1).groupBy("udate").agg(F.max_by(values, "updated").alias("latest")).select("udate", "latest.*")
+
+
 def _closed(figures: DataFrame) -> DataFrame:
     """Days with rows on time whose closing time has passed: a later delivery was seen."""
     newest = figures.agg(F.max("newest")).first()[0]
