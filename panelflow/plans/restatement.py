@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import timestamp_lit
+from ..operators.aggregates import together
 from ..operators.joins import broadcast_if_small
 
 VIEW_KEYS = ("udate", "countrycode", "platform", "episodeid", "gender", "age")
@@ -31,7 +32,7 @@ VIEW_COLUMNS = VIEW_KEYS + ("uniquevisitors", "pageviews")
 
 def dedup_union(df: DataFrame, columns=VIEW_COLUMNS) -> DataFrame:
     """Both tiers' rows, exact repeats (NULL equal to NULL) collapsed to one."""
-    return df.select(*columns).distinct()
+    return together(df.select(*columns), columns).distinct()
 
 
 def upsert_by_day(df: DataFrame, date_col: str = "udate", columns=VIEW_COLUMNS) -> DataFrame:

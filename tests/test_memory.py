@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from panelflow.plans import restatement as RS
 from panelflow.streaming import watermark as SW
 
 
@@ -17,3 +18,21 @@ def test_figures_of_a_batch_are_sorted_once(spark):
     assert {(r.udate and r.udate.day, r.visitors, r.on_time_rows) for r in latest.collect()} == {(1, 7, 2), (None, 2, 1), (2, 1, 1)}
     assert latest.rdd.getNumPartitions() == 1
     assert "Coalesce" not in _plan(latest)  # it would hold a sort buffer for each shuffle partition
+
+
+VIEW = "udate date, countrycode string, platform string, episodeid string, gender string, age string, uniquevisitors int, pageviews int"
+
+
+def _views(spark):
+    row = (dt.date(2024, 1, 1), "US", None, "e", "F", "18", 1, 2)
+    return spark.createDataFrame([row, row, (*row[:6], 1, 3), (dt.date(2024, 1, 2), *row[1:])], VIEW)
+
+
+def _equal_rows_meet_first(df):
+    """Whether rows are dealt into partitions of a fixed size before they are grouped."""
+    return "REPARTITION_BY_NUM" in _plan(df)
+
+
+def test_repeated_rows_meet_before_they_are_collapsed(spark):
+    union = RS.dedup_union(_views(spark))
+    assert union.count() == 3 and _equal_rows_meet_first(union)
