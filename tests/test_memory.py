@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from panelflow.plans import quality as Q
 from panelflow.plans import restatement as RS
 from panelflow.streaming import watermark as SW
 
@@ -36,3 +37,8 @@ def _equal_rows_meet_first(df):
 def test_repeated_rows_meet_before_they_are_collapsed(spark):
     union = RS.dedup_union(_views(spark))
     assert union.count() == 3 and _equal_rows_meet_first(union)
+
+
+def test_key_cells_meet_before_they_are_counted(spark):
+    days = Q.duplicate_dates(_views(spark))
+    assert [r.udate.day for r in days.collect()] == [1] and _equal_rows_meet_first(days)
