@@ -4,6 +4,7 @@ import datetime as dt
 
 from panelflow.plans import quality as Q
 from panelflow.plans import restatement as RS
+from panelflow.sources import tables as T
 from panelflow.streaming import watermark as SW
 
 
@@ -42,3 +43,10 @@ def test_repeated_rows_meet_before_they_are_collapsed(spark):
 def test_key_cells_meet_before_they_are_counted(spark):
     days = Q.duplicate_dates(_views(spark))
     assert [r.udate.day for r in days.collect()] == [1] and _equal_rows_meet_first(days)
+
+
+def test_key_cells_of_every_fact_table_meet_first(spark):
+    loans = spark.createDataFrame([(dt.date(2024, 1, 3), 5, "p", "s", "Y", 1)] * 2, "date date, loanamount int, loanpurpose string, creditscore string, approved string, uniquevisitors int")
+    found = Q.fact_checks(spark, [(T.VIEWING, _views(spark)), (T.LOANS, loans)], "2024-01-10")[1]
+    assert {(r.table_name, r.day.day) for r in found.collect()} == {("viewing_daily", 1), ("loan_applications", 3)}
+    assert _plan(found).count("REPARTITION_BY_NUM") == 2
