@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from panelflow.plans import quality as Q
 from panelflow.plans import restatement as RS
 from panelflow.sources import tables as T
@@ -50,3 +52,10 @@ def test_key_cells_of_every_fact_table_meet_first(spark):
     found = Q.fact_checks(spark, [(T.VIEWING, _views(spark)), (T.LOANS, loans)], "2024-01-10")[1]
     assert {(r.table_name, r.day.day) for r in found.collect()} == {("viewing_daily", 1), ("loan_applications", 3)}
     assert _plan(found).count("REPARTITION_BY_NUM") == 2
+
+
+def test_key_cells_in_the_report_meet_first(spark):
+    found = Q.viewing_findings(spark, _views(spark), "2024-01-10", start="2024-01-01").withColumn("table_name", F.lit("viewing_daily"))
+    checks = spark.createDataFrame([(Q.DUPLICATE, "viewing_daily")], "check string, table_name string")
+    report = Q.report(found, checks)
+    assert [tuple(r) for r in report.collect()] == [(Q.DUPLICATE, "viewing_daily", False, 1, "2024-01-01")] and _equal_rows_meet_first(report)
