@@ -59,3 +59,8 @@ def test_key_cells_in_the_report_meet_first(spark):
     checks = spark.createDataFrame([(Q.DUPLICATE, "viewing_daily")], "check string, table_name string")
     report = Q.report(found, checks)
     assert [tuple(r) for r in report.collect()] == [(Q.DUPLICATE, "viewing_daily", False, 1, "2024-01-01")] and _equal_rows_meet_first(report)
+
+
+def test_key_cells_of_ordered_findings_meet_first(spark):
+    ordered = Q.ordered_findings(Q.viewing_findings(spark, _views(spark), "2024-01-06", start="2024-01-01"))
+    assert [(r.check, r.seq) for r in ordered.orderBy("seq").collect()] == [(Q.DUPLICATE, 1)] and _equal_rows_meet_first(ordered)
