@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..functions import keys as K
 from ..functions.fields import ColumnType
 from ..plans import landing as L
-from ..plans.ingest import position_column, staged_rows
+from ..plans.ingest import position_column, small_methods, staged_rows
 from .sinks import BatchUpsertSink, batch_folder, last_batch
 
 
@@ -149,7 +149,8 @@ class ContinuousIngest:
         wanted = (F.col("batch_id") == batch_id) | F.concat_ws("/", "tier", "table_id").isin(*anew)  # of folders: others aren't read
         lines = lines.filter((F.col("role") == "data") & (F.col("batch_id") <= batch_id) & wanted & F.col("line_no").isNotNull())
         staged = staged_rows(self.spark, lines.select("object_key", "line_no", "line"), columns).drop("table")
-        staged.write.mode("overwrite").partitionBy("tier", "table_id", "line_status").parquet(self._folder("staged", batch_id))
+        with small_methods(self.spark):
+            staged.write.mode("overwrite").partitionBy("tier", "table_id", "line_status").parquet(self._folder("staged", batch_id))
 
     # -- read -----------------------------------------------------------
     def _staged(self, batch_id: int, tables: dict[tuple[str, str], Row], fields: str) -> DataFrame:

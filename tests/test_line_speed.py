@@ -3,6 +3,7 @@
 from pyspark.sql.readwriter import DataFrameWriter
 
 from panelflow.plans.ingest import Staging
+from panelflow.streaming.landing import ContinuousIngest
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
 KEY = "batch/shop/traffic/d1/part-0.txt"
@@ -28,3 +29,13 @@ def test_lines_are_typed_by_code_that_gets_compiled(spark, scratch, monkeypatch)
     loaded = staging.load(spark.createDataFrame([(KEY, 1, "2024-01-01|5"), (KEY, 2, "2024-01-02|")], "object_key string, line_no int, line string"))
     assert [(r.good_lines, r.bad_lines) for r in loaded.collect()] == [(2, 0)]
     assert seen[staging.data_path] == 8000 and spark.conf.get(LIMIT) == before
+
+
+def test_streamed_lines_are_typed_by_code_that_gets_compiled(spark, scratch, monkeypatch):
+    seen = _limits_at_writes(spark, monkeypatch)
+    ingest = ContinuousIngest(spark, scratch, spark.createDataFrame([("shop$traffic",)], "table_id string"),
+                              spark.createDataFrame([("udate", "date"), ("pageviews", "int")], "column_name string, sql_type string"))
+    ingest._batch(spark.createDataFrame([("batch/shop/traffic/d1/.schema", 1, "udate|pageviews"), (KEY, 1, "2024-01-01|5")],
+                                        "object_key string, line_no int, line string"), 0)
+    assert [(r.status, r.rows_loaded) for r in ingest.status().collect()] == [("loaded", 1)]
+    assert [limit for path, limit in seen.items() if "/staged/" in path] == [8000]
