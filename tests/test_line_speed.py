@@ -2,7 +2,7 @@
 
 from pyspark.sql.readwriter import DataFrameWriter
 
-from panelflow.plans.ingest import Staging
+from panelflow.plans.ingest import Staging, line_counts
 from panelflow.streaming.landing import ContinuousIngest
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -39,3 +39,10 @@ def test_streamed_lines_are_typed_by_code_that_gets_compiled(spark, scratch, mon
                                         "object_key string, line_no int, line string"), 0)
     assert [(r.status, r.rows_loaded) for r in ingest.status().collect()] == [("loaded", 1)]
     assert [limit for path, limit in seen.items() if "/staged/" in path] == [8000]
+
+
+def test_staged_lines_are_counted_without_a_sort(spark):
+    rows = [("batch", "a", "good", None)] * 2 + [("batch", "a", "bad", "bad_int"), ("batch", "b", "bad", "unreadable")]
+    counts = line_counts(spark.createDataFrame(rows, "tier string, table_id string, line_status string, reason string"))
+    assert {tuple(r) for r in counts.collect()} == {("batch", "a", 2, 1), ("batch", "b", 0, 0)}
+    assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
