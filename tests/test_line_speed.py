@@ -3,6 +3,7 @@
 from pyspark.sql.readwriter import DataFrameWriter
 
 from panelflow.plans.ingest import Staging, line_counts
+from panelflow.plans.published import _row_counts
 from panelflow.streaming.landing import ContinuousIngest
 
 LIMIT = "spark.sql.codegen.hugeMethodLimit"
@@ -46,3 +47,12 @@ def test_staged_lines_are_counted_without_a_sort(spark):
     counts = line_counts(spark.createDataFrame(rows, "tier string, table_id string, line_status string, reason string"))
     assert {tuple(r) for r in counts.collect()} == {("batch", "a", 2, 1), ("batch", "b", 0, 0)}
     assert "Sort" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
+def test_version_names_are_taken_apart_once_a_file(spark, scratch):
+    paths = [f"{scratch}/{name}/version-{n:020d}" for name, n in (("a", 1), ("a", 2), ("b", 1))]
+    for n, path in enumerate(paths):
+        spark.range(n + 3).repartition(2).write.parquet(path)
+    counts = _row_counts(spark, paths)
+    assert {(r[0], int(r[1][-1]), r[2]) for r in counts.collect()} == {("a", 1, 3), ("a", 2, 4), ("b", 1, 5)}
+    assert "regexp_extract" not in counts._jdf.queryExecution().executedPlan().toString()  # as a step before rows are grouped
