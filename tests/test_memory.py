@@ -1,9 +1,13 @@
 """Memory of single tasks: it must not follow the size of a table or the number of shuffle partitions."""
 
 import datetime as dt
+import re
+from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 
+from panelflow.operators import aggregates
 from panelflow.plans import quality as Q
 from panelflow.plans import restatement as RS
 from panelflow.sources import tables as T
@@ -64,3 +68,28 @@ def test_key_cells_in_the_report_meet_first(spark):
 def test_key_cells_of_ordered_findings_meet_first(spark):
     ordered = Q.ordered_findings(Q.viewing_findings(spark, _views(spark), "2024-01-05", start="2024-01-01"))
     assert [(r.check, r.seq) for r in ordered.orderBy("seq").collect()] == [(Q.DUPLICATE, 1)] and _equal_rows_meet_first(ordered)
+
+
+def test_rows_are_dealt_without_sorting_an_input_split(spark):
+    """That takes 200 partitions at most.  Only where these would get too large there are more."""
+    rows = spark.range(1_000)
+    assert [aggregates.together(rows, ["id"], n, m).rdd.getNumPartitions() for n, m in ((10, 40), (2, 8), (2, 4))] == [101, 200, 251]
+
+
+@pytest.fixture
+def large_views(spark, monkeypatch):
+    """400 key cells, one of them twice, dealt as if two rows filled a partition."""
+    monkeypatch.setattr(aggregates, "together", partial(aggregates.together, partition_rows=2))
+    cell = F.concat(F.lit("e"), F.greatest("id", F.lit(1)).cast("string")).alias("episodeid")
+    names = [x.split()[0] for x in VIEW.split(", ")]
+    return spark.range(401).select(F.lit(dt.date(2024, 1, 1)).alias("udate"), cell, *(F.lit("x").alias(c) for c in ("countrycode", "platform", "gender", "age")),
+                                   *(F.lit(1).alias(c) for c in ("uniquevisitors", "pageviews"))).select(*names)
+
+
+def _partitions_dealt(df):
+    return {int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", _plan(df))}
+
+
+def test_large_fact_tables_are_dealt_without_sorting_them(spark, large_views):
+    found = Q.fact_checks(spark, [(T.VIEWING, large_views)], "2024-01-10")[1]
+    assert [(r.table_name, r.day.day) for r in found.collect()] == [("viewing_daily", 1)] and _partitions_dealt(found) == {200}
