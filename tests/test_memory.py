@@ -93,3 +93,9 @@ def _partitions_dealt(df):
 def test_large_fact_tables_are_dealt_without_sorting_them(spark, large_views):
     found = Q.fact_checks(spark, [(T.VIEWING, large_views)], "2024-01-10")[1]
     assert [(r.table_name, r.day.day) for r in found.collect()] == [("viewing_daily", 1)] and _partitions_dealt(found) == {200}
+
+
+def test_report_deals_large_tables_without_sorting_them(spark, large_views):
+    found = Q.viewing_findings(spark, large_views, "2024-01-04", start="2024-01-01").withColumn("table_name", F.lit("viewing_daily"))
+    report = Q.report(found, spark.createDataFrame([(Q.DUPLICATE, "viewing_daily")], "check string, table_name string"))
+    assert [tuple(r) for r in report.collect()] == [(Q.DUPLICATE, "viewing_daily", False, 1, "2024-01-01")] and _partitions_dealt(report) == {200}
