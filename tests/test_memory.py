@@ -99,3 +99,8 @@ def test_report_deals_large_tables_without_sorting_them(spark, large_views):
     found = Q.viewing_findings(spark, large_views, "2024-01-04", start="2024-01-01").withColumn("table_name", F.lit("viewing_daily"))
     report = Q.report(found, spark.createDataFrame([(Q.DUPLICATE, "viewing_daily")], "check string, table_name string"))
     assert [tuple(r) for r in report.collect()] == [(Q.DUPLICATE, "viewing_daily", False, 1, "2024-01-01")] and _partitions_dealt(report) == {200}
+
+
+def test_ordered_findings_deal_large_tables_without_sorting_them(spark, large_views):
+    ordered = Q.ordered_findings(Q.viewing_findings(spark, large_views, "2024-01-04", start="2024-01-01"))
+    assert [(r.check, r.seq) for r in ordered.collect()] == [(Q.DUPLICATE, 1)] and _partitions_dealt(ordered) == {200}
